@@ -1,0 +1,88 @@
+"""Reducing examples to cells: rows that fall in the same bin of every feature, which no tree can tell apart."""
+
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hitcurve.functions.numeric import whole_division
+from hitcurve.learning.examples import Examples, Split, feature_matrix
+from hitcurve.operators.ordering import with_running_totals
+from hitcurve.sources.tables import local_table
+
+# As many as Spark ML's trees use by default.
+BINS = 32
+
+
+def bin_edges(examples: Examples, splits: Sequence[Split]) -> dict[int, list[np.ndarray]]:
+    """Per outer fold and feature: the upper edges of bins with about equally many of the fold's training rows.
+
+    A feature with few values gets a bin for each. The edges are exact, so they don't depend on partitioning.
+    """
+    uses = {(split.fold, block) for split in splits for block in split.train}
+    frequencies = (
+        examples.in_blocks(block for _, block in uses)
+        .select("block", F.posexplode("features").alias("feature", "value"))
+        .groupBy("block", "feature", "value")
+        .count()
+        .join(F.broadcast(local_table(examples.spark, uses, "fold int, block int")), "block")
+        .groupBy("fold", "feature", "value")
+        .agg(F.sum("count").alias("rows"))
+    )
+    amounts = {"rows": F.col("rows"), "values": F.lit(1)}
+    ranked = with_running_totals(frequencies, ["fold", "feature"], ["value"], amounts)
+    through, total = F.col("running_rows"), F.col("total_rows")
+    fills_a_bin = whole_division(BINS * through, total) > whole_division(BINS * (through - F.col("rows")), total)
+    found = ranked.where((through < total) & (fills_a_bin | (F.col("total_values") <= BINS)))
+
+    edges = {fold: [[] for _ in examples.inputs] for fold, _ in uses}
+    for fold, feature, value in found.select("fold", "feature", "value").collect():
+        edges[fold][feature].append(value)
+    return {fold: [np.sort(values) for values in features] for fold, features in edges.items()}
+
+
+def binned_rows(examples: Examples, splits: Sequence[Split]) -> DataFrame:
+    """Each example once per outer ``fold`` that uses it, with its ``cell`` there: one byte per feature, its bin."""
+    blocks = {split.fold: set() for split in splits}
+    for split in splits:
+        blocks[split.fold] |= {*split.train, split.test}
+    return examples.in_blocks(set().union(*blocks.values())).mapInArrow(
+        partial(_bin_batches, blocks, bin_edges(examples, splits)),
+        "entry_id bigint, block int, target int, fold int, cell binary",
+    )
+
+
+def count_cells(binned: DataFrame) -> DataFrame:
+    """Per fold, block and cell: its ``rows``, and the ``positives`` among them."""
+    return binned.groupBy("fold", "block", "cell").agg(F.count("*").alias("rows"), F.sum("target").alias("positives"))
+
+
+def bins_as_features(width: int) -> Column:
+    """The ``cell`` of ``width`` features as an array of its bin numbers."""
+    bins = (F.conv(F.hex(F.substring("cell", place + 1, 1)), 16, 10) for place in range(width))
+    return F.array(*bins).cast("array<double>")
+
+
+def bin_matrix(cells: pa.Table, width: int) -> np.ndarray:
+    """The bin numbers of the given cells, one row each."""
+    return np.frombuffer(b"".join(cells["cell"].to_numpy()), np.uint8).reshape(-1, width)
+
+
+def _bin_batches(
+    blocks: dict[int, set[int]], edges: dict[int, list[np.ndarray]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for fold, used_blocks in blocks.items():
+            used = batch.filter(np.isin(batch["block"].to_numpy(), list(used_blocks)))
+            if not used.num_rows:
+                continue
+            bins = np.column_stack(list(map(np.searchsorted, edges[fold], feature_matrix(used).T))).astype(np.uint8)
+            cells = pa.Array.from_buffers(pa.binary(bins.shape[1]), len(bins), [None, pa.py_buffer(bins.tobytes())])
+            yield (
+                used.select(["entry_id", "block", "target"])
+                .append_column("fold", pa.array(np.full(len(bins), fold, np.int32)))
+                .append_column("cell", cells.cast(pa.binary()))
+            )

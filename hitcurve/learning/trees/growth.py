@@ -1,0 +1,147 @@
+"""Growing trees from counted cells, inside a task.
+
+One rule serves all three models. Each cell has an amount and a weight, and a split maximizes the sum over both
+sides of amount squared by weight. With positives and rows that is the Gini criterion; with the gradient and
+curvature of the log loss it is Newton boosting. The pair travels as one complex number, so that a single
+operation adds up both.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+
+from hitcurve.learning.classifiers import MAX_DEPTH, SEED, BoostedTrees, DecisionTree, RandomForest, TreeClassifier
+from hitcurve.learning.trees.ensemble import NO_CUT, Tree, probability
+
+# Boosting shrinks each leaf by this much added curvature, and wants at least as much in every leaf.
+_BOOSTING_DAMPING = 1.0
+_MIN_GAIN = 1e-7
+_CHUNK_CELLS = 2048
+
+
+def grow(model: TreeClassifier, bins: np.ndarray, rows: np.ndarray, positives: np.ndarray) -> Iterator[Tree]:
+    """The model's trees, one at a time, from cells with the given bins and counts."""
+    grower = _Grower(bins)
+    match model:
+        case DecisionTree(depth, _, min_leaf):
+            yield grower.tree(positives + 1j * rows, depth or MAX_DEPTH, min_leaf)[0]
+        case RandomForest(trees, depth, _, min_leaf):
+            random = np.random.default_rng(SEED)
+            shares = np.concatenate([positives, rows - positives]) / rows.sum()
+            for _ in range(trees):
+                yes, no = random.multinomial(rows.sum(), shares).reshape(2, -1)
+                yield grower.tree(yes + 1j * (yes + no), depth or MAX_DEPTH, min_leaf, random=random)[0]
+        case BoostedTrees(rounds, rate, depth):
+            log_odds, pairs = np.zeros(len(bins)), np.empty(len(bins), complex)
+            for _ in range(rounds):
+                chance = probability(log_odds)
+                expected = rows * chance
+                pairs.real, pairs.imag = positives - expected, expected * (1 - chance)
+                tree, leaves = grower.tree(pairs, depth, _BOOSTING_DAMPING, _BOOSTING_DAMPING)
+                tree = tree._replace(value=rate * tree.value)
+                log_odds += tree.value[leaves]
+                yield tree
+
+
+class _Grower:
+    """Grows trees level by level. The bins of all features lie side by side in one row of slots per node."""
+
+    def __init__(self, bins: np.ndarray):
+        widths = bins.max(axis=0).astype(np.intp) + 1
+        self.bins = bins
+        self.last_slots = widths.cumsum() - 1
+        self.first_slots = self.last_slots + 1 - widths
+        self.slots = bins + self.first_slots
+        self.slot_feature = np.repeat(np.arange(len(widths)), widths)
+        self.slot_bin = np.arange(widths.sum()) - self.first_slots[self.slot_feature]
+        self.row_starts = np.arange(0, bins.size, bins.shape[1])
+
+    def tree(
+        self,
+        pairs: np.ndarray,
+        max_depth: int,
+        min_weight: float,
+        damping: float = 0.0,
+        random: np.random.Generator | None = None,
+    ) -> tuple[Tree, np.ndarray]:
+        """One tree, and the leaf of every cell. With ``random``, each node looks at only a few features."""
+        capacity = min(2 ** (max_depth + 1), 2 * len(pairs))
+        feature, cut, left = np.zeros(capacity, np.intp), np.full(capacity, NO_CUT, np.uint8), np.arange(capacity)
+        totals = np.zeros(capacity, complex)
+        totals[0] = pairs.sum()
+        node, frontier, size, depth = np.zeros(len(pairs), np.intp), np.zeros(1, np.intp), 1, 0
+        left_sums = self._left_sums(pairs, np.arange(len(pairs)), node, totals[:1])
+
+        while True:
+            splitting, slot = self._best_splits(left_sums, totals[frontier], min_weight, damping, random)
+            if not len(splitting):
+                break
+            parents, left_sums = frontier[splitting], left_sums[splitting]
+            places = np.arange(len(parents))
+            children = size + 2 * places
+            feature[parents], cut[parents], left[parents] = self.slot_feature[slot], self.slot_bin[slot], children
+            totals[children] = left_sums[places, slot]
+            totals[children + 1] = totals[parents] - totals[children]
+            node = left[node] + (self.bins.take(self.row_starts + feature[node]) > cut[node])
+            size, depth = size + 2 * len(parents), depth + 1
+            if depth == max_depth:
+                break
+
+            # Only the smaller child of each pair is summed from its cells. The other is the parent's remainder.
+            cell_counts = np.bincount(node, minlength=size)
+            right_is_smaller = cell_counts[children + 1] < cell_counts[children]
+            smaller, larger = children + right_is_smaller, children + ~right_is_smaller
+            place_of = np.full(size, -1)
+            place_of[smaller] = places
+            cell_places = place_of[node]
+            sums = self._left_sums(pairs, (cell_places >= 0).nonzero()[0], cell_places, totals[smaller])
+            frontier, left_sums = np.concatenate([smaller, larger]), np.concatenate([sums, left_sums - sums])
+
+        totals = totals[:size]
+        value = totals.real / (totals.imag + damping)
+        return Tree(feature[:size], cut[:size], left[:size], value, totals.imag, depth), node
+
+    def _left_sums(self, pairs: np.ndarray, cells: np.ndarray, places: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Per node and slot: the sum over those of ``cells`` that a cut after that slot would send left."""
+        width = len(self.slot_feature)
+        histogram = np.zeros((len(totals), width), complex)
+        for start in range(0, len(cells), _CHUNK_CELLS):
+            chunk = cells[start : start + _CHUNK_CELLS]
+            slots = self.slots.take(chunk, axis=0)
+            if len(totals) > 1:
+                slots += (places[chunk] * width)[:, None]
+            np.add.at(histogram.ravel(), slots.ravel(), pairs[chunk].repeat(slots.shape[1]))
+        # Taking the total off at each feature's end restarts the running sum for the next feature.
+        histogram[:, self.last_slots] -= totals[:, None]
+        return histogram.cumsum(axis=1)
+
+    def _best_splits(
+        self,
+        left_sums: np.ndarray,
+        totals: np.ndarray,
+        min_weight: float,
+        damping: float,
+        random: np.random.Generator | None,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the nodes that gain from a split, and each one's best slot."""
+        open_nodes = (totals.imag >= 2 * min_weight).nonzero()[0]
+        lefts, totals = left_sums[open_nodes], totals[open_nodes]
+        rights = totals[:, None] - lefts
+        allowed = np.minimum(lefts.imag, rights.imag) >= min_weight
+        if random is not None:
+            allowed &= self._drawn_features(allowed, random)[:, self.slot_feature]
+
+        def merit(sums: np.ndarray) -> np.ndarray:
+            return sums.real**2 / (sums.imag + (damping or 1e-300))
+
+        merits = (merit(lefts) + merit(rights)) * allowed
+        best = merits.argmax(axis=1)
+        gains = merits[np.arange(len(best)), best] - merit(totals) > _MIN_GAIN
+        return open_nodes[gains], best[gains]
+
+    def _drawn_features(self, allowed: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """Per node, a random square root of the features, drawn from those that can split it."""
+        usable = np.logical_or.reduceat(allowed, self.first_slots, axis=1)
+        lots = random.random(usable.shape) + usable
+        return lots >= np.sort(lots, axis=1)[:, [-math.isqrt(usable.shape[1])]]
