@@ -1,6 +1,6 @@
 WITH checked AS (
     SELECT entry_id, song_id,
-           greatest(UNPACK(COLUMNS(*) IS NULL)) AS missing_value,
+           entry_id NOT IN (SELECT entry_id FROM chart_entries WHERE COLUMNS(*) IS NOT NULL) AS missing_value,
            loudness > 0 AS positive_loudness,
            chart_rank NOT BETWEEN 1 AND 200 AS rank_out_of_range,
            points_total <> 201 - chart_rank::BIGINT AS points_mismatch,
