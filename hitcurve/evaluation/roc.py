@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitcurve.functions.numeric import number_array
 from hitcurve.operators.ordering import with_running_totals
 
 
@@ -52,7 +53,7 @@ def approximate_auc(examples: DataFrame, by: Sequence[str], error: float = 0.005
     That moves its distribution by at most 1 / 2k plus the sketch's rank error, and the area by no more.
     """
     points = round(2 / error)
-    midpoints = F.lit([(place + 0.5) / points for place in range(points)])
+    midpoints = number_array(((place + 0.5) / points for place in range(points)), "double")
 
     def stand_ins(actual: bool) -> Column:
         scores = F.percentile_approx(F.when(F.col("actual") == actual, F.col("score")), midpoints, round(10 / error))

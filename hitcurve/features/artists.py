@@ -65,19 +65,22 @@ def with_standing(rows: DataFrame, chart: DataFrame, rules: Rules = STANDARD_RUL
     return attach(rows, standing(chart, rules), ["artist"], superstar=False, top50_rows=0, top50_songs=0)
 
 
-def song_artist_points(chart: DataFrame, credits: DataFrame | None = None) -> DataFrame:
-    """Per song: its ``credits``, and ``artist_points``, the sum over them of their line-up's mean points.
+def with_line_up_points(rows: DataFrame, chart: DataFrame) -> DataFrame:
+    """Replace ``artists`` by ``line_up_points``: that whole value's mean points share on ``chart``, or else 0."""
+    line_ups = (
+        chart.where(F.col("artists").isNotNull()).groupBy("artists").agg(F.avg("points_share").alias("line_up_points"))
+    )
+    return attach(rows, line_ups, ["artists"], line_up_points=0.0).drop("artists")
 
-    A line-up is a whole ``artists`` value. Pass the chart's first ``credits`` if they are already at hand.
-    """
-    if credits is None:
-        credits = first_credits(chart, "artists")
-    line_ups = chart.where(F.col("artists").isNotNull()).groupBy("artists").agg(F.avg("points_share").alias("mean"))
-    per_line_up = credits.groupBy("song_id", "artists").agg(F.count("*").alias("credits"))
+
+def song_artist_points(chart: DataFrame) -> DataFrame:
+    """Per song: its ``credits``, and ``artist_points``, the sum over them of their line-up's mean points."""
+    line_ups = first_credits(chart, "artists").groupBy("song_id", "artists").agg(F.count("*").alias("credits"))
+    points = F.sum(F.col("credits") * F.col("line_up_points"))
     return (
-        attach(per_line_up, line_ups, ["artists"], mean=0.0)
+        with_line_up_points(line_ups, chart)
         .groupBy("song_id")
-        .agg(F.sum("credits").alias("credits"), F.sum(F.col("credits") * F.col("mean")).alias("artist_points"))
+        .agg(F.sum("credits").alias("credits"), points.alias("artist_points"))
     )
 
 

@@ -1,6 +1,6 @@
 """Deduplication. The raw chart has a row per credited artist, and repeats some of those."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitcurve.operators.dedup import keep_first
@@ -12,11 +12,14 @@ def first_credits(chart: DataFrame, *columns: str) -> DataFrame:
     return keep_first(chart.select("entry_id", *CREDIT_KEY, *columns), CREDIT_KEY, "entry_id")
 
 
-def first_per_song_day(credits: DataFrame) -> DataFrame:
-    """The first credit of every title, song and day, with the number of ``credits`` it stands for."""
-    return keep_first(credits, SONG_DAY_KEY, "entry_id", F.count("*").alias("credits"))
+def first_per_song_day(credits: DataFrame, *measures: Column) -> DataFrame:
+    """The first credit of every title, song and day, with any aggregate ``measures`` of all its credits."""
+    return keep_first(credits, SONG_DAY_KEY, "entry_id", *measures)
 
 
 def song_days(chart: DataFrame, *columns: str) -> DataFrame:
-    """Both steps in a row. The order matters: a title seen only on repeated credits gives no row."""
-    return first_per_song_day(first_credits(chart, "title", *columns))
+    """Both steps in a row, with the number of ``credits`` that each kept row stands for.
+
+    The order of the steps matters: a title seen only on repeated credits gives no row.
+    """
+    return first_per_song_day(first_credits(chart, "title", *columns), F.count("*").alias("credits"))

@@ -5,16 +5,22 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitcurve.concurrency import run_concurrently
 from hitcurve.features import artists, popularity
-from hitcurve.features.credits import song_days
+from hitcurve.features.credits import first_credits, first_per_song_day, song_days
 from hitcurve.features.rules import STANDARD_RULES, TOP_TEN_RULES, Rules
 from hitcurve.features.sound import encode_sound
 from hitcurve.features.timing import with_calendar_features
 from hitcurve.operators.joins import attach
 from hitcurve.operators.scaling import category_levels, one_hot
 from hitcurve.sources.prepared import PREPARED_WITH_FLAGS
-from hitcurve.sources.schemas import ACOUSTIC_FEATURES
-from hitcurve.workspace import materialize
+from hitcurve.sources.schemas import ACOUSTIC_FEATURES, CREDIT_KEY
+from hitcurve.workspace import checkpoint, materialize
+
+_CARRIED = ("title", "artists", "chart_rank", "points_total", "continent", "release_date", *ACOUSTIC_FEATURES)
+
+# The columns of the raw chart that preparation reads.
+SOURCE_COLUMNS = ("entry_id", *CREDIT_KEY, *_CARRIED, "points_share")
 
 
 class Prepared(NamedTuple):
@@ -24,36 +30,54 @@ class Prepared(NamedTuple):
     continents: list[str]
 
 
-def prepare(chart: DataFrame, rules: Rules = STANDARD_RULES) -> Prepared:
-    """Build the modelling table from the raw chart.
+def prepare(chart: DataFrame, rules: Rules = STANDARD_RULES, has_repeats: bool = True) -> Prepared:
+    """Build the modelling table from a chart. One with a single row per credit can say so and save a shuffle.
 
-    The chart is deduplicated once, into a written table. Labels, lags and artist points are worked out on monthly
-    summaries of it, so the wide rows take part in only two joins: one by artist and one by song and month.
+    The chart is deduplicated once, into a written table that already has the artist features. Labels, lags and
+    song totals are worked out on a monthly summary of that table, and come back to its rows in a single join.
     """
-    carried = ("chart_rank", "points_total", "continent", "release_date", *ACOUSTIC_FEATURES)
-    kept = materialize(song_days(chart, *carried).drop("credits"), "song-days")
-    continents = category_levels(kept, "continent")
-    points = artists.song_artist_points(chart).drop("credits")
-    monthly_features = attach(_monthly_labels(kept, rules, monthly=False), points, ["song_id"])
-
-    rows = artists.with_standing(encode_sound(kept), chart, rules).withColumnRenamed("top50_rows", "top50_counts")
-    rows = attach(popularity.with_month(rows), monthly_features, popularity.SONG_MONTH_KEY)
-    flags = F.array(*one_hot("continent", continents)).cast("array<boolean>")
-    rows = with_calendar_features(rows).withColumn("continent_flags", flags)
+    credits = first_credits(chart, *_CARRIED) if has_repeats else chart.select("entry_id", *CREDIT_KEY, *_CARRIED)
+    days = first_per_song_day(artists.with_line_up_points(credits, chart), F.sum("line_up_points").alias("day_points"))
+    kept = materialize(
+        artists.with_standing(days, chart, rules).drop("artist", "line_up_points", "top50_songs"), "song-days"
+    )
+
+    def monthly_features() -> DataFrame:
+        months = checkpoint(popularity.song_months(kept, F.sum("day_points").alias("month_points")))
+        totals = months.groupBy("song_id").agg(F.sum("month_points").alias("artist_points"))
+        return materialize(attach(popularity.monthly_labels(months, rules), totals, ["song_id"]), "song-months")
+
+    per_month, encoded, continents = run_concurrently(
+        chart.sparkSession, monthly_features, lambda: encode_sound(kept), lambda: category_levels(kept, "continent")
+    )
+    rows = with_calendar_features(popularity.with_labels(encoded, per_month)).withColumns(
+        {
+            "top50_counts": F.col("top50_rows"),
+            "continent_flags": F.array(*one_hot("continent", continents)).cast("array<boolean>"),
+        }
+    )
     return Prepared(rows.select(*PREPARED_WITH_FLAGS.names), continents)
 
 
+def prepare_targets(chart: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Only the ``entry_id``, ``chart_date`` and ``target`` of the modelling table, which is all that folds need."""
+    kept = materialize(song_days(chart, "points_total").drop("artist", "credits"), "song-days")
+    labels = popularity.monthly_labels(checkpoint(popularity.song_months(kept)), rules)
+    return popularity.with_labels(kept, labels).select("entry_id", "chart_date", "target")
+
+
 def prepare_by_month(chart: DataFrame, rules: Rules = TOP_TEN_RULES) -> DataFrame:
     """Build the stricter modelling table, in which popularity has to be earned anew each month.
 
     An artist's hits are counted in songs and not in rows, and the time since release is a feature.
     The latest month is left out, because its target isn't known yet.
     """
-    kept = materialize(song_days(chart, "points_total", "release_date").drop("credits"), "song-days")
-    latest_month = kept.agg(F.trunc(F.max("chart_date"), "month")).scalar()
-    rows = popularity.with_month(kept.where(F.col("chart_date") < latest_month))
-    rows = attach(rows, _monthly_labels(kept, rules, monthly=True), popularity.SONG_MONTH_KEY)
-    return with_calendar_features(artists.with_standing(rows, chart, rules)).select(
+    days = artists.with_standing(song_days(chart, "points_total", "release_date"), chart, rules)
+    kept = materialize(days.drop("artist", "credits", "top50_rows"), "song-days")
+    months = checkpoint(popularity.song_months(kept))
+    with_known_target = kept.where(F.col("chart_date") < months.agg(F.max("month")).scalar())
+    rows = popularity.with_labels(with_known_target, popularity.monthly_labels(months, rules, monthly=True))
+    return with_calendar_features(rows).select(
         "entry_id",
         "title",
         "song_id",
@@ -65,10 +89,3 @@ def prepare_by_month(chart: DataFrame, rules: Rules = TOP_TEN_RULES) -> DataFram
         "target",
         "time_gap_days",
     )
-
-
-def _monthly_labels(kept: DataFrame, rules: Rules, monthly: bool) -> DataFrame:
-    """Per song, month and title: the title's popularity, and the song's lags and target."""
-    months = popularity.with_popularity(popularity.song_months(kept), rules, monthly)
-    lags = popularity.month_lags(months).drop("popularity")
-    return attach(months.select(*popularity.SONG_MONTH_KEY, "popularity"), lags, ["song_id", "month"])

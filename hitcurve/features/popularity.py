@@ -21,12 +21,12 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", F.trunc("chart_date", "month"))
 
 
-def song_months(song_days: DataFrame) -> DataFrame:
-    """Per song, month and title: the most points and the last entry. All monthly labels follow from these."""
+def song_months(song_days: DataFrame, *measures: Column) -> DataFrame:
+    """Per song, month and title: the most points, the last entry and further ``measures``."""
     return (
         with_month(song_days)
         .groupBy(*SONG_MONTH_KEY)
-        .agg(F.max("points_total").alias("points_total"), F.max("entry_id").alias("last_entry_id"))
+        .agg(F.max("points_total").alias("points_total"), F.max("entry_id").alias("last_entry_id"), *measures)
     )
 
 
@@ -68,6 +68,18 @@ def month_lags(labelled_months: DataFrame) -> DataFrame:
     return with_period_offsets(months, "song_id", month_index("month"), "popularity", MONTH_OFFSETS)
 
 
+def monthly_labels(months: DataFrame, rules: Rules = STANDARD_RULES, monthly: bool = False) -> DataFrame:
+    """Per row of :func:`song_months`: the title's popularity, and the song's lags and target."""
+    labelled = with_popularity(months, rules, monthly)
+    lags = month_lags(labelled).drop("popularity")
+    return attach(labelled.select(*SONG_MONTH_KEY, "popularity"), lags, ["song_id", "month"])
+
+
+def with_labels(song_days: DataFrame, labels: DataFrame) -> DataFrame:
+    """Bring :func:`monthly_labels` back to the rows they were drawn from."""
+    return attach(with_month(song_days), labels, SONG_MONTH_KEY)
+
+
 def day_lags(song_days: DataFrame, rules: Rules = STANDARD_RULES, days: int = 30) -> DataFrame:
     """Per song and day: whether it had top-50 points then, exactly ``days`` earlier and exactly ``days`` later."""
     daily = song_days.groupBy("song_id", "chart_date").agg(

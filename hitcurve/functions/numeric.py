@@ -1,5 +1,7 @@
 """Flags, ratios and other small numeric expressions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +50,8 @@ def pearson(x: Column, y: Column) -> Column:
 def whole_division(dividend: Column, divisor: Column | int) -> Column:
     """The whole part of the quotient, exact for all 64-bit integers."""
     return F.call_function("div", dividend, F.lit(divisor))
+
+
+def number_array(numbers: Iterable[float], element_type: str) -> Column:
+    """A constant array. It reaches the JVM as one text, where ``lit`` would make a call per element."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").try_cast(f"array<{element_type}>")

@@ -15,6 +15,9 @@ _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _PARTIAL_DATE = r"(?!0000)[0-9]{4}(?:-[0-9]{2}){0,2}"
 _DAY_FIRST_DATE = r"[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}"
 
+# Options for Spark's CSV reader: a quote is escaped by doubling it, and no other character is special.
+RFC_4180_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")

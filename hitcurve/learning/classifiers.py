@@ -4,6 +4,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
+import numpy as np
+
 SEED = 42
 
 # Spark ML's limit. A tree without a depth of its own stops here.
@@ -91,3 +93,8 @@ def grid_points(model: Classifier, grid: Grid) -> dict[str, Classifier]:
         ",".join(f"{name}={value}".lower() for name, value in point.items()): replace(model, **point)
         for point in points
     }
+
+
+def probability(log_odds: np.ndarray) -> np.ndarray:
+    """The probabilities that belong to a classifier's log odds, safe from overflow."""
+    return 1 / (1 + np.exp(np.minimum(-log_odds, 700)))

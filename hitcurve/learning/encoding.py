@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitcurve.concurrency import run_concurrently
 from hitcurve.functions.numeric import varies
 from hitcurve.learning.schemes import NUMERIC_FEATURES, Scheme
 from hitcurve.operators.scaling import category_levels, one_hot
@@ -25,11 +26,14 @@ class FeatureEncoder:
     @classmethod
     def fit(cls, prepared: DataFrame) -> "FeatureEncoder":
         """Learn the encoding from rows of the modelling table."""
-        found = prepared.agg(
+        statistics = prepared.agg(
             *(F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))).alias(name) for name in NUMERIC_FEATURES)
-        ).first()
+        )
+        found, continents = run_concurrently(
+            prepared.sparkSession, statistics.first, lambda: category_levels(prepared, "continent")
+        )
         means, scales = (dict(zip(NUMERIC_FEATURES, values)) for values in zip(*found))
-        return cls(means, scales, category_levels(prepared, "continent"))
+        return cls(means, scales, continents)
 
     def standardized(self, feature: str) -> Column:
         """The feature in standard deviations from its mean. Null becomes 0, as does a feature that didn't vary."""

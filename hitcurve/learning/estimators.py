@@ -28,7 +28,7 @@ def fit(training: DataFrame, model: DecisionTree | RandomForest | BoostedTrees |
             estimator = GBTClassifier(maxIter=rounds, stepSize=rate, maxDepth=depth, seed=SEED)
         case LinearSvm(c):
             # Spark ML averages the loss where c weighs its sum.
-            estimator = LinearSVC(regParam=1 / (c * training.count()), standardization=False)
+            estimator = LinearSVC(regParam=1 / (c * training.count()), standardization=False, tol=1e-4)
     label = F.col("target").cast("double").alias("label", metadata=_BINARY_LABEL)
     return estimator.fit(training.select(array_to_vector("features").alias("features"), label))
 

@@ -4,8 +4,8 @@ All classifiers read this one shape, for evaluation and for grid search alike. B
 blocks, many fits can share each pass over the data.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -75,6 +75,30 @@ class Examples:
         pairs = ((split, model) for model in models for split in self.splits)
         return [Fit(number, split, model) for number, (split, model) in enumerate(pairs)]
 
+    def score_tests(self, scorers: Mapping[Fit, Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
+        """Each fit's test rows with the ``score`` that its scorer gives their feature matrix, all in one pass."""
+        by_block = defaultdict(list)
+        for fit, scorer in scorers.items():
+            by_block[fit.split.test].append((fit.number, scorer))
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, rows in rows_by_block(batches):
+                features = feature_matrix(rows)
+                for number, scorer in by_block[block]:
+                    numbers = np.full(rows.num_rows, number, np.int32)
+                    columns = [numbers, rows["entry_id"], rows["target"], scorer(features)]
+                    yield pa.record_batch(columns, names=["fit", "entry_id", "target", "score"])
+
+        return self.in_blocks(by_block).mapInArrow(score, "fit int, entry_id bigint, target int, score double")
+
+
+def rows_by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Batches of examples, cut up so that each holds a single block."""
+    for batch in batches:
+        blocks = batch["block"].to_numpy()
+        for block in np.unique(blocks).tolist():
+            yield block, batch.filter(blocks == block)
+
 
 def feature_matrix(batch: pa.RecordBatch) -> np.ndarray:
     """The ``features`` of a batch of examples, one row each."""

@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitcurve.functions.numeric import sigmoid
-from hitcurve.learning.examples import Examples, Fit, feature_matrix
-from hitcurve.sources.tables import local_table
+from hitcurve.learning.classifiers import probability
+from hitcurve.learning.examples import Examples, Fit, feature_matrix, rows_by_block
 
 _TOLERANCE = 1e-10
 _MAX_PASSES = 100
@@ -30,6 +29,10 @@ class LogisticModel(NamedTuple):
     intercept: float
     objective: float
 
+    def probabilities(self, features: np.ndarray) -> np.ndarray:
+        """The probability of target 1 for each row of a feature matrix."""
+        return probability(features @ self.weights + self.intercept)
+
 
 def fit(examples: Examples, fits: Sequence[Fit]) -> list[LogisticModel]:
     """Fit each of ``fits`` to its optimum. Their training rows must hold both classes."""
@@ -66,14 +69,7 @@ def fit(examples: Examples, fits: Sequence[Fit]) -> list[LogisticModel]:
 
 def scores(examples: Examples, fits: Sequence[Fit]) -> DataFrame:
     """Each fit's test rows with their ``score``, the probability of target 1."""
-    models = local_table(
-        examples.spark,
-        [(one.number, one.split.test, model.weights, model.intercept) for one, model in zip(fits, fit(examples, fits))],
-        "fit int, block int, weights array<double>, intercept double",
-    )
-    terms = (F.col("features")[place] * F.col("weights")[place] for place in range(len(examples.inputs)))
-    score = sigmoid(sum(terms, F.col("intercept")))
-    return examples.rows.join(F.broadcast(models), "block").select("fit", "entry_id", "target", score.alias("score"))
+    return examples.score_tests({one: model.probabilities for one, model in zip(fits, fit(examples, fits))})
 
 
 def _penalty_weights(fits: Sequence[Fit], inputs: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,18 +110,16 @@ def _task_derivatives(
     """One task's part of :func:`_derivatives`. ``users`` lists, per block, the fits that train on it."""
     count, width = weights.shape
     loss, gradient, curvature = np.zeros((count, 1)), np.zeros((count, width)), np.zeros((count, width, width))
-    for batch in batches:
-        inputs = np.column_stack([feature_matrix(batch), np.ones(batch.num_rows)])
-        blocks, targets = batch["block"].to_numpy(), batch["target"].to_numpy()
-        for block in np.unique(blocks):
-            x, y, places = inputs[blocks == block], targets[blocks == block], users[block]
-            log_odds = weights[places] @ x.T
-            log_normalizer = np.logaddexp(0, log_odds)
-            probabilities = np.exp(log_odds - log_normalizer)
-            loss[places, 0] += (log_normalizer - y * log_odds).sum(axis=1)
-            gradient[places] += (probabilities - y) @ x
-            for place, probability in zip(places, probabilities):
-                curvature[place] += (x.T * (probability * (1 - probability))) @ x
+    for block, examples in rows_by_block(batches):
+        x = np.column_stack([feature_matrix(examples), np.ones(examples.num_rows)])
+        y, places = examples["target"].to_numpy(), users[block]
+        log_odds = weights[places] @ x.T
+        chances = probability(log_odds)
+        loss[places, 0] -= np.log(probability((2 * y - 1) * log_odds)).sum(axis=1)
+        gradient[places] += (chances - y) @ x
+        for place, spread in zip(places, np.sqrt(chances * (1 - chances))):
+            weighted = x * spread[:, None]
+            curvature[place] += weighted.T @ weighted
     rows, columns = np.triu_indices(width)
     amounts = np.hstack([loss, gradient, curvature[:, rows, columns]]).ravel()
     yield pa.record_batch({"slot": np.arange(len(amounts)), "amount": amounts})

@@ -1,17 +1,18 @@
 """Gaussian naive Bayes. One aggregation of per-block moments fits it on all splits at once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitcurve.functions.numeric import sigmoid, zero_below
+from hitcurve.learning.classifiers import probability
 from hitcurve.learning.examples import Examples, Fit
 from hitcurve.operators.moments import moments, pool_moments
 from hitcurve.sources.tables import local_table
 
 _SMALLEST_SCORE = 1e-9
-_BOTH_CLASSES = -1
+_BOTH_CLASSES = 2
 
 
 def scores(examples: Examples, fits: Sequence[Fit]) -> DataFrame:
@@ -19,53 +20,41 @@ def scores(examples: Examples, fits: Sequence[Fit]) -> DataFrame:
 
     If the training rows have one class, or no feature varies among them, the score is the prior.
     """
-    evidence = F.zip_with("features", "curves", lambda x, pair: _log_density(x, pair, 1) - _log_density(x, pair, 0))
-    prior = F.col("prior")
-    log_odds = F.aggregate(evidence, F.log(prior) - F.log1p(-prior), lambda total, term: total + term)
-    informed = (prior > 0) & (prior < 1) & (F.col("added_variance") > 0)
-    # The models are one row per fit.
-    return (
-        examples.rows.join(F.broadcast(_fit(examples, fits)), "block")
-        .withColumn("score", F.when(informed, sigmoid(log_odds)).otherwise(prior))
-        .select("fit", "entry_id", "target", zero_below(F.col("score"), _SMALLEST_SCORE).alias("score"))
-    )
+    fitted = zip(fits, _class_moments(examples, fits))
+    return examples.score_tests({fit: _scorer(examples, fit, means, variances) for fit, (means, variances) in fitted})
+
 
+def _scorer(
+    examples: Examples, fit: Fit, means: np.ndarray, variances: np.ndarray
+) -> Callable[[np.ndarray], np.ndarray]:
+    negatives, positives = examples.class_sizes(fit.split.train)
+    added = fit.model.smoothing * variances[_BOTH_CLASSES].max()
+    if not (negatives and positives and added):
+        return lambda features: np.full(len(features), positives / (negatives + positives))
+    smoothed = variances + added
+    base = np.log(positives / negatives) + np.log(smoothed[0] / smoothed[1]).sum() / 2
 
-def _log_density(x: Column, curves: Column, target: int) -> Column:
-    curve = curves[f"class_{target}"]
-    variance = curve["variance"] + F.col("added_variance")
-    return -(F.log(variance) + (x - curve["mean"]) * (x - curve["mean"]) / variance) / 2
+    def posterior(features: np.ndarray) -> np.ndarray:
+        # Subtracting feature by feature lets huge distances cancel before they can swamp the others.
+        from_no, from_yes = ((features - means[target]) ** 2 / smoothed[target] for target in (0, 1))
+        chances = probability(base + (from_no - from_yes).sum(axis=1) / 2)
+        return np.where(chances < _SMALLEST_SCORE, 0.0, chances)
 
+    return posterior
 
-def _fit(examples: Examples, fits: Sequence[Fit]) -> DataFrame:
-    """Per fit: its test ``block``, its ``prior``, and each feature's normal ``curves`` for both classes."""
+
+def _class_moments(examples: Examples, fits: Sequence[Fit]) -> np.ndarray:
+    """Per fit: the means and the variances of its training features in class 0, in class 1 and in both."""
+    uses = [(block, place) for place, fit in enumerate(fits) for block in fit.split.train]
     blocks = (
-        examples.in_blocks(block for fit in fits for block in fit.split.train)
+        examples.in_blocks(block for block, _ in uses)
         .select("block", "target", F.posexplode("features").alias("feature", "value"))
         .groupBy("block", "target", "feature")
         .agg(*moments("value"))
+        .join(F.broadcast(local_table(examples.spark, uses, "block int, place int")), "block")
+        .withColumn("target", F.explode(F.array("target", F.lit(_BOTH_CLASSES))))
     )
-    uses = local_table(
-        examples.spark,
-        [(block, fit.number, fit.split.test, fit.model.smoothing) for fit in fits for block in fit.split.train],
-        "block int, fit int, test_block int, smoothing double",
-    )
-    fit_key = ["fit", "test_block", "smoothing"]
-    own_and_both = F.explode(F.array("target", F.lit(_BOTH_CLASSES)))
-    classes = blocks.join(F.broadcast(uses), "block").withColumn("target", own_and_both)
-
-    def curve(target: int) -> Column:
-        return F.max(F.when(F.col("target") == target, F.struct("n", "mean", "variance")))
-
-    return (
-        pool_moments(classes, [*fit_key, "feature", "target"])
-        .groupBy(*fit_key, "feature")
-        .agg(curve(0).alias("class_0"), curve(1).alias("class_1"), curve(_BOTH_CLASSES).alias("overall"))
-        .groupBy(*fit_key)
-        .agg(
-            (F.zeroifnull(F.max("class_1.n")) / F.max("overall.n")).alias("prior"),
-            (F.col("smoothing") * F.max("overall.variance")).alias("added_variance"),
-            F.sort_array(F.collect_list(F.struct("feature", "class_0", "class_1"))).alias("curves"),
-        )
-        .withColumnRenamed("test_block", "block")
-    )
+    found = np.zeros((len(fits), 2, _BOTH_CLASSES + 1, len(examples.inputs)))
+    for row in pool_moments(blocks, ["place", "target", "feature"]).collect():
+        found[row.place, :, row.target, row.feature] = row.mean, row.variance
+    return found

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hitcurve.features.credits import song_days
-from hitcurve.features.modelling_table import prepare
+from hitcurve.features.modelling_table import prepare, prepare_targets
 from hitcurve.learning import folds, forecast, training, tuning
 from hitcurve.learning.classifiers import STANDARD_GRIDS, STANDARD_MODELS, LinearSvm
 from hitcurve.learning.encoding import FeatureEncoder
@@ -121,7 +121,7 @@ def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _prepared(spark, data_dir).select("entry_id", "chart_date", "target")
+    return prepare_targets(chart_entries(spark, data_dir))
 
 
 def _written_features(spark: SparkSession, data_dir: str) -> DataFrame:

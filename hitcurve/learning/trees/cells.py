@@ -1,5 +1,6 @@
 """Reducing examples to cells: rows that fall in the same bin of every feature, which no tree can tell apart."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitcurve.functions.numeric import whole_division
-from hitcurve.learning.examples import Examples, Split, feature_matrix
+from hitcurve.learning.examples import Examples, Split, feature_matrix, rows_by_block
 from hitcurve.operators.ordering import with_running_totals
 from hitcurve.sources.tables import local_table
 
@@ -46,11 +47,12 @@ def bin_edges(examples: Examples, splits: Sequence[Split]) -> dict[int, list[np.
 
 def binned_rows(examples: Examples, splits: Sequence[Split]) -> DataFrame:
     """Each example once per outer ``fold`` that uses it, with its ``cell`` there: one byte per feature, its bin."""
-    blocks = {split.fold: set() for split in splits}
+    folds_using = defaultdict(set)
     for split in splits:
-        blocks[split.fold] |= {*split.train, split.test}
-    return examples.in_blocks(set().union(*blocks.values())).mapInArrow(
-        partial(_bin_batches, blocks, bin_edges(examples, splits)),
+        for block in (*split.train, split.test):
+            folds_using[block].add(split.fold)
+    return examples.in_blocks(folds_using).mapInArrow(
+        partial(_bin_batches, folds_using, bin_edges(examples, splits)),
         "entry_id bigint, block int, target int, fold int, cell binary",
     )
 
@@ -72,17 +74,14 @@ def bin_matrix(cells: pa.Table, width: int) -> np.ndarray:
 
 
 def _bin_batches(
-    blocks: dict[int, set[int]], edges: dict[int, list[np.ndarray]], batches: Iterator[pa.RecordBatch]
+    folds_using: dict[int, set[int]], edges: dict[int, list[np.ndarray]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for fold, used_blocks in blocks.items():
-            used = batch.filter(np.isin(batch["block"].to_numpy(), list(used_blocks)))
-            if not used.num_rows:
-                continue
-            bins = np.column_stack(list(map(np.searchsorted, edges[fold], feature_matrix(used).T))).astype(np.uint8)
+    for block, rows in rows_by_block(batches):
+        for fold in folds_using[block]:
+            bins = np.column_stack(list(map(np.searchsorted, edges[fold], feature_matrix(rows).T))).astype(np.uint8)
             cells = pa.Array.from_buffers(pa.binary(bins.shape[1]), len(bins), [None, pa.py_buffer(bins.tobytes())])
             yield (
-                used.select(["entry_id", "block", "target"])
+                rows.select(["entry_id", "block", "target"])
                 .append_column("fold", pa.array(np.full(len(bins), fold, np.int32)))
                 .append_column("cell", cells.cast(pa.binary()))
             )

@@ -5,7 +5,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from hitcurve.learning.classifiers import MAX_DEPTH, BoostedTrees, DecisionTree, RandomForest, TreeClassifier
+from hitcurve.learning.classifiers import (
+    MAX_DEPTH,
+    BoostedTrees,
+    DecisionTree,
+    RandomForest,
+    TreeClassifier,
+    probability,
+)
 
 NO_CUT = 255
 
@@ -49,11 +56,6 @@ def nested_scores(trees: Iterable[Tree], bins: np.ndarray, models: Sequence[Tree
     return _averaged_scores(trees, bins, models)
 
 
-def probability(log_odds: np.ndarray) -> np.ndarray:
-    """The logistic function, safe from overflow."""
-    return 1 / (1 + np.exp(np.minimum(-log_odds, 700)))
-
-
 def _boosted_scores(trees: Iterable[Tree], bins: np.ndarray, models: Sequence[BoostedTrees]) -> np.ndarray:
     log_odds, stages = np.zeros(len(bins)), dict.fromkeys(model.rounds for model in models)
     for count, tree in enumerate(trees, start=1):

@@ -11,8 +11,16 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from hitcurve.learning.classifiers import MAX_DEPTH, SEED, BoostedTrees, DecisionTree, RandomForest, TreeClassifier
-from hitcurve.learning.trees.ensemble import NO_CUT, Tree, probability
+from hitcurve.learning.classifiers import (
+    MAX_DEPTH,
+    SEED,
+    BoostedTrees,
+    DecisionTree,
+    RandomForest,
+    TreeClassifier,
+    probability,
+)
+from hitcurve.learning.trees.ensemble import NO_CUT, Tree
 
 # Boosting shrinks each leaf by this much added curvature, and wants at least as much in every leaf.
 _BOOSTING_DAMPING = 1.0

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitcurve.workspace import checkpoint
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str, *measures: Column) -> DataFrame:
     """The row with the lowest ``order`` per key, plus any aggregate ``measures`` of the key's rows.
@@ -31,6 +33,7 @@ def _keep(
 
 def rows_at_maximum(rows: DataFrame, column: str) -> DataFrame:
     """All rows that tie for the largest value of ``column``."""
+    rows = checkpoint(rows)
     return rows.where(F.col(column) == rows.agg(F.max(column)).scalar())
 
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitcurve.functions.numeric import number_array
 from hitcurve.operators.joins import attach
 from hitcurve.workspace import checkpoint, materialize
 
@@ -22,18 +23,13 @@ def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str, to
         "ordered",
     )
     slices = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial"))
-    so_far = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    all_slices = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shifts = slices.select(
-        "_slice",
-        (F.sum("size").over(so_far) - F.col("size") - F.col("first_serial")).alias("_shift"),
-        *([F.sum("size").over(all_slices).alias(total)] if total else []),
-    )
-    return (
-        sliced.join(F.broadcast(shifts), "_slice")
-        .withColumn(name, F.col("_serial") + F.col("_shift"))
-        .drop("_slice", "_serial", "_shift")
-    )
+    shifts, rows_so_far = {}, 0
+    for number, size, first_serial in sorted(slices.collect()):
+        shifts[number] = rows_so_far - first_serial
+        rows_so_far += size
+    shift = number_array((shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)), "bigint")
+    placed = sliced.withColumn(name, F.col("_serial") + shift[F.col("_slice")]).drop("_slice", "_serial")
+    return placed.withColumn(total, F.lit(rows_so_far).cast("bigint")) if total else placed
 
 
 def with_running_totals(

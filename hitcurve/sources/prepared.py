@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from hitcurve.functions.parsing import RFC_4180_QUOTING
 from hitcurve.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, schema_of
 
 # The fixed columns. In the files one boolean per continent follows; in a DataFrame, the array continent_flags.
@@ -66,7 +67,8 @@ def write_prepared(prepared: DataFrame, continents: Sequence[str], path: str) ->
 def read_prepared(spark: SparkSession, path: str) -> DataFrame:
     """Read the modelling table with its declared schema. A wrong header or a malformed row is an error."""
     # Spark reads empty text as null unless the null marker is some other text, one that no value equals.
-    reader = spark.read.options(multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST", **_DIALECT)
+    options = _DIALECT | RFC_4180_QUOTING | {"nullValue": uuid.uuid4().hex}
+    reader = spark.read.options(multiLine=True, mode="FAILFAST", **options)
     header = reader.csv(path).columns
     if header[: len(PREPARED)] != PREPARED.names:
         raise ValueError(f"{path} is not a prepared table: its columns are {', '.join(header)}")

@@ -18,9 +18,10 @@ def autocorrelation(series: Series, max_lag: int = MAX_LAG) -> DataFrame:
     lag = F.col("lag_no")
     shorter_lags = F.slice("acfs", 2, F.greatest(lag - 1, F.lit(0)))
     band = F.when(lag == 0, 0.0).otherwise(_Z_95 * F.sqrt((1 + 2 * _dot(shorter_lags, shorter_lags)) / F.col("n")))
+    # A plain explode would make Spark add a test for an empty array, and compute the array again for it.
     return (
         _with_acfs(series.as_arrays(), F.least(F.lit(max_lag), F.col("n") - 1))
-        .select("*", F.posexplode("acfs").alias("lag_no", "acf"))
+        .select(*series.keys, "n", "varies", "acfs", F.posexplode_outer("acfs").alias("lag_no", "acf"))
         .select(*series.keys, "lag_no", "acf", F.when(F.col("varies"), band).alias("band"))
     )
 
