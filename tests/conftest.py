@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
