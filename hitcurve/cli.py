@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=30, metavar="ROWS", help="result rows to print")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, action, *paths: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable[..., DataFrame], *paths: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
         for path in paths:
@@ -60,15 +60,17 @@ def _parser() -> argparse.ArgumentParser:
 
     command("study", _study, "input_folder", "output")
     command("explore", _explore, "chart", "prepared", "output")
-    prepare = command("prepare", _prepare, "chart", "prepared")
+    prepare = command("prepare", _prepare, "chart", "output")
     prepare.add_argument("--cutoff", type=date.fromisoformat, default=STANDARD_RULES.cutoff)
-    for name, action, known, standard in (
-        ("train", _train, _MODELS, STANDARD_MODELS),
-        ("tune", _tune, STANDARD_GRIDS, STANDARD_GRIDS),
-    ):
-        modelling = command(name, action, "prepared", "output")
-        modelling.add_argument("--scheme", type=int, choices=SCHEMES, default=1)
-        modelling.add_argument("--models", nargs="+", choices=known, default=list(standard))
+
+    train = command("train", _train, "prepared", "output")
+    train.add_argument("--scheme", type=int, choices=SCHEMES, default=1)
+    train.add_argument("--models", nargs="+", choices=_MODELS, default=list(STANDARD_MODELS))
+    train.add_argument("--by-days", action="store_true", help="cut folds by stretches of days and not by rows")
+
+    tune = command("tune", _tune, "prepared", "output")
+    tune.add_argument("--scheme", type=int, choices=SCHEMES, default=1)
+    tune.add_argument("--models", nargs="+", choices=STANDARD_GRIDS, default=list(STANDARD_GRIDS))
     return parser
 
 
@@ -93,8 +95,7 @@ def _study(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _prepare(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Turn a raw chart into the modelling table."""
-    run_preparation(spark, arguments.chart, arguments.prepared, arguments.cutoff)
-    return read_prepared(spark, arguments.prepared)
+    return read_prepared(spark, run_preparation(spark, arguments.chart, arguments.output, arguments.cutoff))
 
 
 def _explore(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -104,8 +105,8 @@ def _explore(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Train and test classifiers on five expanding folds."""
-    models = {name: _MODELS[name] for name in arguments.models}
-    report = run_training(spark, arguments.prepared, arguments.output, SCHEMES[arguments.scheme], models)
+    scheme, models = SCHEMES[arguments.scheme], {name: _MODELS[name] for name in arguments.models}
+    report = run_training(spark, arguments.prepared, arguments.output, scheme, models, arguments.by_days)
     return report.orderBy("fold", "model_name")
 
 

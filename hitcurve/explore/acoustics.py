@@ -78,6 +78,7 @@ def scaled_quarterly_trends(chart: DataFrame) -> DataFrame:
             for name in ACOUSTIC_FEATURES
         ),
     )
+    # The window holds four rows a year.
     all_quarters = Window.partitionBy()
 
     def scaled_mean(name: str) -> Column:

@@ -113,9 +113,10 @@ class FoldedTable:
     encoder: FeatureEncoder
 
     @classmethod
-    def of(cls, prepared: DataFrame) -> "FoldedTable":
-        """Order the table once. Examples for every scheme and every kind of split follow from that."""
-        rows = folds.split_by_rows(prepared.select("entry_id", "chart_date", "target", "continent", *NUMERIC_FEATURES))
+    def of(cls, prepared: DataFrame, by_days: bool = False) -> "FoldedTable":
+        """Cut the table once, for every scheme. Folds cut ``by_days`` and not by rows have no inner folds."""
+        features = prepared.select("entry_id", "chart_date", "target", "continent", *NUMERIC_FEATURES)
+        rows = folds.split_by_days(materialize(features, "features")) if by_days else folds.split_by_rows(features)
         return cls(rows, FeatureEncoder.fit(rows))
 
     def outer(self, scheme: Scheme, chosen: Sequence[int] = folds.FOLDS) -> Examples:

@@ -67,6 +67,11 @@ def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _standard_scores(spark, data_dir, "naive_bayes")
 
 
+def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test row as scored by logistic regression."""
+    return _standard_scores(spark, data_dir, "logistic")
+
+
 def decision_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test row as scored by a single unpruned decision tree."""
     return _standard_scores(spark, data_dir, "decision_tree")

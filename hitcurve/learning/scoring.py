@@ -59,7 +59,10 @@ def score_rows(examples: Examples, fits: Sequence[Fit], tolerate_failures: bool
 
 
 def accuracies(examples: Examples, fits: Sequence[Fit]) -> Outcome:
-    """Per ``fit``: the ``accuracy`` on its test rows. Trees are judged per cell, without visiting rows."""
+    """Per ``fit``: the ``accuracy`` on its test rows. Trees are judged per cell, without visiting rows.
+
+    Only an :func:`obstacle` counts as a fit's error. Any other failure is raised, since it could hide the best fit.
+    """
 
     def method(model: Classifier) -> Method:
         return sweep.cell_scores if isinstance(model, TreeClassifier) else _row_method(model)
@@ -70,7 +73,7 @@ def accuracies(examples: Examples, fits: Sequence[Fit]) -> Outcome:
         right = F.when(_predicts_positive(fits), positives).otherwise(rows - positives)
         return scored.groupBy("fit").agg((F.sum(right) / F.sum(rows)).alias("accuracy"))
 
-    return _run(examples, fits, method, tally, "fit int, accuracy double", tolerate_failures=True)
+    return _run(examples, fits, method, tally, "fit int, accuracy double", tolerate_failures=False)
 
 
 def _row_method(model: Classifier) -> Method:

@@ -58,6 +58,7 @@ def compare_schemes(fold_measures: DataFrame) -> DataFrame:
         F.avg("auc").alias("mean_auc"),
         F.avg("weighted_f1").alias("mean_f1"),
     )
+    # The window holds one row per scheme.
     with_all_features = F.max(F.when(F.col("scheme") == 1, F.col("mean_auc"))).over(Window.partitionBy())
     return means.withColumn("auc_loss", with_all_features - F.col("mean_auc"))
 

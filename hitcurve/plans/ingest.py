@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hitcurve.ingest import release_dates, validation
-from hitcurve.ingest.lines import audit_files, route_lines, typed_chart
+from hitcurve.ingest.lines import audit_files, rejection_reasons, route_lines, typed_chart
 from hitcurve.sources.exports import read_lines
 from hitcurve.sources.tables import chart_entries, release_lookups, write_table
 from hitcurve.workspace import output_folder
@@ -23,6 +23,11 @@ def audit_chart_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(read_lines(spark, data_dir))
 
 
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the unreadable export lines by what is wrong with them, to tell the exporter what to fix."""
+    return rejection_reasons(read_lines(spark, data_dir))
+
+
 def attach_release_dates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge looked-up release dates into the chart. Writes ``dated_chart`` and ``undated_songs``."""
     output = output_folder(spark, output)

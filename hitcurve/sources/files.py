@@ -1,9 +1,11 @@
-"""Looking into whatever file system Spark is set up to reach."""
+"""Looking into whatever file system Spark is set up to reach, and replacing results on it safely."""
 
-from pyspark.sql import SparkSession
+import re
 
-# Write options that leave a _SUCCESS marker once all files are in place, whatever the cluster's default is.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# What Spark puts in a table's folder: data files, markers, checksums and partition folders.
+_TABLE_CONTENT = re.compile(r"part-.*|_SUCCESS|_temporary|\..*\.crc|\w+=.*")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -28,3 +30,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table an earlier run left at ``path``, and marks the new one once it is complete.
+
+    A folder that holds anything else is refused.
+    """
+    foreign = [name for name in list_names(rows.sparkSession, path) if not _TABLE_CONTENT.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of an earlier result")
+    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

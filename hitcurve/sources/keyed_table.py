@@ -109,7 +109,8 @@ class KeyedTable:
         return f"{self.path}/{version:010d}-{kind}"
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.options(**files.MARK_SUCCESS).parquet(self._folder(version, kind), mode="overwrite")
+        folder = self._folder(version, kind)
+        files.replacing_writer(rows, folder).parquet(folder)
 
     def _current_folders(self) -> tuple[int, list[int]]:
         """The version of the latest completed snapshot, or -1, and those of the completed changes after it."""

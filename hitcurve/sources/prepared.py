@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from hitcurve.functions.parsing import RFC_4180_QUOTING
+from hitcurve.sources.files import replacing_writer
 from hitcurve.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, schema_of
 
 # The fixed columns. In the files one boolean per continent follows; in a DataFrame, the array continent_flags.
@@ -46,6 +47,9 @@ PREPARED_WITH_FLAGS = StructType(
 # RFC 4180 quoting with text left as it is. An empty field is null, and a pair of quotes is empty text.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Titles can span lines, so a file is read by a single task. This keeps every file small enough for one.
+_ROWS_PER_FILE = 500_000
+
 
 def continent_column_names(continents: Sequence[str]) -> list[str]:
     """``continent_`` plus each value. Spark ignores case in names, so values equal but for case get a number too."""
@@ -61,7 +65,8 @@ def write_prepared(prepared: DataFrame, continents: Sequence[str], path: str) ->
     flags = (
         F.col("continent_flags")[place].alias(name) for place, name in enumerate(continent_column_names(continents))
     )
-    prepared.select(*PREPARED.names, *flags).write.csv(path, mode="overwrite", **_DIALECT)
+    writer = replacing_writer(prepared.select(*PREPARED.names, *flags), path)
+    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path, **_DIALECT)
 
 
 def read_prepared(spark: SparkSession, path: str) -> DataFrame:

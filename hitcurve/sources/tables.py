@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from hitcurve.concurrency import map_concurrently
 from hitcurve.sources import schemas
-from hitcurve.sources.files import MARK_SUCCESS
+from hitcurve.sources.files import replacing_writer
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,7 +48,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: S
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a result in place of the one from an earlier run, and return it as read back."""
-    rows.write.options(**MARK_SUCCESS).parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    writer = replacing_writer(rows, path).option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -31,6 +31,12 @@ def rank_stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return stationarity.dickey_fuller(_rank_series(spark, data_dir))
 
 
+def rank_difference_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Dickey-Fuller test of each series' monthly changes, which shows whether differencing once is enough."""
+    changes = series.differences(_rank_series(spark, data_dir))
+    return stationarity.dickey_fuller(series.Series(changes, value="difference"))
+
+
 def rank_seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, yearly pattern and residual of each series with at least 24 months."""
     return seasonality.decompose(_rank_series(spark, data_dir))

@@ -23,7 +23,7 @@ class Series:
         return Window.partitionBy(*self.keys).orderBy(self.time)
 
     def as_arrays(self) -> DataFrame:
-        """One row per series: its ``values`` in time order, their count ``n`` and ``mean``, and whether it ``varies``."""
+        """Per series: its ``values`` in time order, their count ``n`` and ``mean``, and whether it ``varies``."""
         points = F.sort_array(F.collect_list(F.struct(self.time, self.value)))
         return self.rows.groupBy(*self.keys).agg(
             points[self.value].alias("values"),

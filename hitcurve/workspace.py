@@ -8,13 +8,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="hitcurve-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder on this machine that lasts as long as the process."""
+    return tempfile.TemporaryDirectory(prefix="hitcurve-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,12 +27,12 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return _local_folder()
+    return Path(_local_folder().name).as_uri()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. All of an application's lie under one name, so they can expire together."""
+    return f"{shared_folder(spark)}/hitcurve-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:

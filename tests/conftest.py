@@ -44,7 +44,7 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    """A generated data folder with about 25,000 chart rows, enough to judge a model by."""
+    """A generated data folder with about 25,000 chart rows, enough to measure a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from hitcurve.ingest.lines import FIELD_COUNTS, HEADER_NAMES
+from hitcurve.ingest.lines import FIELD_COUNTS, HEADER_NAMES, REQUIRED_FIELDS
 from hitcurve.sources import schemas
 
 SCHEMAS = {
@@ -20,12 +20,17 @@ SCHEMAS = {
     "holdout_scores": schemas.HOLDOUT_SCORES,
 }
 
-ONE_LINE_TEXTS = ["", " ", "NA", "null", " Pad ", "pad", "a,b", "a;b", 'say "hi"', '"', '""', "back\\", '\\"', "#1", "x" * 2000]
-UNICODE_TEXTS = ["Café", "Café", "﻿mark", "～", "\U0001f3b5", "tab\t"]
-AWKWARD_TEXTS = [*ONE_LINE_TEXTS, *UNICODE_TEXTS, "two\nlines", "return\r", "both\r\nends"]
-
-_ARTISTS = ["Ada", "ada", "Ada ", "Bo", "Cy", "Ada, Bo", "Cy, ", "Di,Ed", "Fay, Gus", "", "\U0001f3b5", "～", None]
-_CONTINENTS = ["Europe", "europe", "Asia", "N. `America`, \"big\"", "", "flags", "\U0001f30d", "～", None]
+AWKWARD_TEXTS = [
+    *["", " ", "NA", "null", " Pad ", "pad", "#1", "x" * 2000],
+    *["a,b", "a;b", 'say "hi"', '"', '""', "back\\", '\\"'],
+    *["Caf\N{LATIN SMALL LETTER E WITH ACUTE}", "Cafe\N{COMBINING ACUTE ACCENT}", "\N{BYTE ORDER MARK}mark"],
+    *["\N{FULLWIDTH TILDE}", "\N{MUSICAL NOTE}", "tab\t", "two\nlines", "return\r", "both\r\nends"],
+]
+
+# The tilde sorts before the note by code point, but after it in UTF-16.
+_SYMBOLS = ["\N{MUSICAL NOTE}", "\N{FULLWIDTH TILDE}"]
+_ARTISTS = ["Ada", "ada", "Ada ", "Bo", "Cy", "Ada, Bo", "Cy, ", "Di,Ed", "Fay, Gus", "", *_SYMBOLS, None]
+_CONTINENTS = ["Europe", "europe", "Asia", 'N. `America`, "big"', "", "flags", *_SYMBOLS, None]
 _NOON = datetime(2023, 6, 1, 12, tzinfo=timezone.utc)
 
 
@@ -129,9 +134,10 @@ def _odd_entries(dice: random.Random) -> list[dict]:
     for month in range(30):
         day = date(2019 + month // 12, month % 12 + 1, 3)
         rows += [entry(0, "flat", day, 77, artist="Flat"), entry(0, "line", day, 60 + month, artist="Line")]
-    rows += [entry(0, "hot", "2020-02-29", k % 9, artist=f"A{k % 11}", title=f"T{k % 7}") for k in range(len(rows) // 2)]
+    for copy in range(len(rows) // 2):
+        rows.append(entry(0, "hot", "2020-02-29", copy % 9, artist=f"A{copy % 11}", title=f"T{copy % 7}"))
     rows += [row | {"chart_rank": 4, "title": dice.choice(["Other", row["title"]])} for row in dice.sample(rows, 8)]
-    nullable = [name for name in schemas.CHART_TYPES if name not in ("chart_date", "chart_rank", "points_total", "song_id")]
+    nullable = [name for name in schemas.CHART_TYPES if name not in REQUIRED_FIELDS]
     for row in dice.sample(rows, len(rows) // 4):
         row[dice.choice(nullable)] = None
     ids = dice.sample(range(-(2**61), 2**61), len(rows))
@@ -145,7 +151,8 @@ def _odd_deliveries(dice: random.Random, entries: list[dict]) -> list[dict]:
     records = []
     for delivery_id in dice.sample(range(-500, 500), 250):
         rank = dice.choice([2, 50, 51, 150])
-        change = {"chart_rank": rank, "points_total": 201 - rank} | dice.choice([{}, {}, {"title": None}, {"title": "New"}])
+        change = {"chart_rank": rank, "points_total": 201 - rank}
+        change |= dice.choice([{}, {}, {"title": None}, {"title": "New"}])
         stamp = {"delivery_id": delivery_id, "received_at": _NOON + timedelta(hours=dice.randrange(3))}
         records.append(dice.choice(credits) | change | stamp)
     return records + dice.choices(records, k=30) + [records[0]] * 100
@@ -168,7 +175,7 @@ def _odd_lines(dice: random.Random, entries: list[dict]) -> list[dict]:
         valid = [export_line(row, separator) for row in dice.sample(printable, 120)]
         odd = [export_line(entry(0), separator, **{name: text}) for name, texts in oddities.items() for text in texts]
         misshapen = [None, "", header, valid[0] + separator, valid[1].rpartition(separator)[0], valid[2]]
-        files[f"mixed{separator}", separator] = [f"﻿ {header} ", *valid, *odd, *misshapen]
+        files[f"mixed{separator}", separator] = [f"\N{BYTE ORDER MARK} {header} ", *valid, *odd, *misshapen]
         files[f"lower{separator}", separator] = [header.lower(), ""]
         files[f"Lower{separator}", separator] = [header]
         files[f"blank{separator}", separator] = [None, valid[3]]
@@ -182,7 +189,8 @@ def _odd_lines(dice: random.Random, entries: list[dict]) -> list[dict]:
 
 
 def _odd_lookups(dice: random.Random) -> list[dict]:
-    texts = [None, "", "0000", "soon", "1899", "1900", "2020-02", "2020-13", "2021-02-29", "1969-12-31", " 2020", "2020\n"]
+    texts = [None, "", "0000", "soon", "1899", "1900", "2020-02", "2020-13"]
+    texts += ["2021-02-29", "1969-12-31", " 2020", "2020\n"]
     return [
         {
             "lookup_id": lookup_id,
@@ -207,5 +215,6 @@ def _odd_scores(dice: random.Random) -> list[dict]:
         model_name, fold = dice.choice(list(scorers)), dice.randint(1, 4)
         classes = {1: [True, False, None], 2: [True], 3: [None], 4: [True, False]}[fold]
         scored = {"actual": dice.choice(classes), "predicted": dice.choice(classes), "score": scorers[model_name]()}
-        rows.append({"score_id": score_id, "scheme": dice.randint(1, 2), "model_name": model_name, "fold": fold} | scored)
+        group = {"scheme": dice.randint(1, 2), "model_name": model_name, "fold": fold}
+        rows.append({"score_id": score_id} | group | scored)
     return rows + [rows[0]] * 400 + dice.sample(rows, 50)

@@ -70,8 +70,11 @@ def test_each_step_ahead_builds_on_the_prediction_before_it(spark, data_dir, pre
         for song, score in zip(songs.itertuples(), scores):
             day = song.chart_date + timedelta(days=30 * step)
             expected.append((song.song_id, step, day, song.popularity, song.popularity_lag_1, score, int(score > 0.5)))
-        later = songs.chart_epoch + 30 * 86_400
-        songs = songs.assign(popularity_lag_1=songs.popularity, popularity=(scores > 0.5).astype(int), chart_epoch=later)
+        songs = songs.assign(
+            popularity_lag_1=songs.popularity,
+            popularity=(scores > 0.5).astype(int),
+            chart_epoch=songs.chart_epoch + 30 * 86_400,
+        )
     assert_same_rows(queries.forecast_months_ahead(spark, data_dir).collect(), expected, tolerance=1e-6)
 
 

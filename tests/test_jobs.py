@@ -41,8 +41,8 @@ def test_training_without_artists_still_predicts_and_its_measures_agree(spark, m
     assert dict(classes.collect()) == {"0": 30, "1": 30, "macro avg": 30, "weighted avg": 30}
 
 
-@pytest.mark.parametrize(("model_name", "allowance"), [("decision_tree", 0.2), ("boosted_short", 0.05)])
-def test_trees_score_every_test_row_well(folded, popularity_auc, model_name, allowance):
+@pytest.mark.parametrize("model_name, allowance", [("decision_tree", 0.2), ("boosted_short", 0.05), ("logistic", 0)])
+def test_models_score_every_test_row_well(folded, popularity_auc, model_name, allowance):
     scores = training.held_out_scores(folded.outer(ALL_FEATURES), STANDARD_MODELS[model_name])
     tested = folded.rows.where("test_fold > 0").select("entry_id", "test_fold", "target")
     assert_same_rows(scores.select("entry_id", "fold", "target").collect(), tested.collect())
@@ -77,7 +77,8 @@ def test_tuning_scores_every_point_of_the_full_grids(spark, tiny_chart, tmp_path
 def test_time_ordered_tuning_tests_each_winner(spark, medium_dir, popularity_auc):
     report = tune.tune_time_ordered(spark, medium_dir).toPandas()
     assert sorted(report.fold) == [1, 2, 3, 4, 5] and (report.inner_test_rows == report.train_rows // 6).all()
-    assert set(report.best_params) <= set(grid_points(STANDARD_MODELS["decision_tree"], STANDARD_GRIDS["decision_tree"]))
+    points = grid_points(STANDARD_MODELS["decision_tree"], STANDARD_GRIDS["decision_tree"])
+    assert set(report.best_params) <= set(points)
     assert report.test_auc.mean() >= popularity_auc - 0.2
 
 
@@ -89,7 +90,8 @@ def test_schemes_are_compared_with_the_first(spark, odd_dir, tmp_path):
 
 
 def test_importance_goes_only_to_features_that_vary(spark, tiny_chart, tmp_path):
-    ranking = queries.random_forest_importance(spark, samples.write_folder(tmp_path, chart_entries=tiny_chart)).collect()
+    data_dir = samples.write_folder(tmp_path, chart_entries=tiny_chart)
+    ranking = queries.random_forest_importance(spark, data_dir).collect()
     assert {row.feature: row.feature_group for row in ranking} == FEATURE_GROUPS
     assert sum(row.importance for row in ranking) == pytest.approx(1)
     varying = {"points_total", "popularity", "popularity_lag_1", "chart_epoch"}
@@ -155,10 +157,10 @@ def test_a_stopped_study_skips_finished_stages_and_redoes_the_unfinished_one(spa
 
 
 def test_the_command_line_prepares_trains_and_runs_queries(spark, small_dir, tmp_path, capsys):
-    main(["prepare", f"{small_dir}/chart_entries.parquet", f"{tmp_path}/prepared", "--cutoff", "2017-01-01"])
+    main(["prepare", f"{small_dir}/chart_entries.parquet", str(tmp_path), "--cutoff", "2017-01-01"])
     assert spark.read.csv(f"{tmp_path}/prepared", header=True).where(F.col("superstar") == "true").isEmpty()
-    main(["train", f"{tmp_path}/prepared", f"{tmp_path}/report", "--scheme", "2", "--models", "naive_bayes"])
-    assert spark.read.parquet(f"{tmp_path}/report/model_report").count() == 5
+    main(["train", f"{tmp_path}/prepared", str(tmp_path), "--scheme", "2", "--models", "naive_bayes", "--by-days"])
+    assert spark.read.parquet(f"{tmp_path}/model_report").where("train_to < test_from").count() == 5
     main(["run", "top_appearances", small_dir, "--save", f"{tmp_path}/top"])
     assert_matches_definition(spark.read.parquet(f"{tmp_path}/top"), "top_appearances", small_dir)
     capsys.readouterr()

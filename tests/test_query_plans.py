@@ -26,7 +26,8 @@ def plan_of(rows) -> str:
 
 @pytest.fixture(autouse=True)
 def whole_plans(spark):
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "99"}):
+    unabridged = {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "99"}
+    with session_settings(spark, unabridged):
         yield
 
 

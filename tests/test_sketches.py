@@ -43,7 +43,8 @@ def check_quartiles(estimates, table, columns):
 
 def check_distinct_counts(estimates, table):
     months = table.chart_date.astype(str).str[:7]
-    periods = {key: rows for keys in (months, months.str[:4], ["all"] * len(table)) for key, rows in table.groupby(np.array(keys))}
+    groupings = months, months.str[:4], np.full(len(table), "all")
+    periods = {period: rows for grouping in groupings for period, rows in table.groupby(grouping)}
     assert sorted(row.period for row in estimates) == sorted(periods)
     for period, chart_rows, *counts in estimates:
         exact = periods[period][["song_id", "title", "artist"]].nunique().tolist()

@@ -13,7 +13,7 @@ from hitcurve.sources.exports import read_lines
 from hitcurve.sources.keyed_table import KeyedTable
 from hitcurve.sources.prepared import PREPARED, read_prepared, write_prepared
 from hitcurve.sources.schemas import CHART_ENTRIES, DOUBLE, STRING, schema_of
-from hitcurve.sources.tables import local_table, read_chart
+from hitcurve.sources.tables import local_table, read_chart, write_table
 from hitcurve.workspace import materialize, shared_folder
 from tests import samples
 from tests.comparison import assert_same_rows
@@ -58,6 +58,13 @@ def test_other_files_are_not_taken_for_a_prepared_table(spark, tmp_path):
         read_prepared(spark, str(tmp_path))
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_export_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path):
     files = {"a.csv": ";", "b.csv": ","}
     expected = []

@@ -86,6 +86,11 @@ def test_the_stationarity_test_equals_one_regression_per_lag_order(spark, data_d
     assert_same_rows(queries.rank_stationarity_test(spark, data_dir).collect(), expected)
 
 
+def test_the_changes_of_a_series_are_tested_like_a_series(spark, data_dir):
+    expected = [(*key, *slow_dickey_fuller(np.diff(x))) for key, x in all_series(data_dir).items() if len(x) > 24]
+    assert_same_rows(queries.rank_difference_stationarity(spark, data_dir).collect(), expected)
+
+
 def test_noise_is_stationary_a_walk_is_not_and_exact_patterns_have_no_verdict(spark):
     noise = np.random.default_rng(0).normal(size=120)
     series = series_of(spark, noise=noise, walk=noise.cumsum(), line=range(30), flat=[5] * 30, zigzag=[1, 3] * 15)
