@@ -3,7 +3,7 @@
 Unless said otherwise every chart row counts, so a song weighs by its time on the chart.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,10 +14,10 @@ from hitcurve.functions.ranks import is_hit, rank_band
 from hitcurve.operators import quantiles
 from hitcurve.operators.dedup import keep_first
 from hitcurve.operators.density import kernel_density
-from hitcurve.operators.distributions import labels, value_counts
+from hitcurve.operators.distributions import labels, merge_counts, value_counts
 from hitcurve.operators.joins import attach
-from hitcurve.operators.scaling import min_max_scale
 from hitcurve.sources.schemas import ACOUSTIC_FEATURES
+from hitcurve.workspace import checkpoint
 
 SEASON_QUARTERS = {"summer": 2, "winter": 4}
 
@@ -32,19 +32,26 @@ def with_band(chart: DataFrame) -> DataFrame:
     return chart.withColumn("band", rank_band()).where(F.col("band").isNotNull())
 
 
-def box_stats(chart: DataFrame) -> DataFrame:
-    """Per feature: quartiles, whisker ends and outlier counts. Loudness is scaled to share the others' axis."""
-    scaled = min_max_scale(chart.select(*ACOUSTIC_FEATURES), ["loudness"])
-    scaled = scaled.withColumnRenamed("loudness", "loudness_normalized")
-    boxes = quantiles.box_stats(value_counts(scaled, scaled.columns, "feature"), ["feature"])
-    features = labels(chart.sparkSession, feature=scaled.columns)
-    return attach(features, boxes, ["feature"], outliers_low=0, outliers_high=0)
+def band_frequencies(chart: DataFrame, columns: Sequence[str] = ACOUSTIC_FEATURES) -> DataFrame:
+    """Per rank ``band``, ``feature`` and ``value``: its ``frequency``. One scan that all distributions can share."""
+    return checkpoint(value_counts(chart.withColumn("band", rank_band()), columns, "feature", ["band"]))
 
 
-def density_by_band(chart: DataFrame, points: int = 200) -> DataFrame:
-    """Per feature and rank band: the smoothed distribution of its values, scaled to the range 0 to 1."""
-    scaled = with_band(min_max_scale(chart, ACOUSTIC_FEATURES))
-    return kernel_density(value_counts(scaled, ACOUSTIC_FEATURES, "feature", ["band"]), ["feature", "band"], points)
+def box_stats(frequencies: DataFrame) -> DataFrame:
+    """Per feature of :func:`band_frequencies`: quartiles, whisker ends and outlier counts over all bands.
+
+    Loudness is scaled to the range 0 to 1, so that it can share the others' axis.
+    """
+    names = ["loudness_normalized" if name == "loudness" else name for name in ACOUSTIC_FEATURES]
+    scaled = _scaled(frequencies, ["loudness"]).replace("loudness", "loudness_normalized", "feature")
+    boxes = quantiles.box_stats(merge_counts(scaled, ["feature"]), ["feature"])
+    return attach(labels(frequencies.sparkSession, feature=names), boxes, ["feature"], outliers_low=0, outliers_high=0)
+
+
+def density_by_band(frequencies: DataFrame, points: int = 200) -> DataFrame:
+    """Per feature and band of :func:`band_frequencies`: the smoothed distribution of its values, scaled from 0 to 1."""
+    scaled = _scaled(frequencies, ACOUSTIC_FEATURES).where(F.col("band").isNotNull())
+    return kernel_density(scaled, ["feature", "band"], points)
 
 
 def quarterly_band_trends(chart: DataFrame) -> DataFrame:
@@ -101,3 +108,13 @@ def hit_contrast(chart: DataFrame) -> DataFrame:
     summaries = quantiles.describe(value_counts(songs, ACOUSTIC_FEATURES, "feature", ["song_group"]), keys)
     groups = labels(chart.sparkSession, feature=ACOUSTIC_FEATURES, song_group=["hit", "other"])
     return attach(groups, summaries, keys, n=0).select(*keys, F.col("n").alias("songs"), "mean", "std", "median")
+
+
+def _scaled(frequencies: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The acoustic frequencies, with the values of ``features`` scaled from their minimum to their maximum."""
+    acoustic, value = frequencies.where(F.col("feature").isin(*ACOUSTIC_FEATURES)), F.col("value")
+    extremes = acoustic.groupBy("feature").agg(F.min(value).alias("low"), F.max(value).alias("high"))
+    scaled = F.when(F.col("feature").isin(*features), min_max_scaled(value, F.col("low"), F.col("high")))
+    # The extremes are one row per feature.
+    with_extremes = acoustic.join(F.broadcast(extremes), "feature")
+    return with_extremes.withColumn("value", scaled.otherwise(value)).drop("low", "high")

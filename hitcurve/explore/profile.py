@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitcurve.operators.distributions import labels, value_counts
+from hitcurve.operators.distributions import labels, merge_counts, value_counts
 from hitcurve.operators.joins import attach
 from hitcurve.operators.quantiles import describe
 
@@ -26,5 +26,11 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample standard deviation, extremes and exact quartiles. Nulls are skipped."""
-    summaries = describe(value_counts(rows, columns, "column_name"), ["column_name"])
-    return attach(labels(rows.sparkSession, column_name=columns), summaries, ["column_name"], n=0)
+    return summarize_counts(value_counts(rows, columns, "feature"), columns)
+
+
+def summarize_counts(frequencies: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The :func:`numeric_summary` of columns whose values are already counted per ``feature``."""
+    summaries = describe(merge_counts(frequencies, ["feature"]), ["feature"])
+    every_column = attach(labels(frequencies.sparkSession, feature=columns), summaries, ["feature"], n=0)
+    return every_column.withColumnRenamed("feature", "column_name")

@@ -20,12 +20,12 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def acoustic_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box-plot numbers of each acoustic feature."""
-    return acoustics.box_stats(chart_entries(spark, data_dir))
+    return acoustics.box_stats(acoustics.band_frequencies(chart_entries(spark, data_dir)))
 
 
 def acoustic_density_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed distribution of each acoustic feature, in the top 50 and below it."""
-    return acoustics.density_by_band(chart_entries(spark, data_dir))
+    return acoustics.density_by_band(acoustics.band_frequencies(chart_entries(spark, data_dir)))
 
 
 def quarterly_band_trends(spark: SparkSession, data_dir: str) -> DataFrame:

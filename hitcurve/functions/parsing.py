@@ -24,19 +24,19 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def parse_int(text: Column) -> Column:
-    """Optionally signed digits that fit in 32 bits."""
-    return F.when(_matches(text, _INTEGER), text.try_cast("int"))
+    """Optionally signed digits that fit in 32 bits. Outer spaces are ignored."""
+    return F.when(_matches(text, f" *+{_INTEGER} *+"), text.try_cast("int"))
 
 
 def parse_double(text: Column) -> Column:
-    """A finite decimal number; point and exponent are optional."""
+    """A finite decimal number, with point and exponent optional. Outer spaces are ignored."""
     value = text.try_cast("double")
-    return F.when(_matches(text, _DECIMAL) & (F.abs(value) < float("inf")), value)
+    return F.when((F.abs(value) < float("inf")) & _matches(text, f" *+{_DECIMAL} *+"), value)
 
 
 def parse_iso_date(text: Column) -> Column:
-    """A real day written ``yyyy-MM-dd``."""
-    return F.when(_matches(text, _ISO_DATE), text.try_cast("date"))
+    """A real day written ``yyyy-MM-dd``. Outer spaces are ignored."""
+    return F.when(_matches(text, f" *+{_ISO_DATE} *+"), text.try_cast("date"))
 
 
 def parse_partial_date(text: Column) -> Column:
@@ -45,9 +45,9 @@ def parse_partial_date(text: Column) -> Column:
 
 
 def parse_day_first_date(text: Column) -> Column:
-    """A real day written ``dd/MM/yyyy``."""
-    year_first = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    return F.when(_matches(text, _DAY_FIRST_DATE), year_first.try_cast("date"))
+    """A real day written ``dd/MM/yyyy``. Outer spaces are ignored."""
+    year_first = F.array_join(F.reverse(F.split(F.trim(text), "/")), "-")
+    return F.when(_matches(text, f" *+{_DAY_FIRST_DATE} *+"), year_first.try_cast("date"))
 
 
 def is_delimited_record(line: Column, separator: str, fields: int | None = None) -> Column:

@@ -14,14 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitcurve.concurrency import run_concurrently
 from hitcurve.learning import folds
 from hitcurve.learning.classifiers import Classifier
 from hitcurve.learning.encoding import FeatureEncoder
 from hitcurve.learning.schemes import NUMERIC_FEATURES, Scheme
 from hitcurve.workspace import materialize
 
-_BLOCKS_PER_FOLD = folds.FOLD_COUNT + 1
-
 
 class Split(NamedTuple):
     """The blocks to ``train`` on and the block to ``test`` on, within an outer ``fold``."""
@@ -51,7 +50,7 @@ class Examples:
 
     @classmethod
     def encode(cls, rows: DataFrame, inputs: Mapping[str, Column], block: Column, splits: list[Split]) -> "Examples":
-        """Write the examples once, and count them per block and class."""
+        """Write the examples once, since fitting reads them many times, and count them per block and class."""
         features = F.array(*inputs.values()).alias("features")
         written = materialize(rows.select("entry_id", block.alias("block"), "target", features), "examples")
         counts = written.groupBy("block", "target").count().collect()
@@ -105,6 +104,12 @@ def feature_matrix(batch: pa.RecordBatch) -> np.ndarray:
     return batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
 
 
+def written_features(prepared: DataFrame, *extra: str) -> DataFrame:
+    """The columns of the modelling table that learning reads, and any ``extra`` ones, written for many passes."""
+    columns = ("entry_id", "chart_date", "target", "continent", *NUMERIC_FEATURES, *extra)
+    return materialize(prepared.select(*columns), "features")
+
+
 @dataclass(frozen=True)
 class FoldedTable:
     """The modelling table cut into expanding folds, with the encoding of all its rows."""
@@ -114,10 +119,10 @@ class FoldedTable:
 
     @classmethod
     def of(cls, prepared: DataFrame, by_days: bool = False) -> "FoldedTable":
-        """Cut the table once, for every scheme. Folds cut ``by_days`` and not by rows have no inner folds."""
-        features = prepared.select("entry_id", "chart_date", "target", "continent", *NUMERIC_FEATURES)
-        rows = folds.split_by_days(materialize(features, "features")) if by_days else folds.split_by_rows(features)
-        return cls(rows, FeatureEncoder.fit(rows))
+        """Write the table's features once, for all schemes, and cut them into folds by rows or ``by_days``."""
+        rows = written_features(prepared)
+        split = folds.split_by_days if by_days else folds.split_by_rows
+        return cls(*run_concurrently(rows.sparkSession, lambda: split(rows), lambda: FeatureEncoder.fit(rows)))
 
     def outer(self, scheme: Scheme, chosen: Sequence[int] = folds.FOLDS) -> Examples:
         """Examples for testing on the ``chosen`` expanding folds."""
@@ -132,13 +137,13 @@ class FoldedTable:
 
         def split(fold: int, part: int) -> Split:
             trained = range(part) if time_ordered else (other for other in folds.FOLDS if other != part)
-            first_block = fold * _BLOCKS_PER_FOLD
+            first_block = fold * folds.BLOCK_COUNT
             return Split(fold, tuple(first_block + other for other in trained), first_block + part, part)
 
         cut = folds.time_ordered_inner_folds if time_ordered else folds.stratified_inner_folds
         return Examples.encode(
-            cut(self.rows).where(F.col("fold").isin(*chosen)),
+            cut(self.rows, chosen),
             self.encoder.inputs(scheme),
-            F.col("fold") * _BLOCKS_PER_FOLD + F.col("inner_fold"),
+            F.col("fold") * folds.BLOCK_COUNT + F.col("inner_fold"),
             [split(fold, part) for fold in chosen for part in folds.FOLDS],
         )

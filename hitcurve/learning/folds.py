@@ -2,42 +2,57 @@
 
 Rows are cut into consecutive blocks, numbered from 0 in the column ``test_fold``. Fold f tests on block f and
 trains on all blocks before it. So one column describes all folds, and no row has to be copied.
+
+Cutting needs no sort of the table: only the few rows at the borders are looked up, and all others compare their
+date and entry id with those. That reads two or three columns several times, so pass a written table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import chain, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitcurve.functions.numeric import whole_division
+from hitcurve.functions.numeric import indicator, whole_division
 from hitcurve.operators.distributions import labels
 from hitcurve.operators.joins import attach
 from hitcurve.operators.moments import moments, pool_moments
-from hitcurve.operators.ordering import with_positions, with_running_totals
+from hitcurve.operators.ordering import keys_at, with_positions
+from hitcurve.sources.tables import local_table
 
 FOLD_COUNT = 5
+BLOCK_COUNT = FOLD_COUNT + 1
 FOLDS = tuple(range(1, FOLD_COUNT + 1))
 FIRST_DAY_WITH_LAG = date(2017, 2, 1)
+TIME_ORDER = ("chart_date", "entry_id")
 
 
 def split_by_rows(rows: DataFrame) -> DataFrame:
-    """Cut folds whose test sets have equally many rows. Adds ``row_position``, ``row_count`` and ``test_fold``."""
-    ordered = with_positions(rows, ["chart_date", "entry_id"], "row_position", total="row_count")
-    return ordered.withColumn("test_fold", _expanding_block(F.col("row_position"), F.col("row_count")))
+    """Cut folds whose test sets have equally many rows. A border can fall within a day."""
+    starts = [block.start for block in _expanding_blocks(rows.count())[1:] if block]
+    borders = keys_at(rows, ["chart_date"], "entry_id", starts)
+    day, entry = map(F.col, TIME_ORDER)
+    passed = (
+        (day > border.chart_date) | ((day == border.chart_date) & (entry >= border.entry_id))
+        for border in borders.values()
+    )
+    return rows.withColumn("test_fold", sum(map(indicator, passed), F.lit(0)))
 
 
-def held_out_size(total: Column) -> Column:
-    """The rows in each test set when ``total`` rows are split by rows. The remainder goes to block 0."""
-    return whole_division(total, FOLD_COUNT + 1)
+def numbered_split_by_rows(rows: DataFrame) -> DataFrame:
+    """The folds of :func:`split_by_rows` together with every ``row_position``, which does take a sort."""
+    placed = with_positions(rows, TIME_ORDER, "row_position")
+    passed = (F.col("row_position") >= block.start for block in _expanding_blocks(placed.count())[1:])
+    return placed.withColumn("test_fold", sum(map(indicator, passed), F.lit(0)))
 
 
 def split_by_days(rows: DataFrame, start: date = FIRST_DAY_WITH_LAG) -> DataFrame:
     """Cut folds by equal stretches of days from ``start``, so that no day is split. Earlier rows are in no fold."""
     day = F.datediff("chart_date", F.lit(start))
     in_folds = rows.where(F.col("chart_date") >= start)
-    days = in_folds.agg(F.max(day) + 1).scalar()
-    return in_folds.withColumn("test_fold", whole_division((FOLD_COUNT + 1) * day, days).cast("int"))
+    days = in_folds.agg(F.max(day) + 1).first()[0] or 1
+    return in_folds.withColumn("test_fold", whole_division(BLOCK_COUNT * day, days).cast("int"))
 
 
 def with_roles(blocks: DataFrame) -> DataFrame:
@@ -87,28 +102,29 @@ def periods(folded: DataFrame) -> DataFrame:
     )
 
 
-def stratified_inner_folds(folded: DataFrame) -> DataFrame:
-    """Each ``fold``'s training rows, cut per class into consecutive ``inner_fold`` parts of equal size.
+def stratified_inner_folds(folded: DataFrame, chosen: Sequence[int] = FOLDS) -> DataFrame:
+    """Each chosen ``fold``'s training rows, cut per class into consecutive ``inner_fold`` parts of equal size.
 
-    Training sets are prefixes of one order, so a row has the same place within its class in every fold.
+    A fold trains on the earliest rows of each class, so one order by class and time holds the borders of all folds.
     """
-    placed = with_running_totals(folded, ["target"], ["row_position"], {"class_rows": F.lit(1)})
-    block_sizes = folded.groupBy("test_fold", "target").agg(F.count("*").alias("size"))
-    class_sizes = _training_rows(block_sizes).groupBy("fold", "target").agg(F.sum("size").alias("class_size"))
-    part = whole_division(FOLD_COUNT * (F.col("running_class_rows") - 1), F.col("class_size")) + 1
-    # Two classes in five folds: the sizes are ten rows.
-    return (
-        _training_rows(placed)
-        .join(F.broadcast(class_sizes), ["fold", "target"])
-        .select("fold", *folded.columns, part.cast("int").alias("inner_fold"))
-    )
-
-
-def time_ordered_inner_folds(folded: DataFrame) -> DataFrame:
-    """Each ``fold``'s training rows, cut again by the rule of :func:`split_by_rows` into ``inner_fold`` blocks."""
-    total = F.col("row_count")
-    training_size = total - (FOLD_COUNT + 1 - F.col("fold")) * held_out_size(total)
-    return _training_rows(folded).withColumn("inner_fold", _expanding_block(F.col("row_position"), training_size))
+    counts = folded.groupBy("test_fold", "target").count().collect()
+    parts = {}
+    for fold, target in product(chosen, (0, 1)):
+        start = sum(size for _, other, size in counts if other < target)
+        trained = sum(size for block, other, size in counts if other == target and block < fold)
+        borders = (start + (part * trained + FOLD_COUNT - 1) // FOLD_COUNT for part in range(BLOCK_COUNT))
+        parts |= {(fold, part, target): range(*ends) for part, ends in zip(FOLDS, pairwise(borders))}
+    return _with_inner_folds(folded, parts, ["target"])
+
+
+def time_ordered_inner_folds(folded: DataFrame, chosen: Sequence[int] = FOLDS) -> DataFrame:
+    """Each chosen ``fold``'s training rows, cut again like :func:`split_by_rows` into ``inner_fold`` blocks."""
+    counts = folded.groupBy("test_fold").count().collect()
+    parts = {}
+    for fold in chosen:
+        trained = sum(size for block, size in counts if block < fold)
+        parts |= {(fold, part): positions for part, positions in enumerate(_expanding_blocks(trained))}
+    return _with_inner_folds(folded, parts, [])
 
 
 def train_only_scaling(folded: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -130,13 +146,29 @@ def train_only_scaling(folded: DataFrame, features: Sequence[str]) -> DataFrame:
     return attach(all_pairs, scalings, ["fold", "feature"], train_values=0)
 
 
-def _expanding_block(position: Column, total: Column) -> Column:
-    blocks_after = whole_division(total - 1 - position, F.nullif(held_out_size(total), F.lit(0)))
-    return F.greatest(FOLD_COUNT - blocks_after, F.lit(0)).cast("int")
+def _expanding_blocks(total: int) -> list[range]:
+    """The positions of each block when ``total`` rows are split by rows. The remainder goes to block 0."""
+    size = total // BLOCK_COUNT
+    ends = [total - size * blocks_after for blocks_after in reversed(range(BLOCK_COUNT))]
+    return [range(start, end) for start, end in pairwise([0, *ends])]
 
 
-def _training_rows(blocks: DataFrame) -> DataFrame:
-    return with_roles(blocks).where(F.col("role") == "train").drop("role")
+def _with_inner_folds(folded: DataFrame, parts: Mapping[tuple, range], by: Sequence[str]) -> DataFrame:
+    """Put training rows in ``parts``: per (fold, inner fold, *by), a range of positions in the order of by and time."""
+    ends = {name: (positions[0], positions[-1]) for name, positions in parts.items() if positions}
+    keys = keys_at(folded, [*by, "chart_date"], "entry_id", chain(*ends.values()))
+    moment = "struct<chart_date: date, entry_id: bigint>"
+    stretches = local_table(
+        folded.sparkSession,
+        ((*name, keys[first].asDict(), keys[last].asDict()) for name, (first, last) in ends.items()),
+        "".join(f"{column} int, " for column in ("fold", "inner_fold", *by)) + f"since {moment}, until {moment}",
+    )
+    return (
+        with_roles(folded)
+        .join(F.broadcast(stretches), ["fold", *by])
+        .where(F.struct(*TIME_ORDER).between(F.col("since"), F.col("until")))
+        .select("fold", *folded.columns, "inner_fold")
+    )
 
 
 def _of(role: str, column: str) -> Column:

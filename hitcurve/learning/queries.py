@@ -7,7 +7,7 @@ from hitcurve.features.modelling_table import prepare, prepare_targets
 from hitcurve.learning import folds, forecast, training, tuning
 from hitcurve.learning.classifiers import STANDARD_GRIDS, STANDARD_MODELS, LinearSvm
 from hitcurve.learning.encoding import FeatureEncoder
-from hitcurve.learning.examples import FoldedTable
+from hitcurve.learning.examples import FoldedTable, written_features
 from hitcurve.learning.schemes import ALL_FEATURES, NUMERIC_FEATURES, SCHEMES
 from hitcurve.sources.tables import chart_entries, write_table
 from hitcurve.workspace import materialize, output_folder
@@ -20,7 +20,7 @@ def standardized_features(spark: SparkSession, data_dir: str, output: str | None
 
     Also writes ``feature_vectors``: each row's ``label`` and one Spark ML vector per feature scheme.
     """
-    prepared = _written_features(spark, data_dir)
+    prepared = written_features(_prepared(spark, data_dir))
     encoder = FeatureEncoder.fit(prepared)
     vectors = (encoder.vector(scheme).alias(f"scheme_{number}") for number, scheme in SCHEMES.items())
     labelled = prepared.select("entry_id", prepared["target"].alias("label"), *vectors)
@@ -31,14 +31,14 @@ def standardized_features(spark: SparkSession, data_dir: str, output: str | None
 
 def train_only_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold's feature scaling from its training rows alone, and how far its test rows drift from it."""
-    features = _prepared(spark, data_dir).select("entry_id", "chart_date", *NUMERIC_FEATURES)
+    features = written_features(_prepared(spark, data_dir))
     return folds.train_only_scaling(folds.split_by_rows(features), NUMERIC_FEATURES)
 
 
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared row with its place in time and the fold that tests it."""
     rows = song_days(chart_entries(spark, data_dir)).select("entry_id", "chart_date")
-    return folds.split_by_rows(rows).drop("row_count")
+    return folds.numbered_split_by_rows(rows)
 
 
 def fold_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def expanding_folds_by_days(spark: SparkSession, data_dir: str, output: str | No
 
     Also writes ``fold_rows``: every row once per fold that uses it, with its role there.
     """
-    blocks = folds.split_by_days(materialize(_targets(spark, data_dir), "targets"))
+    blocks = folds.split_by_days(_targets(spark, data_dir))
     write_table(folds.with_roles(blocks).drop("test_fold"), f"{output_folder(spark, output)}/fold_rows")
     return folds.role_summary(blocks)
 
@@ -108,7 +108,7 @@ def logistic_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_next_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How likely each currently charting song is to be popular next month. Writes ``model`` and ``forecasts``."""
     output = output_folder(spark, output)
-    prepared = _written_features(spark, data_dir)
+    prepared = written_features(_prepared(spark, data_dir), "song_id")
     forecast.PopularityModel.fit(prepared, ALL_FEATURES).save(spark, f"{output}/model")
     model = forecast.PopularityModel.load(spark, f"{output}/model")
     return write_table(forecast.next_month(forecast.current_songs(prepared), model), f"{output}/forecasts")
@@ -116,7 +116,7 @@ def forecast_next_month(spark: SparkSession, data_dir: str, output: str | None =
 
 def forecast_months_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currently charting song's popularity 30, 60 and 90 days ahead."""
-    prepared = _written_features(spark, data_dir)
+    prepared = written_features(_prepared(spark, data_dir), "song_id")
     model = forecast.PopularityModel.fit(prepared, ALL_FEATURES)
     return forecast.steps_ahead(forecast.current_songs(prepared), model)
 
@@ -126,12 +126,7 @@ def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_targets(chart_entries(spark, data_dir))
-
-
-def _written_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    columns = ("entry_id", "song_id", "chart_date", "target", "continent", *NUMERIC_FEATURES)
-    return materialize(_prepared(spark, data_dir).select(*columns), "features")
+    return materialize(prepare_targets(chart_entries(spark, data_dir)), "targets")
 
 
 def _folded(spark: SparkSession, data_dir: str) -> FoldedTable:

@@ -66,7 +66,9 @@ def cell_scores(examples: Examples, fits: Sequence[Fit]) -> DataFrame:
 def scores(examples: Examples, fits: Sequence[Fit]) -> DataFrame:
     """Each fit's test rows with their ``score``, the probability of target 1."""
     binned = _binned(examples, fits)
-    scored = join_on_keys(binned, checkpoint(_score_cells(examples, fits, binned)), ["fold", "block", "cell"], "inner")
+    tests = local_table(examples.spark, {(fit.split.fold, fit.split.test) for fit in fits}, "fold int, block int")
+    tested = binned.join(F.broadcast(tests), ["fold", "block"], "semi")
+    scored = join_on_keys(tested, _score_cells(examples, fits, binned), ["fold", "block", "cell"], "inner")
     return scored.select("fit", "entry_id", "target", "score")
 
 

@@ -27,6 +27,11 @@ def value_counts(rows: DataFrame, columns: Sequence[str], name: str, by: Sequenc
     return values.where(F.col("value").isNotNull()).groupBy(*by, name, "value").agg(F.count("*").alias("frequency"))
 
 
+def merge_counts(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add :func:`value_counts` up into the coarser groups of ``by``."""
+    return frequencies.groupBy(*by, "value").agg(F.sum("frequency").alias("frequency"))
+
+
 def shares(rows: DataFrame, column: str, count_name: str, by: Sequence[str] = ()) -> DataFrame:
     """The number of rows per value of ``column``, and its ``share`` of all rows of the ``by`` group."""
     counts = checkpoint(rows.groupBy(*by, column).agg(F.count("*").alias(count_name)))

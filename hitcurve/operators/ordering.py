@@ -4,18 +4,21 @@ Rows are range-partitioned into slices of about equal size. Each slice is counte
 shifted by the totals of the slices before it. Those totals are one row per slice, whatever the data's size.
 """
 
-from collections.abc import Mapping, Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hitcurve.functions.numeric import number_array
 from hitcurve.operators.joins import attach
+from hitcurve.sources.tables import local_table
 from hitcurve.workspace import checkpoint, materialize
 
 
-def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str, total: str | None = None) -> DataFrame:
-    """Add each row's place from 0 in ``order``, which must have no ties, and optionally the ``total`` of rows."""
+def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's place from 0 in ``order``, which must have no ties."""
     sliced = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -28,8 +31,28 @@ def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str, to
         shifts[number] = rows_so_far - first_serial
         rows_so_far += size
     shift = number_array((shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)), "bigint")
-    placed = sliced.withColumn(name, F.col("_serial") + shift[F.col("_slice")]).drop("_slice", "_serial")
-    return placed.withColumn(total, F.lit(rows_so_far).cast("bigint")) if total else placed
+    return sliced.withColumn(name, F.col("_serial") + shift[F.col("_slice")]).drop("_slice", "_serial")
+
+
+def keys_at(rows: DataFrame, buckets: Sequence[str], tiebreak: str, positions: Iterable[int]) -> dict[int, Row]:
+    """The sort keys at a few positions of the order by ``buckets`` and ``tiebreak``, without sorting the table.
+
+    The buckets, such as calendar days, must be few and not null. Their sizes show which of them hold the wanted
+    positions, and only the rows of those are put in order.
+    """
+    sizes = sorted(rows.groupBy(*buckets).count().collect())
+    starts = [0, *accumulate(bucket["count"] for bucket in sizes)]
+    homes = {position: bisect_right(starts, position) - 1 for position in positions}
+    if not homes:
+        return {}
+    needed = sorted(set(homes.values()))
+    starts_among_needed = dict(zip(needed, accumulate((sizes[home]["count"] for home in needed), initial=0)))
+    wanted = {position - starts[home] + starts_among_needed[home]: position for position, home in homes.items()}
+
+    keys = rows.select(*buckets, tiebreak)
+    chosen = local_table(rows.sparkSession, (sizes[home] for home in needed), keys.schema[:-1])
+    placed = with_positions(keys.join(F.broadcast(chosen), list(buckets), "semi"), keys.columns, "place")
+    return {wanted[row.place]: row for row in placed.where(F.col("place").isin(*wanted)).collect()}
 
 
 def with_running_totals(

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitcurve.concurrency import map_concurrently
+from hitcurve.concurrency import run_concurrently
 from hitcurve.explore import acoustics, longevity, profile, relations, titles
 from hitcurve.operators.scaling import category_levels
 from hitcurve.plans.prepare import prepare_into
@@ -15,7 +15,7 @@ from hitcurve.sources.schemas import NUMERIC_COLUMNS
 from hitcurve.sources.tables import chart_entries, read_chart, table_path, write_table, write_tables
 from hitcurve.timeseries import autocorrelation, diagnosis, seasonality, stationarity
 from hitcurve.timeseries.series import Series, differences, monthly_mean_rank
-from hitcurve.workspace import materialize, output_folder
+from hitcurve.workspace import checkpoint, materialize, output_folder
 
 _HEADLINE_CORRELATIONS = {
     "corr_danceability_valence": ("danceability", "valence"),
@@ -27,17 +27,22 @@ _HEADLINE_CORRELATIONS = {
 def run_exploration(spark: SparkSession, chart_path: str, prepared_path: str, output: str) -> DataFrame:
     """Write every table of the exploratory analysis to ``output``, and return the headline figures.
 
-    Titles, top-50 spans and monthly series are summarized once each, and most tables are drawn from those.
+    Values, titles, top-50 spans and monthly series are summarized once each, and most tables are drawn from those.
     """
     chart, prepared = read_chart(spark, chart_path), read_prepared(spark, prepared_path)
-    summaries = [titles.title_summary(chart), longevity.top_band_spans(chart), monthly_mean_rank(chart).rows]
-    per_title, spans, monthly = map_concurrently(spark, partial(materialize, label="summary"), summaries)
+    frequencies, per_title, spans, monthly = run_concurrently(
+        spark,
+        lambda: acoustics.band_frequencies(chart, NUMERIC_COLUMNS),
+        lambda: materialize(titles.title_summary(chart), "titles"),
+        lambda: checkpoint(longevity.top_band_spans(chart)),
+        lambda: checkpoint(monthly_mean_rank(chart).rows),
+    )
     builders = {
         "feature_correlation": lambda: relations.feature_correlation(prepared, category_levels(prepared, "continent")),
         "column_profile": partial(profile.column_profile, chart),
-        "describe_numeric": partial(profile.numeric_summary, chart, NUMERIC_COLUMNS),
-        "acoustic_box_stats": partial(acoustics.box_stats, chart),
-        "acoustic_density_by_band": partial(acoustics.density_by_band, chart),
+        "describe_numeric": partial(profile.summarize_counts, frequencies, NUMERIC_COLUMNS),
+        "acoustic_box_stats": partial(acoustics.box_stats, frequencies),
+        "acoustic_density_by_band": partial(acoustics.density_by_band, frequencies),
         "quarterly_band_trends": partial(acoustics.quarterly_band_trends, chart),
         "seasonal_acoustic_trends": partial(acoustics.seasonal_trends, chart),
         "scaled_quarterly_trends": partial(acoustics.scaled_quarterly_trends, chart),
@@ -68,7 +73,7 @@ def explore_chart(spark: SparkSession, data_dir: str, output: str | None = None)
 def diagnose_rank_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all diagnostics of the monthly mean-rank series, and sum up each long series in one row."""
     output = output_folder(spark, output)
-    series = Series(materialize(monthly_mean_rank(chart_entries(spark, data_dir)).rows, "monthly"))
+    series = Series(checkpoint(monthly_mean_rank(chart_entries(spark, data_dir)).rows))
     tables = write_tables(spark, output, _series_tables(series))
     summary = diagnosis.summarize(
         series.keys,

@@ -13,7 +13,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from hitcurve.operators.dedup import keep_last
 from hitcurve.operators.joins import join_on_keys
@@ -96,11 +96,13 @@ class KeyedTable:
             return rows.select(F.struct(*self.keys).alias("key"), F.struct(*self.schema.names).alias(side))
 
         old, new = F.col("old"), F.col("new")
-        unchanged = reduce(and_, (_same(old[field.name], new[field.name], field.dataType) for field in self.schema))
+        doubles = [field.name for field in self.schema if field.dataType == DOUBLE]
+        others_equal = old.dropFields(*doubles).eqNullSafe(new.dropFields(*doubles)) if doubles else old.eqNullSafe(new)
+        unchanged = reduce(and_, (_close(old[name], new[name]) for name in doubles), others_equal)
         self.upsert(
             keyed(wanted, "new")
             .join(keyed(self.read(), "old"), "key", "full")
-            .where(old.isNull() | new.isNull() | ~unchanged)
+            .where(~unchanged)
             .select(F.coalesce(new, old).alias("row"), new.isNull().alias(DELETED))
             .select("row.*", DELETED)
         )
@@ -124,8 +126,6 @@ class KeyedTable:
         return -1, changes
 
 
-def _same(old: Column, new: Column, data_type: DataType) -> Column:
+def _close(old: Column, new: Column) -> Column:
     """Equality that forgives doubles the last digits, which depend on the order in which they were summed."""
-    if data_type != DOUBLE:
-        return old.eqNullSafe(new)
     return F.coalesce(F.abs(old - new) <= 1e-12 * F.abs(new), old.eqNullSafe(new))

@@ -17,8 +17,10 @@ def stream_ingest_chart_files(spark: SparkSession, data_dir: str, output: str |
     """Ingest export lines as files land, and tell for each whether it went to the chart or the quarantine."""
     lines = read_stream(spark, table_path(data_dir, "chart_lines"), CHART_LINES)
     ingested = chart.ingest_lines(lines, output_folder(spark, output)).catch_up()
-    accepted = (F.col("table") == "chart").alias("accepted")
-    return ingested.select("line_id", "file_name", accepted, "song_id", "chart_date", "chart_rank", "title", "artist")
+    accepted = F.col("table") == "chart"
+    shown = ("song_id", "chart_date", "chart_rank", "title", "artist")
+    values = (F.when(accepted, F.col(name)).alias(name) for name in shown)
+    return ingested.select("line_id", "file_name", accepted.alias("accepted"), *values)
 
 
 def stream_first_credits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -161,7 +161,7 @@ def _odd_deliveries(dice: random.Random, entries: list[dict]) -> list[dict]:
 def _odd_lines(dice: random.Random, entries: list[dict]) -> list[dict]:
     # Deliberately damaged fields, next to unusual ones that are still valid.
     oddities = {
-        "chart_rank": ["", " 7 ", "+7", "-0", "007", "7.0", "1e1", "2147483648", "٧", "7\t", '"7"'],
+        "chart_rank": ["", " 7 ", "+7", "-0", "007", "7.0", "1e1", "2147483648", "\u0667", "7\t", '"7"'],
         "chart_date": ["", "31/02/2020", "29/02/2020", "1/2/2020", "2020-02-01", " 01/02/2020 ", "01/02/0000"],
         "energy": ["", "  ", ".5", "5.", "1E-3", "-1e+2", ".", "1e999", "NaN", "Infinity", "0x1p3", "1d", "1_0", '""'],
         "title": ['a"b', '"a"b', '"open', ' "a"', '"a" ', '"a""b"', '"a\\"', '""', '""""'],

@@ -52,7 +52,8 @@ def test_models_score_every_test_row_well(folded, popularity_auc, model_name, al
 @pytest.mark.parametrize("time_ordered", [False, True])
 def test_a_search_sees_all_training_rows_of_its_fold_and_no_others(folded, time_ordered):
     examples = folded.inner(WITHOUT_ACOUSTICS, [3], time_ordered)
-    placed = examples.rows.join(folded.rows.select("entry_id", "row_position"), "entry_id").toPandas()
+    in_order = folded.rows.select("chart_date", "entry_id").toPandas().sort_values(["chart_date", "entry_id"])
+    placed = examples.rows.toPandas().merge(in_order.assign(row_position=range(len(in_order))))
     assert sorted(placed.row_position) == list(range(folded.rows.where("test_fold < 3").count()))
     for split in examples.splits:
         trained, tested = (placed.row_position[placed.block.isin(blocks)] for blocks in (split.train, [split.test]))
@@ -154,6 +155,8 @@ def test_a_stopped_study_skips_finished_stages_and_redoes_the_unfinished_one(spa
     monkeypatch.setattr(Study, "ingest", lambda study: pytest.fail("a finished stage ran again"))
     expected = [("ingest", 62, 60), ("prepare", 60, 60), ("correlate", 60, 15 * 15), ("train", 60, 30)]
     assert_same_rows(run_chart_study(*arguments).collect(), expected)
+    with pytest.raises(ValueError, match="holds a study of"):
+        run_chart_study(spark, f"{tmp_path}/other", f"{tmp_path}/out")
 
 
 def test_the_command_line_prepares_trains_and_runs_queries(spark, small_dir, tmp_path, capsys):

@@ -15,7 +15,7 @@ from hitcurve.operators.density import kernel_density
 from hitcurve.operators.joins import attach
 from hitcurve.operators.lags import with_period_offsets, with_previous_rows
 from hitcurve.operators.moments import moments, pool_moments
-from hitcurve.operators.ordering import with_positions, with_running_totals
+from hitcurve.operators.ordering import keys_at, with_positions, with_running_totals
 from hitcurve.operators.scaling import MAX_LEVELS, category_levels, min_max_scale
 from hitcurve.sources.tables import local_table
 from tests.comparison import assert_same_rows
@@ -48,9 +48,12 @@ def test_attach_matches_null_with_null_and_fills_defaults(spark):
 
 def test_positions_run_through_a_hot_first_key(spark):
     pairs = [(0 if serial % 3 else serial % 17, serial * 7919 % 5003) for serial in range(5003)]
-    placed = with_positions(local_table(spark, pairs, "day int, id int"), ["day", "id"], "place", total="total")
-    expected = [(*pair, place, len(pairs)) for place, pair in enumerate(sorted(pairs))]
-    assert_same_rows(placed.select("day", "id", "place", "total").collect(), expected)
+    placed = with_positions(local_table(spark, pairs, "day int, id int"), ["day", "id"], "place")
+    assert_same_rows(placed.collect(), [(*pair, place) for place, pair in enumerate(sorted(pairs))])
+
+    positions = [0, 1, 2500, 3433, 3434, 4000, 5002]
+    found = keys_at(placed, ["day"], "id", positions)
+    assert {place: key[:2] for place, key in found.items()} == {place: sorted(pairs)[place] for place in positions}
 
 
 def test_running_totals_restart_with_each_group(spark):
