@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitcurve.learning.classifiers import probability
+from hitcurve.learning.classifiers import Logistic, probability
 from hitcurve.learning.examples import Examples, Fit, feature_matrix, rows_by_block
 
 _TOLERANCE = 1e-10
 _MAX_PASSES = 100
-_MAX_SWEEPS = 300
+_MAX_SIGN_CHANGES_PER_WEIGHT = 20
 
 
 class LogisticModel(NamedTuple):
@@ -36,34 +36,14 @@ class LogisticModel(NamedTuple):
 
 def fit(examples: Examples, fits: Sequence[Fit]) -> list[LogisticModel]:
     """Fit each of ``fits`` to its optimum. Their training rows must hold both classes."""
-    l1, l2 = _penalty_weights(fits, len(examples.inputs))
-    best, step = np.zeros_like(l1), np.zeros_like(l1)
-    for weights, one in zip(best, fits):
-        negatives, positives = examples.class_sizes(one.split.train)
-        weights[-1] = np.log(positives / negatives)
-    objective = np.full(len(fits), np.inf)
-    running = np.arange(len(fits))
-
+    descents = [_Descent(one.model, len(examples.inputs), *examples.class_sizes(one.split.train)) for one in fits]
     for _ in range(_MAX_PASSES):
-        if not len(running):
-            return [LogisticModel(w[:-1].tolist(), float(w[-1]), float(o)) for w, o in zip(best, objective)]
-        trial = best[running] + step[running]
-        loss, gradient, curvature = _derivatives(examples, [fits[place] for place in running], trial)
-        reached = loss + (l1[running] * np.abs(trial) + l2[running] * trial**2 / 2).sum(axis=1)
-
-        # A step that overshot is halved and tried again. After any other, the next is planned from where it led.
-        improved = reached <= objective[running] * (1 + _TOLERANCE)
-        step[running[~improved]] /= 2
-        moved, weights = running[improved], trial[improved]
-        best[moved], objective[moved] = weights, reached[improved]
-        slope = gradient[improved] + l2[moved] * weights
-        bend = curvature[improved] + l2[moved][:, :, None] * np.eye(best.shape[1])
-        step[moved] = _newton_step(weights, slope, bend, l1[moved])
-
-        promised = -(slope * step[moved] + l1[moved] * (np.abs(weights + step[moved]) - np.abs(weights))).sum(axis=1)
-        finished = moved[promised <= _TOLERANCE * objective[moved]]
-        best[finished] += step[finished]
-        running = np.setdiff1d(running, finished)
+        running = {one: descent for one, descent in zip(fits, descents) if not descent.finished}
+        if not running:
+            return [descent.model() for descent in descents]
+        derivatives = _derivatives(examples, list(running), np.array([descent.trial for descent in running.values()]))
+        for descent, *at_trial in zip(running.values(), *derivatives):
+            descent.advance(*at_trial)
     raise ArithmeticError(f"logistic regression did not converge in {_MAX_PASSES} passes")
 
 
@@ -72,14 +52,32 @@ def scores(examples: Examples, fits: Sequence[Fit]) -> DataFrame:
     return examples.score_tests({one: model.probabilities for one, model in zip(fits, fit(examples, fits))})
 
 
-def _penalty_weights(fits: Sequence[Fit], inputs: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per fit and weight, the strength of the l1 and of the l2 penalty. The intercept comes last and has neither."""
-    strengths = {penalty: np.zeros((len(fits), inputs + 1)) for penalty in ("l1", "l2")}
-    for place, one in enumerate(fits):
-        if one.model.penalty not in strengths or one.model.c <= 0:
-            raise ValueError(f"{one.model} needs a positive c and the penalty l1 or l2")
-        strengths[one.model.penalty][place, :-1] = 1 / one.model.c
-    return strengths["l1"], strengths["l2"]
+class _Descent:
+    """One fit's way down to its optimum. The intercept is the last weight, and the only one without a penalty."""
+
+    def __init__(self, model: Logistic, inputs: int, negatives: int, positives: int):
+        if model.penalty not in ("l1", "l2") or model.c <= 0:
+            raise ValueError(f"{model} needs a positive c and the penalty l1 or l2")
+        strength = np.append(np.full(inputs, 1 / model.c), 0.0)
+        self.l1, self.l2 = strength * (model.penalty == "l1"), strength * (model.penalty == "l2")
+        self.best = self.trial = np.append(np.zeros(inputs), np.log(positives / negatives))
+        self.objective, self.finished = np.inf, False
+
+    def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
+        """Take in the loss and its derivatives at the ``trial`` weights, and choose the next ones."""
+        reached = loss + self.l1 @ np.abs(self.trial) + self.l2 @ self.trial**2 / 2
+        if reached > self.objective * (1 + _TOLERANCE):
+            self.trial = self.best + (self.trial - self.best) / 4
+            return
+        self.best, self.objective = self.trial, reached
+        slope = gradient + self.l2 * self.best
+        self.trial = _quadratic_minimum(self.best, slope, curvature + np.diag(self.l2), self.l1)
+        promised = slope @ (self.best - self.trial) + self.l1 @ (np.abs(self.best) - np.abs(self.trial))
+        self.finished = promised <= _TOLERANCE * self.objective
+
+    def model(self) -> LogisticModel:
+        """The result, once ``finished``."""
+        return LogisticModel(self.trial[:-1].tolist(), float(self.trial[-1]), float(self.objective))
 
 
 def _derivatives(examples: Examples, fits: Sequence[Fit], weights: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -125,31 +123,30 @@ def _task_derivatives(
     yield pa.record_batch({"slot": np.arange(len(amounts)), "amount": amounts})
 
 
-def _newton_step(weights: np.ndarray, slope: np.ndarray, bend: np.ndarray, l1: np.ndarray) -> np.ndarray:
-    """Per fit, the step to the minimum of the objective's quadratic model, with any l1 penalty kept exact."""
-    step = np.zeros_like(weights)
-    sparse = l1.any(axis=1)
-    step[~sparse] = -np.linalg.solve(bend[~sparse], slope[~sparse, :, None])[:, :, 0]
-    if sparse.any():
-        step[sparse] = _coordinate_descent(weights[sparse], slope[sparse], bend[sparse], l1[sparse])
-    return step
-
-
-def _coordinate_descent(weights: np.ndarray, slope: np.ndarray, bend: np.ndarray, l1: np.ndarray) -> np.ndarray:
-    # The free intercept is solved for and taken out. Left in, it would drag on every other coordinate.
-    pull = bend[:, :-1, -1] / bend[:, -1:, -1]
-    coupling = bend[:, :-1, :-1] - pull[:, :, None] * bend[:, None, -1, :-1]
-    residual = slope[:, :-1] - pull * slope[:, -1:]
-    stiffness = np.maximum(coupling.diagonal(axis1=1, axis2=2), 1e-9)
-    goal = weights[:, :-1].copy()
-    for _ in range(_MAX_SWEEPS):
-        before = goal.copy()
-        for place in range(goal.shape[1]):
-            free = goal[:, place] * stiffness[:, place] - residual[:, place]
-            shrunk = (free - np.clip(free, -l1[:, place], l1[:, place])) / stiffness[:, place]
-            residual += coupling[:, place] * (shrunk - goal[:, place])[:, None]
-            goal[:, place] = shrunk
-        if np.abs(goal - before).max() < 1e-9:
+def _quadratic_minimum(start: np.ndarray, slope: np.ndarray, curvature: np.ndarray, l1: np.ndarray) -> np.ndarray:
+    """The weights that minimize the quadratic model around ``start`` plus the exact l1 penalty.
+
+    With the signs of the weights fixed that is a linear system. So this walks towards its solution, parks the first
+    weight that would change sign at 0, and frees a parked one whose slope outweighs its penalty.
+    """
+    # A trace of damping keeps the system solvable where inputs are constant or repeat each other.
+    curvature = curvature + 1e-12 * (1 + curvature.trace()) * np.eye(len(start))
+    weights, signs = start.copy(), np.sign(start) * (l1 > 0)
+    for _ in range(_MAX_SIGN_CHANGES_PER_WEIGHT * len(start)):
+        free = (signs != 0) | (l1 == 0)
+        pull = slope + curvature @ (weights - start) + l1 * signs
+        step = np.zeros(len(start))
+        step[free] = -np.linalg.solve(curvature[np.ix_(free, free)], pull[free])
+        crossing = np.flatnonzero((weights + step) * signs < 0)
+        if len(crossing):
+            first = crossing[np.argmin(-weights[crossing] / step[crossing])]
+            weights -= step * weights[first] / step[first]
+            weights[first] = signs[first] = 0
+            continue
+        weights += step
+        pull = slope + curvature @ (weights - start)
+        excess = np.where(free, 0, np.abs(pull) - l1 * (1 + 1e-9))
+        if excess.max() <= 0:
             break
-    step = goal - weights[:, :-1]
-    return np.column_stack([step, -slope[:, -1] / bend[:, -1, -1] - (pull * step).sum(axis=1)])
+        signs[excess.argmax()] = -np.sign(pull[excess.argmax()])
+    return weights

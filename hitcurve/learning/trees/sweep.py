@@ -23,8 +23,8 @@ from hitcurve.operators.joins import join_on_keys
 from hitcurve.sources.tables import local_table
 from hitcurve.workspace import checkpoint, materialize
 
-# Spark ML runs one job per tree level. Up to about a million cells, some 50 MB, a single task grows the whole
-# tree in less time than those jobs take.
+# Spark ML runs one job per tree level. Up to about a million cells, which need a few hundred MB of working
+# memory, a single task grows the whole tree in less time than those jobs take.
 TASK_CELLS_SETTING = "spark.hitcurve.trees.maxCellsPerTask"
 DEFAULT_TASK_CELLS = 1_000_000
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hitcurve.session import session_settings
+from hitcurve.sources import files
 from hitcurve.sources.keyed_table import KeyedTable
 
 # Without a watermark state only grows, so it is kept on disk and not on the executors' heap.
@@ -47,6 +48,8 @@ class StreamJob:
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file, as a stream with a declared schema."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
     # Spark's file source takes a lone file only when a pattern names it.
     parent, _, name = path.rstrip("/").rpartition("/")
     pattern = "{" + re.sub(r"([\\{}\[\]*?,])", r"\\\1", name) + "}"
@@ -57,8 +60,15 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, bytes_per_ba
 
 def batch_job(stream: DataFrame, table: KeyedTable, apply: Callable[[DataFrame, int], None]) -> StreamJob:
     """A job that hands each batch, or each batch's changed aggregates, to ``apply`` to bring into ``table``."""
+
+    def apply_in_turn(batch: DataFrame, batch_id: int) -> None:
+        # Only the latest batch is ever replayed. A table that is further on would skip new batches as replays.
+        if table.version() > batch_id:
+            raise ValueError(f"{table.path} is ahead of its stream's checkpoint; restore that, or use a new folder")
+        apply(batch, batch_id)
+
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}_checkpoint")
-    return StreamJob(stream.sparkSession, writer.foreachBatch(apply), table.read)
+    return StreamJob(stream.sparkSession, writer.foreachBatch(apply_in_turn), table.read)
 
 
 def upsert_job(aggregates: DataFrame, output: str, name: str, keys: Sequence[str]) -> StreamJob:

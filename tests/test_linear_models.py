@@ -5,10 +5,12 @@ import pytest
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.functions import array_to_vector
 
+from hitcurve.features.modelling_table import prepare
 from hitcurve.learning import classifiers, estimators, logistic, scoring, training, tuning
 from hitcurve.learning.classifiers import STANDARD_GRIDS, LinearSvm, Logistic, grid_points
-from hitcurve.learning.examples import Fit
+from hitcurve.learning.examples import Fit, FoldedTable
 from hitcurve.learning.schemes import ALL_FEATURES
+from hitcurve.sources.tables import chart_entries
 from tests.learning_support import as_arrays, examples_of, logistic_objective, pairwise_auc
 
 
@@ -33,13 +35,21 @@ def test_logistic_weights_equal_those_of_spark_ml(noisy, model):
     assert [*fitted.weights, fitted.intercept] == pytest.approx([*expected.coefficients, expected.intercept], abs=1e-4)
 
 
-def test_every_grid_point_meets_the_conditions_of_its_optimum(folded):
-    examples = folded.outer(ALL_FEATURES, [1, 5])
+@pytest.fixture(params=["many songs", "a few nearly separable songs"])
+def chart_examples(request, spark, folded, small_dir):
+    if request.param == "many songs":
+        return folded.outer(ALL_FEATURES, [1, 5])
+    return FoldedTable.of(prepare(chart_entries(spark, small_dir)).rows).inner(ALL_FEATURES)
+
+
+def test_every_grid_point_meets_the_conditions_of_its_optimum(chart_examples):
+    examples = chart_examples
     fits = examples.fits(*grid_points(Logistic(), STANDARD_GRIDS["logistic"]).values())
-    arrays = {split: as_arrays(examples, split.train) for split in examples.splits}
+    rows = examples.rows.toArrow().to_pandas()
     for (_, split, model), (weights, intercept, objective) in zip(fits, logistic.fit(examples, fits)):
-        x, y = arrays[split]
-        errors = 1 / (1 + np.exp(-(x @ weights + intercept))) - y
+        trained = rows[rows.block.isin(split.train)]
+        x, y = np.stack(trained.features), trained.target.to_numpy()
+        errors = (1 + np.tanh((x @ weights + intercept) / 2)) / 2 - y
         slope, weights = errors @ x, np.array(weights)
         if model.penalty == "l2":
             imbalance = slope + weights / model.c

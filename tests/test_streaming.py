@@ -68,6 +68,18 @@ def test_a_stop_after_each_write_of_a_batch_loses_and_doubles_nothing(spark, tmp
     assert_matches_definition(result, job.__name__, data_dir)
 
 
+def test_a_table_that_has_lost_its_checkpoint_is_refused(spark, odd_dir, tmp_path):
+    rows = spark.range(1)
+    KeyedTable(spark, f"{tmp_path}/current_credits", ["id"], rows.schema).upsert(rows, version=3)
+    with pytest.raises(StreamingQueryException, match="ahead of its stream's checkpoint"):
+        queries.stream_upsert_deliveries(spark, odd_dir, str(tmp_path))
+
+
+def test_a_missing_source_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        queries.stream_first_credits(spark, str(tmp_path))
+
+
 def test_deliveries_are_scored_once_from_the_stored_charts_history(spark, tmp_path):
     data_dir = samples.write_folder(tmp_path / "data", chart_entries=samples.odd_tables()["chart_entries"])
     for arrival in arrivals("chart_deliveries", 2):
