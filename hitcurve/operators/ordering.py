@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hitcurve.functions.numeric import number_array
-from hitcurve.operators.joins import attach
 from hitcurve.sources.tables import local_table
 from hitcurve.workspace import checkpoint, materialize
 
@@ -62,21 +61,22 @@ def with_running_totals(
 
     A running total includes the row's own amount. ``order`` must have no ties within a group.
     """
-    sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    slices = sliced.groupBy(*by, "_slice").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    group = Window.partitionBy(*by)
+    # As one struct the group is never null, so the join below is a plain one and reuses the window's shuffle.
+    piece = {"_slice": F.spark_partition_id(), "_group": F.struct(*by)}
+    sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumns(piece).drop(*by))
+    pieces = sliced.groupBy(*piece).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    group = Window.partitionBy("_group")
     earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select(
-        *by,
-        "_slice",
+    offsets = pieces.select(
+        *piece,
         *(F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"_before_{name}") for name in amounts),
         *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
     )
 
-    in_slice = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    counted = sliced.withColumns({f"running_{name}": F.sum(amount).over(in_slice) for name, amount in amounts.items()})
-    return (
-        attach(counted, offsets, [*by, "_slice"])
-        .withColumns({f"running_{name}": F.col(f"running_{name}") + F.col(f"_before_{name}") for name in amounts})
-        .drop("_slice", *(f"_before_{name}" for name in amounts))
+    in_piece = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    counted = sliced.withColumns({f"_within_{name}": F.sum(amount).over(in_piece) for name, amount in amounts.items()})
+    return counted.join(offsets, list(piece)).select(
+        *(f"_group.{name}" if name in by else name for name in rows.columns),
+        *((F.col(f"_before_{name}") + F.col(f"_within_{name}")).alias(f"running_{name}") for name in amounts),
+        *(f"total_{name}" for name in amounts),
     )

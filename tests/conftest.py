@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "8g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -32,7 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def many_partitions(spark):
     """Keep Spark from merging the tiny partitions of a test, so that code has to work across their borders."""
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    unmerged = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, unmerged):
         yield
 
 

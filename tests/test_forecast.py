@@ -12,6 +12,8 @@ from hitcurve.learning.schemes import NUMERIC_FEATURES
 from tests import samples
 from tests.comparison import assert_same_rows, connect
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
 def data_dir(request):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hitcurve.catalog import catalog
 from hitcurve.cli import main
+from hitcurve.concurrency import map_concurrently
 from hitcurve.definitions import has_sql_definition
 from hitcurve.learning import queries, training
 from hitcurve.learning.classifiers import STANDARD_GRIDS, STANDARD_MODELS, grid_points
@@ -15,6 +16,8 @@ from tests import samples
 from tests.comparison import assert_matches_definition, assert_same_rows
 from tests.learning_support import mean_auc
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture(scope="module")
 def popularity_auc(folded):
@@ -101,9 +104,8 @@ def test_importance_goes_only_to_features_that_vary(spark, tiny_chart, tmp_path)
     assert by_place == sorted(ranking, key=lambda row: (-row.importance, row.feature))
 
 
-@pytest.mark.parametrize(
-    ("name", "rows"),
-    {
+def test_model_jobs_keep_their_shape_without_data(spark, empty_dir):
+    expected_rows = {
         "train_all_features": 30,
         "tune_all_features": 25,
         "tune_time_ordered": 5,
@@ -116,10 +118,9 @@ def test_importance_goes_only_to_features_that_vary(spark, tiny_chart, tmp_path)
         "forecast_next_month": 0,
         "stream_score_deliveries": 0,
         "run_chart_study": 4,
-    }.items(),
-)
-def test_model_jobs_keep_their_shape_without_data(spark, empty_dir, name, rows):
-    assert len(catalog()[name](spark, empty_dir).collect()) == rows
+    }
+    rows = map_concurrently(spark, lambda name: len(catalog()[name](spark, empty_dir).collect()), expected_rows)
+    assert dict(zip(expected_rows, rows)) == expected_rows
 
 
 def test_exploration_writes_the_same_tables_as_the_single_queries(spark, small_dir, tmp_path):

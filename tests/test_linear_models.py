@@ -13,6 +13,8 @@ from hitcurve.learning.schemes import ALL_FEATURES
 from hitcurve.sources.tables import chart_entries
 from tests.learning_support import as_arrays, examples_of, logistic_objective, pairwise_auc
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture(scope="module")
 def noisy(spark):

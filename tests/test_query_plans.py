@@ -9,6 +9,7 @@ from hitcurve.catalog import catalog
 from hitcurve.explore import longevity
 from hitcurve.features import artists, popularity
 from hitcurve.ingest.lines import FIELD_COUNTS, route_lines
+from hitcurve.operators.ordering import with_running_totals
 from hitcurve.session import session_settings
 from hitcurve.sources.tables import chart_entries, chart_lines
 
@@ -88,6 +89,13 @@ def test_copies_collapse_before_each_shuffle_of_the_deduplication(spark, small_d
     assert len(re.findall(r"Exchange .*\n.*partial_min_by", plan)) == 2
 
 
+def test_running_totals_shuffle_their_slices_only_once(spark, hot_chart):
+    with session_settings(spark, SMALL_SKEW_LIMITS):
+        plan = plan_of(with_running_totals(hot_chart, ["artist"], ["entry_id"], {"rows": F.lit(1)}))
+    # One for the rows, and three for the few totals per slice.
+    assert plan.count("Exchange") == 4 and "SinglePartition" not in plan
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, small_dir):
     plan = plan_of(longevity.top_band_spans(chart_entries(spark, small_dir)))
     assert "LessThanOrEqual(chart_rank,50)" in plan and "GreaterThanOrEqual(chart_date,2017-01-01)" in plan
