@@ -19,6 +19,7 @@ from hitcurve.operators.joins import attach
 from hitcurve.sources.schemas import ACOUSTIC_FEATURES
 from hitcurve.workspace import checkpoint
 
+# The calendar quarter that stands for each season.
 SEASON_QUARTERS = {"summer": 2, "winter": 4}
 
 

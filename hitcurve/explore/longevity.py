@@ -11,6 +11,7 @@ from hitcurve.functions.ranks import HIT_RANK, is_hit
 from hitcurve.operators.dedup import rows_at_maximum
 from hitcurve.operators.distributions import per_group_and_overall, shares
 
+# The first and last year that the chart covers completely.
 FULL_YEARS = (2017, 2022)
 
 

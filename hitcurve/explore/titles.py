@@ -14,6 +14,7 @@ from hitcurve.operators import distributions
 from hitcurve.operators.dedup import top_k
 from hitcurve.operators.quantiles import quantile, ranked_values
 
+# Bin edges for numbers of appearances: one set for all titles, and a finer one for those rarely seen.
 APPEARANCE_EDGES = {"broad": (0, 10, 50, 100, 500, 1000, 3500), "rare": (1, 2, 3, 4, 5)}
 
 

@@ -12,6 +12,7 @@ from hitcurve.functions.ranks import popularity_of
 from hitcurve.operators.joins import attach
 from hitcurve.operators.lags import with_period_offsets, with_previous_rows
 
+# Each label, and how many calendar months ahead it looks.
 MONTH_OFFSETS = {"popularity_lag_1": -1, "popularity_lag_2": -2, "popularity_lag_3": -3, "target": 1}
 SONG_MONTH_KEY = ("song_id", "month", "title")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hitcurve.functions.numeric import indicator
 
+# The last rank of the chart, of a hit and of a star, and the points that the last hit rank earns.
 CHART_SIZE = 200
 HIT_RANK = 50
 STAR_RANK = 5

@@ -65,6 +65,7 @@ class BoostedTrees:
 TreeClassifier = DecisionTree | RandomForest | BoostedTrees
 Classifier = NaiveBayes | Logistic | LinearSvm | TreeClassifier
 
+# The six classifiers that a study trains, with their settings.
 STANDARD_MODELS: dict[str, Classifier] = {
     "random_forest": RandomForest(),
     "naive_bayes": NaiveBayes(),

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+# Every model feature, and the kind of knowledge that it stands for.
 FEATURE_GROUPS = {
     "danceability": "acoustic",
     "energy": "acoustic",

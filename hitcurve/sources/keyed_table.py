@@ -2,7 +2,7 @@
 
 Each change is written once, as a numbered folder of just the changed rows, and counts only when its write has
 completed. Nothing written earlier is touched. So a stopped writer can simply run again, readers never see half
-a change, and an upsert costs as much as its rows and not as much as the table.
+a change, and writing a change costs as much as its rows. Looking rows up scans the table.
 """
 
 import re

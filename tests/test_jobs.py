@@ -106,8 +106,9 @@ def test_importance_goes_only_to_features_that_vary(spark, tiny_chart, tmp_path)
 
 def test_model_jobs_keep_their_shape_without_data(spark, empty_dir):
     expected_rows = {
-        "train_all_features": 30,
+        "train_without_acoustics": 30,
         "tune_all_features": 25,
+        "tune_without_artists": 25,
         "tune_time_ordered": 5,
         "compare_feature_schemes": 3,
         "logistic_grid_scores": 12,
