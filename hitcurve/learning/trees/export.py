@@ -1,13 +1,13 @@
 """Reading the trees of a Spark ML model, so that its smaller variants can be scored without fitting them."""
 
-from collections import defaultdict
-
 import numpy as np
+import pandas as pd
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from hitcurve.functions.numeric import ratio_or_zero
 from hitcurve.learning.trees.ensemble import NO_CUT, Tree
 from hitcurve.workspace import fresh_folder
 
@@ -17,27 +17,32 @@ def trees_of(spark: SparkSession, model: Model) -> list[Tree]:
     path = fresh_folder(spark, "tree-model")
     model.save(path)
     saved = spark.read.parquet(f"{path}/data")
-    nodes = saved.select("treeID", "nodeData.*") if "treeID" in saved.columns else saved.withColumn("treeID", F.lit(0))
+    saved = saved.select("treeID", "nodeData.*") if "treeID" in saved.columns else saved.withColumn("treeID", F.lit(0))
     boosted = isinstance(model, GBTClassificationModel)
-    counts = F.col("impurityStats")
-    value = F.col("prediction") if boosted else F.try_divide(counts[1], counts[0] + counts[1])
-
-    by_tree = defaultdict(dict)
-    for node in nodes.withColumn("value", F.coalesce(value, F.lit(0.0))).toLocalIterator():
-        by_tree[node.treeID][node.id] = node
+    counts, splits = F.col("impurityStats"), F.col("leftChild") >= 0
+    nodes = saved.select(
+        "treeID",
+        "id",
+        "leftChild",
+        "rightChild",
+        F.when(splits, F.col("split.featureIndex")).otherwise(0).alias("feature"),
+        F.when(splits, F.floor(F.get("split.leftCategoriesOrThreshold", 0))).otherwise(NO_CUT).alias("cut"),
+        (F.col("prediction") if boosted else ratio_or_zero(counts[1], counts[0] + counts[1])).alias("value"),
+        F.col("rawCount").alias("weight"),
+    )
+    trees = [_as_tree(tree.set_index("id")) for _, tree in nodes.toArrow().to_pandas().groupby("treeID")]
+    if not boosted:
+        return trees
     # Spark ML's boosting works on half the log odds.
-    scales = [2 * weight for weight in model.treeWeights] if boosted else [1.0] * len(by_tree)
-    return [_as_tree(by_tree[place], scale) for place, scale in enumerate(scales)]
+    return [tree._replace(value=2 * rate * tree.value) for tree, rate in zip(trees, model.treeWeights)]
 
 
-def _as_tree(nodes: dict[int, Row], scale: float) -> Tree:
+def _as_tree(nodes: pd.DataFrame) -> Tree:
     """Number the nodes level by level, which puts every right child next to its sibling."""
-    queue, entries = [(nodes[0], 0)], []
-    for place, (node, depth) in enumerate(queue):
-        if node.leftChild < 0:
-            branch = 0, NO_CUT, place
-        else:
-            branch = node.split.featureIndex, int(node.split.leftCategoriesOrThreshold[0]), len(queue)
-            queue += [(nodes[node.leftChild], depth + 1), (nodes[node.rightChild], depth + 1)]
-        entries.append((*branch, scale * node.value, node.rawCount))
-    return Tree(*map(np.array, zip(*entries)), depth=queue[-1][1])
+    levels = [nodes.loc[[0]]]
+    while len(parents := levels[-1][levels[-1].leftChild >= 0]):
+        levels.append(nodes.loc[parents[["leftChild", "rightChild"]].to_numpy().ravel()])
+    ordered = pd.concat(levels)
+    left = np.where(ordered.leftChild >= 0, ordered.index.get_indexer(ordered.leftChild), np.arange(len(ordered)))
+    feature, cut, value, weight = (ordered[name].to_numpy() for name in ("feature", "cut", "value", "weight"))
+    return Tree(feature, cut, left, value, weight, depth=len(levels) - 1)

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # What Spark puts in a table's folder: data files, markers, checksums and partition folders.
-_TABLE_CONTENT = re.compile(r"part-.*|_SUCCESS|_temporary|\..*\.crc|\w+=.*")
+_TABLE_CONTENT = re.compile(r"part-.*|_.*|\..*\.crc|\w+=.*")
 
 
 def _locate(spark: SparkSession, path: str):
