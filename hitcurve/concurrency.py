@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,9 +15,9 @@ Result = TypeVar("Result")
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 6
 ) -> list[Result]:
-    """Run ``action`` on every item, in threads that keep the caller's job group. Results keep the items' order."""
+    """Run ``action`` on every item, in threads that keep the caller's job group and context. Results stay in order."""
     with ThreadPoolExecutor(parallelism) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
 
 

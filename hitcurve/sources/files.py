@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 _TABLE_CONTENT = re.compile(r"part-.*|_.*|\..*\.crc|\w+=.*")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -26,7 +27,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, or none if it doesn't exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]

@@ -5,13 +5,19 @@ Nothing here lives on an executor alone, so losing one never loses a result.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitcurve.sources.files import locate
+
+# The tables that the innermost ``scratch`` block has written so far.
+_written: ContextVar[list[str]] = ContextVar("written")
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -45,9 +51,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = fresh_folder(spark, label)
     rows.write.parquet(path)
+    _written.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A block at whose end the tables that :func:`materialize` made within it are removed, and nothing else.
+
+    It gives a ``keep`` function, which is ``materialize`` for a result that has to outlast the block.
+    """
+    keep = partial(copy_context().run, materialize)
+    made: list[str] = []
+    outer = _written.set(made)
+    try:
+        yield keep
+    finally:
+        _written.reset(outer)
+        for path in made:
+            file_system, location = locate(spark, path)
+            file_system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint. For narrow tables that are read whole."""
     context = rows.sparkSession.sparkContext

@@ -9,18 +9,14 @@ from pyspark.sql import DataFrame
 
 from hitcurve.definitions import sql_definition
 
-INPUT_TABLES = ("chart_entries", "chart_deliveries", "chart_lines", "release_lookups", "holdout_scores")
-
 _SPARK_TYPE_NAMES = {"INTEGER": "int", "VARCHAR": "string", "BOOLEAN[]": "array<boolean>"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for each input table that the folder has."""
+    """An in-memory DuckDB with a view for each table that the folder has."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
@@ -42,8 +38,13 @@ def assert_same_rows(actual: Sequence[Sequence], expected: Sequence[Sequence], t
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL definition ``name`` on the folder's tables."""
+    assert_matches_sql(result, sql_definition(name), data_dir)
+
+
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+    """The result has the columns, types and rows that the statement gives on the folder's tables."""
     with connect(data_dir) as connection:
-        expected = connection.sql(sql_definition(name))
+        expected = connection.sql(statement)
         types = [_SPARK_TYPE_NAMES.get(str(data_type), str(data_type).lower()) for data_type in expected.types]
         assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes}, but expected {types}"
         assert_same_rows(result.collect(), expected.fetchall())
