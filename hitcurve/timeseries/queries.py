@@ -34,7 +34,7 @@ def rank_stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_difference_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Dickey-Fuller test of each series' monthly changes, which shows whether differencing once is enough."""
     changes = series.differences(_rank_series(spark, data_dir))
-    return stationarity.dickey_fuller(series.Series(changes, value="difference"))
+    return stationarity.dickey_fuller(series.Series(changes, value="difference"), stationarity.MIN_PERIODS - 1)
 
 
 def rank_seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:

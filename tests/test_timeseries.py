@@ -1,6 +1,7 @@
 """Series diagnostics against their textbook formulas, solved the slow way."""
 
 import math
+from datetime import date
 from statistics import NormalDist
 
 import numpy as np
@@ -13,6 +14,7 @@ from hitcurve.timeseries import queries
 from hitcurve.timeseries.seasonality import decompose
 from hitcurve.timeseries.series import Series
 from hitcurve.timeseries.stationarity import dickey_fuller
+from tests import samples
 from tests.comparison import assert_same_rows, connect
 
 
@@ -122,3 +124,14 @@ def test_the_diagnosis_sums_up_the_tables_it_writes(spark, data_dir, tmp_path):
             expected.append((*key, len(x), acfs[key][1][0], significant, ar_order, stationary, ranges[key]))
     assert_same_rows(diagnose_rank_series(spark, data_dir, str(tmp_path)).collect(), expected)
     assert len(list(tmp_path.glob("*/_SUCCESS"))) == 7
+
+
+def test_every_series_that_is_tested_has_its_differences_tested_too(spark, tmp_path):
+    credits = [(artist, month) for artist in (23, 24, 25) for month in range(artist)]
+    chart = [
+        samples.entry(k, day=date(2019 + month // 12, month % 12 + 1, 1), rank=k**3 % 197 + 1, artist=str(artist))
+        for k, (artist, month) in enumerate(credits)
+    ]
+    data_dir = samples.write_folder(tmp_path, chart_entries=chart)
+    for query in (queries.rank_stationarity_test, queries.rank_difference_stationarity):
+        assert {row.series_key for row in query(spark, data_dir).dropna().collect()} == {"all", "Europe", "24", "25"}
