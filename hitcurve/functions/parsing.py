@@ -4,6 +4,7 @@ Spark's own casts are too generous for validation: they take ``NaN`` and ``1d``
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,7 +53,26 @@ def parse_day_first_date(text: Column) -> Column:
 
 def is_delimited_record(line: Column, separator: str, fields: int | None = None) -> Column:
     """Whether a line is quoted as RFC 4180 asks and, if ``fields`` is given, has that many fields."""
-    separator = re.escape(separator)
-    field = rf'(?:"(?:[^"]++|"")*+"|[^"{separator}]*+)'
-    repeats = "*+" if fields is None else f"{{{fields - 1}}}+"
-    return _matches(line, f"{field}(?:{separator}{field}){repeats}")
+    field, repeats = _field(separator), "*+" if fields is None else f"{{{fields - 1}}}+"
+    return _matches(line, f"{field}(?:{re.escape(separator)}{field}){repeats}")
+
+
+def split_record(line: Column, separator: str, names: Sequence[str]) -> Column:
+    """The fields of a well-quoted line as a struct of texts with the given names. An empty field is null."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+
+    def named(texts: Column) -> Column:
+        return F.struct(*(texts[place].alias(name) for place, name in enumerate(names)))
+
+    ended, pattern = F.concat(line, F.lit(separator)), f"({_field(separator)}){re.escape(separator)}"
+    by_pattern = F.transform(F.array(F.transform(F.regexp_extract_all(ended, F.lit(pattern)), unquoted)), named)[0]
+    by_parser = F.from_csv(line, ", ".join(f"{name} string" for name in names), {"sep": separator, **RFC_4180_QUOTING})
+    # Spark's parser is faster, but takes U+FFFF for the end of its input.
+    return F.when(line.contains("\uffff"), by_pattern).otherwise(by_parser)
+
+
+def _field(separator: str) -> str:
+    return rf'(?:"(?:[^"]++|"")*+"|[^"{re.escape(separator)}]*+)'
