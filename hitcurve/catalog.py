@@ -9,11 +9,11 @@ from hitcurve.evaluation import queries as evaluation
 from hitcurve.explore import queries as exploration
 from hitcurve.features import queries as features
 from hitcurve.learning import queries as learning
-from hitcurve.plans import explore, ingest, prepare, study, train, tune, update
+from hitcurve.plans import experiments, explore, ingest, prepare, study, train, tune, update
 from hitcurve.streaming import queries as streaming
 from hitcurve.timeseries import queries as timeseries
 
-_JOB_MODULES = (ingest, prepare, update, explore, train, tune, study, streaming)
+_JOB_MODULES = (ingest, prepare, update, explore, train, experiments, tune, study, streaming)
 _QUERY_MODULES = (features, exploration, timeseries, learning, evaluation)
 
 

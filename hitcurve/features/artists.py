@@ -11,6 +11,7 @@ from hitcurve.features.credits import first_credits
 from hitcurve.features.rules import STANDARD_RULES, Rules
 from hitcurve.functions.ranks import is_hit
 from hitcurve.operators.joins import attach
+from hitcurve.workspace import checkpoint
 
 NAME_SEPARATOR = ", "
 
@@ -25,6 +26,10 @@ def _credited(chart: DataFrame) -> DataFrame:
 
 def hit_counts(chart: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Per artist: their ``top50_rows`` before the cutoff, repeats included, and the ``top50_songs`` among them."""
+    return _achievements(chart, rules).drop("is_star")
+
+
+def _achievements(chart: DataFrame, rules: Rules) -> DataFrame:
     qualifies = _ranked_before_cutoff(rules.hit_rank, rules)
     return (
         _credited(chart)
@@ -32,37 +37,32 @@ def hit_counts(chart: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
         .agg(
             F.count_if(qualifies).alias("top50_rows"),
             F.count_distinct(F.when(qualifies, F.col("song_id"))).alias("top50_songs"),
+            F.bool_or(_ranked_before_cutoff(rules.star_rank, rules)).alias("is_star"),
         )
     )
 
 
-def standing(chart: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The :func:`hit_counts` of every artist, and whether they are a ``superstar``.
+def standing(chart: DataFrame, rules: Rules = STANDARD_RULES, count: str = "top50_rows") -> DataFrame:
+    """Per artist: one ``count`` of the :func:`hit_counts`, and whether they are a ``superstar``, from one scan.
 
     An artist value can list several names. It is a superstar if any of them, as a whole artist value of its own,
     reached the star rank before the cutoff.
     """
-    stars = (
-        _credited(chart)
-        .where(_ranked_before_cutoff(rules.star_rank, rules))
-        .select(F.col("artist").alias("name"), F.lit(True).alias("is_star"))
-        .distinct()
-    )
-    names = hit_counts(chart, rules).withColumn("name", F.explode(F.split("artist", NAME_SEPARATOR)))
+    achieved = checkpoint(_achievements(chart, rules).select("artist", count, "is_star"))
+    stars = achieved.where("is_star").select(F.col("artist").alias("name"), "is_star")
+    names = achieved.select("artist", count, F.explode(F.split("artist", NAME_SEPARATOR)).alias("name"))
     return (
         attach(names, stars, ["name"], is_star=False)
-        .groupBy("artist")
-        .agg(
-            F.bool_or("is_star").alias("superstar"),
-            F.max("top50_rows").alias("top50_rows"),
-            F.max("top50_songs").alias("top50_songs"),
-        )
+        .groupBy("artist", count)
+        .agg(F.bool_or("is_star").alias("superstar"))
     )
 
 
-def with_standing(rows: DataFrame, chart: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def with_standing(
+    rows: DataFrame, chart: DataFrame, rules: Rules = STANDARD_RULES, count: str = "top50_rows"
+) -> DataFrame:
     """Add the :func:`standing` that each row's artist has on ``chart``. A missing artist has none."""
-    return attach(rows, standing(chart, rules), ["artist"], superstar=False, top50_rows=0, top50_songs=0)
+    return attach(rows, standing(chart, rules, count), ["artist"], superstar=False, **{count: 0})
 
 
 def with_line_up_points(rows: DataFrame, chart: DataFrame) -> DataFrame:
@@ -73,9 +73,10 @@ def with_line_up_points(rows: DataFrame, chart: DataFrame) -> DataFrame:
     return attach(rows, line_ups, ["artists"], line_up_points=0.0).drop("artists")
 
 
-def song_artist_points(chart: DataFrame) -> DataFrame:
+def song_artist_points(chart: DataFrame, has_repeats: bool = True) -> DataFrame:
     """Per song: its ``credits``, and ``artist_points``, the sum over them of their line-up's mean points."""
-    line_ups = first_credits(chart, "artists").groupBy("song_id", "artists").agg(F.count("*").alias("credits"))
+    credits = first_credits(chart, "artists") if has_repeats else chart
+    line_ups = credits.groupBy("song_id", "artists").agg(F.count("*").alias("credits"))
     points = F.sum(F.col("credits") * F.col("line_up_points"))
     return (
         with_line_up_points(line_ups, chart)

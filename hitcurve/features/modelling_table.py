@@ -9,7 +9,7 @@ from hitcurve.concurrency import run_concurrently
 from hitcurve.features import artists, popularity
 from hitcurve.features.credits import first_credits, first_per_song_day, song_days
 from hitcurve.features.rules import STANDARD_RULES, TOP_TEN_RULES, Rules
-from hitcurve.features.sound import encode_sound
+from hitcurve.features.sound import encode_sound, split_by_songs, too_loud_songs
 from hitcurve.features.timing import with_calendar_features
 from hitcurve.operators.joins import attach
 from hitcurve.operators.scaling import category_levels, one_hot
@@ -17,10 +17,10 @@ from hitcurve.sources.prepared import PREPARED_WITH_FLAGS
 from hitcurve.sources.schemas import ACOUSTIC_FEATURES, CREDIT_KEY
 from hitcurve.workspace import checkpoint, materialize
 
-_CARRIED = ("title", "artists", "chart_rank", "points_total", "continent", "release_date", *ACOUSTIC_FEATURES)
+_CARRIED = ("title", "chart_rank", "points_total", "continent", "release_date", *ACOUSTIC_FEATURES)
 
 # The columns of the raw chart that preparation reads.
-SOURCE_COLUMNS = ("entry_id", *CREDIT_KEY, *_CARRIED, "points_share")
+SOURCE_COLUMNS = ("entry_id", *CREDIT_KEY, *_CARRIED, "artists", "points_share")
 
 
 class Prepared(NamedTuple):
@@ -30,22 +30,27 @@ class Prepared(NamedTuple):
     continents: list[str]
 
 
+def kept_rows(chart: DataFrame, rules: Rules = STANDARD_RULES, has_repeats: bool = True) -> DataFrame:
+    """The first credit of every title, song and day, with its own values and its artist's standing."""
+    credits = first_credits(chart, *_CARRIED) if has_repeats else chart.select("entry_id", *CREDIT_KEY, *_CARRIED)
+    return artists.with_standing(first_per_song_day(credits), chart, rules).drop("artist")
+
+
 def prepare(chart: DataFrame, rules: Rules = STANDARD_RULES, has_repeats: bool = True) -> Prepared:
     """Build the modelling table from a chart. One with a single row per credit can say so and save a shuffle.
 
-    The chart is deduplicated once, into a written table that already has the artist features. Labels, lags and
-    song totals are worked out on a monthly summary of that table, and come back to its rows in a single join.
+    The wide rows are deduplicated once, into a written table. Labels and lags are worked out on a monthly summary of
+    it, and artist points on counts per song and line-up. Both come back to the rows in a single join.
     """
-    credits = first_credits(chart, *_CARRIED) if has_repeats else chart.select("entry_id", *CREDIT_KEY, *_CARRIED)
-    days = first_per_song_day(artists.with_line_up_points(credits, chart), F.sum("line_up_points").alias("day_points"))
-    kept = materialize(
-        artists.with_standing(days, chart, rules).drop("artist", "line_up_points", "top50_songs"), "song-days"
+    kept, points = run_concurrently(
+        chart.sparkSession,
+        lambda: materialize(kept_rows(chart, rules, has_repeats), "song-days"),
+        lambda: materialize(artists.song_artist_points(chart, has_repeats).drop("credits"), "song-points"),
     )
 
     def monthly_features() -> DataFrame:
-        months = checkpoint(popularity.song_months(kept, F.sum("day_points").alias("month_points")))
-        totals = months.groupBy("song_id").agg(F.sum("month_points").alias("artist_points"))
-        return materialize(attach(popularity.monthly_labels(months, rules), totals, ["song_id"]), "song-months")
+        labels = popularity.monthly_labels(checkpoint(popularity.song_months(kept)), rules)
+        return materialize(attach(labels, points, ["song_id"]), "song-months")
 
     per_month, encoded, continents = run_concurrently(
         chart.sparkSession, monthly_features, lambda: encode_sound(kept), lambda: category_levels(kept, "continent")
@@ -66,14 +71,20 @@ def prepare_targets(chart: DataFrame, rules: Rules = STANDARD_RULES) -> DataFram
     return popularity.with_labels(kept, labels).select("entry_id", "chart_date", "target")
 
 
+def song_month_popularity(chart: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Per song and ``month``: its popularity, lags and target as the modelling table has them."""
+    months = checkpoint(popularity.song_months(song_days(chart, "points_total")))
+    return popularity.month_lags(popularity.with_popularity(months, rules))
+
+
 def prepare_by_month(chart: DataFrame, rules: Rules = TOP_TEN_RULES) -> DataFrame:
     """Build the stricter modelling table, in which popularity has to be earned anew each month.
 
     An artist's hits are counted in songs and not in rows, and the time since release is a feature.
     The latest month is left out, because its target isn't known yet.
     """
-    days = artists.with_standing(song_days(chart, "points_total", "release_date"), chart, rules)
-    kept = materialize(days.drop("artist", "credits", "top50_rows"), "song-days")
+    days = artists.with_standing(song_days(chart, "points_total", "release_date"), chart, rules, "top50_songs")
+    kept = materialize(days.drop("artist", "credits"), "song-days")
     months = checkpoint(popularity.song_months(kept))
     with_known_target = kept.where(F.col("chart_date") < months.agg(F.max("month")).scalar())
     rows = popularity.with_labels(with_known_target, popularity.monthly_labels(months, rules, monthly=True))
@@ -89,3 +100,18 @@ def prepare_by_month(chart: DataFrame, rules: Rules = TOP_TEN_RULES) -> DataFram
         "target",
         "time_gap_days",
     )
+
+
+def prepare_days_ahead(chart: DataFrame) -> DataFrame:
+    """The rows of :func:`prepare_by_month` without impossibly loud songs, for predicting 30 days ahead.
+
+    They get the sound, points and continent of the modelling table, and their song's top-50 status exactly 30 days
+    earlier and later as ``lag_30`` and ``target_30``.
+    """
+    _, quiet = split_by_songs(chart, too_loud_songs(chart))
+    strict, (full, _) = run_concurrently(chart.sparkSession, lambda: prepare_by_month(quiet), lambda: prepare(chart))
+    sound = (name for name in full.columns if name.startswith(ACOUSTIC_FEATURES))
+    borrowed = full.select("entry_id", *sound, "points_total", "artist_points", "chart_epoch", "continent")
+    own = strict.drop("popularity_lag_1", "target").withColumn("superstar", F.col("superstar").cast("int"))
+    lagged = attach(own, popularity.day_lags(full).drop("popularity"), ["song_id", "chart_date"])
+    return lagged.join(borrowed, "entry_id")

@@ -22,12 +22,12 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", F.trunc("chart_date", "month"))
 
 
-def song_months(song_days: DataFrame, *measures: Column) -> DataFrame:
-    """Per song, month and title: the most points, the last entry and further ``measures``."""
+def song_months(song_days: DataFrame) -> DataFrame:
+    """Per song, month and title: the most points and the last entry."""
     return (
         with_month(song_days)
         .groupBy(*SONG_MONTH_KEY)
-        .agg(F.max("points_total").alias("points_total"), F.max("entry_id").alias("last_entry_id"), *measures)
+        .agg(F.max("points_total").alias("points_total"), F.max("entry_id").alias("last_entry_id"))
     )
 
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitcurve.features import artists, popularity
 from hitcurve.features.credits import song_days
+from hitcurve.features.modelling_table import song_month_popularity
 from hitcurve.features.timing import with_calendar_features
 from hitcurve.functions.dates import month_label
 from hitcurve.sources.tables import chart_entries
-from hitcurve.workspace import checkpoint, materialize
+from hitcurve.workspace import materialize
 
 
 def song_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +52,7 @@ def title_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popularity_month_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each song and month, with its popularity in the three months before and in the month after."""
-    months = checkpoint(popularity.song_months(_daily_points(spark, data_dir)))
-    lags = popularity.month_lags(popularity.with_popularity(months))
+    lags = song_month_popularity(chart_entries(spark, data_dir))
     return lags.select("song_id", month_label("month").alias("month_label"), "popularity", *popularity.MONTH_OFFSETS)
 
 

@@ -11,6 +11,12 @@ SEED = 42
 # Spark ML's limit. A tree without a depth of its own stops here.
 MAX_DEPTH = 30
 
+# Trees split each feature at the borders of this many bins.
+BINS = 32
+
+# An unpruned tree grows with its training rows, and a model has to fit in one JVM.
+MAX_FIT_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class NaiveBayes:
@@ -36,11 +42,16 @@ class LinearSvm:
 
 @dataclass(frozen=True)
 class DecisionTree:
-    """One tree by Gini impurity. It splits nodes of at least ``min_split`` rows into at least ``min_leaf`` each."""
+    """One tree by Gini impurity. It splits nodes of at least ``min_split`` rows into at least ``min_leaf`` each.
+
+    Of more training rows than ``max_fit_rows`` it learns from a sample of about that size. All test rows are scored.
+    """
 
     depth: int | None = None
     min_split: int = 2
     min_leaf: int = 1
+    bins: int = BINS
+    max_fit_rows: int = MAX_FIT_ROWS
 
 
 @dataclass(frozen=True)
@@ -51,19 +62,30 @@ class RandomForest:
     depth: int | None = None
     min_split: int = 2
     min_leaf: int = 1
+    bins: int = BINS
+    max_fit_rows: int = MAX_FIT_ROWS
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient boosting with logistic loss: ``rounds`` trees, each added at the learning ``rate``."""
+    """Gradient boosting with logistic loss: ``rounds`` trees, each added at the learning ``rate``.
+
+    It learns from all rows. Three things keep its plain gradient steps from overfitting: large leaves, random
+    features per node, and splitting only where the gradients' variance falls by ``min_gain``. Once little is left to
+    learn, many trees are therefore a single leaf.
+    """
 
     rounds: int
     rate: float
     depth: int
+    min_leaf: int = 100
+    min_gain: float = 0.001
+    bins: int = BINS
 
 
 TreeClassifier = DecisionTree | RandomForest | BoostedTrees
 Classifier = NaiveBayes | Logistic | LinearSvm | TreeClassifier
+Models = Mapping[str, Classifier]
 
 # The six classifiers that a study trains, with their settings.
 STANDARD_MODELS: dict[str, Classifier] = {
@@ -96,6 +118,14 @@ def grid_points(model: Classifier, grid: Grid) -> dict[str, Classifier]:
     }
 
 
+def tree_count(model: TreeClassifier) -> int:
+    """The number of trees in a model."""
+    match model:
+        case BoostedTrees(rounds=count) | RandomForest(trees=count):
+            return count
+    return 1
+
+
 def probability(log_odds: np.ndarray) -> np.ndarray:
     """The probabilities that belong to a classifier's log odds, safe from overflow."""
     return 1 / (1 + np.exp(np.minimum(-log_odds, 700)))

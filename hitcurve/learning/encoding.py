@@ -1,5 +1,6 @@
 """Turning the columns of the modelling table into model inputs."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -24,15 +25,15 @@ class FeatureEncoder:
     continents: list[str]
 
     @classmethod
-    def fit(cls, prepared: DataFrame) -> "FeatureEncoder":
+    def fit(cls, prepared: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> "FeatureEncoder":
         """Learn the encoding from rows of the modelling table."""
         statistics = prepared.agg(
-            *(F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))).alias(name) for name in NUMERIC_FEATURES)
+            *(F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))).alias(name) for name in features)
         )
         found, continents = run_concurrently(
             prepared.sparkSession, statistics.first, lambda: category_levels(prepared, "continent")
         )
-        means, scales = (dict(zip(NUMERIC_FEATURES, values)) for values in zip(*found))
+        means, scales = (dict(zip(features, values)) for values in zip(*found))
         return cls(means, scales, continents)
 
     def standardized(self, feature: str) -> Column:

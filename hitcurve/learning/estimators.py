@@ -1,42 +1,72 @@
 """The classifiers that Spark ML fits: decision trees, random forests, boosted trees and the linear SVM."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LinearSVC, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitcurve.learning.classifiers import MAX_DEPTH, SEED, BoostedTrees, DecisionTree, LinearSvm, RandomForest
-from hitcurve.learning.examples import Examples, Fit
+from hitcurve.learning.classifiers import (
+    MAX_DEPTH,
+    SEED,
+    BoostedTrees,
+    DecisionTree,
+    LinearSvm,
+    RandomForest,
+    TreeClassifier,
+)
+from hitcurve.learning.examples import Examples, Fit, Split
+from hitcurve.workspace import checkpoint
 
 # Declaring both classes spares Spark ML a pass, and keeps two probabilities where training has only one class.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# A fit is up to thousands of short jobs, so each task should have enough to do: this many rows times trees at once.
+_WORK_PER_TASK = 250_000
 
-def fit(training: DataFrame, model: DecisionTree | RandomForest | BoostedTrees | LinearSvm) -> Model:
-    """Fit the model on rows with an array of ``features`` and a ``target``."""
-    match model:
-        case DecisionTree(depth, _, min_leaf):
-            estimator = DecisionTreeClassifier(maxDepth=depth or MAX_DEPTH, minInstancesPerNode=min_leaf, seed=SEED)
-        case RandomForest(trees, depth, _, min_leaf):
-            estimator = RandomForestClassifier(
-                numTrees=trees, maxDepth=depth or MAX_DEPTH, minInstancesPerNode=min_leaf, seed=SEED, cacheNodeIds=True
-            )
-        case BoostedTrees(rounds, rate, depth):
-            estimator = GBTClassifier(maxIter=rounds, stepSize=rate, maxDepth=depth, seed=SEED)
-        case LinearSvm(c):
-            # Spark ML averages the loss where c weighs its sum.
-            estimator = LinearSVC(regParam=1 / (c * training.count()), standardization=False, tol=1e-4)
+
+def fit(examples: Examples, split: Split, model: TreeClassifier | LinearSvm) -> Model:
+    """Fit the model on the split's :func:`fitted_rows`.
+
+    They are dealt out and ordered by ``entry_id`` first, so that random draws don't depend on how they were stored.
+    """
+    rows, count = fitted_rows(examples, split, model)
+    tasks = ceil(count * (model.trees if isinstance(model, RandomForest) else 1) / _WORK_PER_TASK)
     label = F.col("target").cast("double").alias("label", metadata=_BINARY_LABEL)
-    return estimator.fit(training.select(array_to_vector("features").alias("features"), label))
+    arranged = rows.repartition(tasks, "entry_id").sortWithinPartitions("entry_id")
+    training = checkpoint(arranged.select(array_to_vector("features").alias("features"), label))
+    return _estimator(model, count).fit(training)
+
+
+def fitted_rows(examples: Examples, split: Split, model: TreeClassifier | LinearSvm) -> tuple[DataFrame, int]:
+    """The training rows and their number. A tree or forest takes about ``max_fit_rows`` at most, by hashed ids."""
+    rows, count = examples.in_blocks(split.train), sum(examples.class_sizes(split.train))
+    if isinstance(model, DecisionTree | RandomForest) and count > model.max_fit_rows:
+        return rows.where(F.pmod(F.xxhash64("entry_id"), F.lit(count)) < model.max_fit_rows), model.max_fit_rows
+    return rows, count
 
 
 def scores(examples: Examples, fits: Sequence[Fit]) -> DataFrame:
     """A single fit's test rows with their ``score``: the probability of target 1, or the SVM's margin."""
     ((number, split, model),) = fits
-    fitted = fit(examples.in_blocks(split.train), model)
+    fitted = fit(examples, split, model)
     tested = fitted.transform(examples.in_blocks([split.test]).withColumn("features", array_to_vector("features")))
     per_class = vector_to_array("rawPrediction" if isinstance(model, LinearSvm) else "probability")
     return tested.select(F.lit(number).alias("fit"), "entry_id", "target", per_class[1].alias("score"))
+
+
+def _estimator(model: TreeClassifier | LinearSvm, rows: int) -> Estimator:
+    if isinstance(model, LinearSvm):
+        # Spark ML averages the loss where c weighs its sum.
+        return LinearSVC(regParam=1 / (model.c * rows), standardization=False, tol=1e-4)
+    growth = {"maxDepth": model.depth or MAX_DEPTH, "minInstancesPerNode": model.min_leaf, "maxBins": model.bins}
+    match model:
+        case RandomForest(trees=trees):
+            return RandomForestClassifier(numTrees=trees, cacheNodeIds=True, seed=SEED, **growth)
+        case BoostedTrees(rounds=rounds, rate=rate, min_gain=min_gain):
+            restraint = {"minInfoGain": min_gain, "featureSubsetStrategy": "sqrt"}
+            return GBTClassifier(maxIter=rounds, stepSize=rate, seed=SEED, **restraint, **growth)
+    return DecisionTreeClassifier(seed=SEED, **growth)

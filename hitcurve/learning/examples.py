@@ -104,9 +104,9 @@ def feature_matrix(batch: pa.RecordBatch) -> np.ndarray:
     return batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
 
 
-def written_features(prepared: DataFrame, *extra: str) -> DataFrame:
+def written_features(prepared: DataFrame, *extra: str, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """The columns of the modelling table that learning reads, and any ``extra`` ones, written for many passes."""
-    columns = ("entry_id", "chart_date", "target", "continent", *NUMERIC_FEATURES, *extra)
+    columns = ("entry_id", "chart_date", "target", "continent", *features, *extra)
     return materialize(prepared.select(*columns), "features")
 
 
@@ -118,11 +118,13 @@ class FoldedTable:
     encoder: FeatureEncoder
 
     @classmethod
-    def of(cls, prepared: DataFrame, by_days: bool = False) -> "FoldedTable":
+    def of(
+        cls, prepared: DataFrame, by_days: bool = False, features: Sequence[str] = NUMERIC_FEATURES
+    ) -> "FoldedTable":
         """Write the table's features once, for all schemes, and cut them into folds by rows or ``by_days``."""
-        rows = written_features(prepared)
+        spark, rows = prepared.sparkSession, written_features(prepared, features=features)
         split = folds.split_by_days if by_days else folds.split_by_rows
-        return cls(*run_concurrently(rows.sparkSession, lambda: split(rows), lambda: FeatureEncoder.fit(rows)))
+        return cls(*run_concurrently(spark, lambda: split(rows), lambda: FeatureEncoder.fit(rows, features)))
 
     def outer(self, scheme: Scheme, chosen: Sequence[int] = folds.FOLDS) -> Examples:
         """Examples for testing on the ``chosen`` expanding folds."""

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitcurve.evaluation.summary import measure
 from hitcurve.functions.dates import SECONDS_PER_DAY, month_label
 from hitcurve.functions.numeric import indicator, sigmoid
 from hitcurve.learning import logistic, scoring
@@ -14,6 +15,7 @@ from hitcurve.learning.encoding import FeatureEncoder
 from hitcurve.learning.examples import Examples, Split
 from hitcurve.learning.schemes import NUMERIC_FEATURES, Scheme
 from hitcurve.operators.dedup import keep_first
+from hitcurve.operators.joins import attach
 from hitcurve.sources.tables import local_table, write_table
 
 _SAVED_MODEL = (
@@ -119,6 +121,28 @@ def steps_ahead(songs: DataFrame, model: PopularityModel, steps: int = 3, step_d
     return songs.select("song_id", F.inline(F.array(*(f"step_{step}" for step in range(1, steps + 1)))))
 
 
+def with_outcomes(forecasts: DataFrame, base_month: date | None, months: DataFrame, last_day: date | None) -> DataFrame:
+    """The :func:`steps_ahead` whose month has ended by ``last_day``, each with the ``actual`` class of its song.
+
+    ``months`` holds the ``popularity`` per song and ``month``. A song that didn't chart wasn't popular.
+    """
+    due = forecasts.withColumn("month", F.add_months(F.lit(base_month).cast("date"), F.col("step")))
+    due = due.where(F.last_day("month") <= F.lit(last_day))
+    outcomes = months.select("song_id", "month", F.col("popularity").alias("actual"))
+    judged = attach(due, outcomes, ["song_id", "month"], actual=0)
+    return judged.withColumn("outcome_month", month_label("month")).drop("month")
+
+
+def measure_steps(judged: DataFrame) -> DataFrame:
+    """Per step of :func:`with_outcomes`: counts, accuracy and AUC, and the accuracy of expecting no change at all."""
+    step = ["step", "outcome_month"]
+    classes = judged.select(*step, "score", *(F.col(name).cast("boolean") for name in ("actual", "predicted")))
+    unchanged = F.avg(indicator(F.col("actual") == F.col("popularity_now"))).alias("no_change_accuracy")
+    now = judged.where(F.col("step") == 1).select("song_id", F.col("popularity_in").alias("popularity_now"))
+    measures = measure(classes, step).select(*step, "positives", "negatives", "tp", "fp", "accuracy", "auc")
+    return attach(measures, attach(judged, now, ["song_id"]).groupBy(*step).agg(unchanged), step)
+
+
 def _predict(rows: DataFrame, model: PopularityModel) -> DataFrame:
     """Add ``score`` and ``predicted``. A model without weights gives no rows."""
     scored = rows.where(F.lit(model.weights is not None)).withColumn("score", model.probability())

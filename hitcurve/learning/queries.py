@@ -10,7 +10,7 @@ from hitcurve.learning.encoding import FeatureEncoder
 from hitcurve.learning.examples import FoldedTable, written_features
 from hitcurve.learning.schemes import ALL_FEATURES, NUMERIC_FEATURES, SCHEMES
 from hitcurve.sources.tables import chart_entries, write_table
-from hitcurve.workspace import materialize, output_folder
+from hitcurve.workspace import cleans_up, materialize, output_folder, scratch
 
 _LAST_FOLD = folds.FOLDS[-1:]
 
@@ -82,22 +82,26 @@ def boosted_trees_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _standard_scores(spark, data_dir, "boosted_short")
 
 
+@cleans_up
 def linear_svm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last fold's test rows with their margin under a linear support vector classifier."""
     examples = _folded(spark, data_dir).outer(ALL_FEATURES, _LAST_FOLD)
     return training.held_out_scores(examples, LinearSvm()).drop("fold").withColumnRenamed("score", "margin")
 
 
+@cleans_up
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a logistic regression in each fold, which show what drives next month's popularity."""
     return training.logistic_coefficients(_folded(spark, data_dir).outer(ALL_FEATURES))
 
 
+@cleans_up
 def random_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by their weight in a random forest, each with its group."""
     return training.forest_importance(_folded(spark, data_dir).outer(ALL_FEATURES, _LAST_FOLD))
 
 
+@cleans_up
 def logistic_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated accuracy of every logistic regression candidate in the last fold."""
     examples = _folded(spark, data_dir).inner(ALL_FEATURES, _LAST_FOLD)
@@ -105,6 +109,7 @@ def logistic_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.select("params", "scored_rows", "cv_accuracy", "is_best")
 
 
+@cleans_up
 def forecast_next_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How likely each currently charting song is to be popular next month. Writes ``model`` and ``forecasts``."""
     output = output_folder(spark, output)
@@ -116,9 +121,10 @@ def forecast_next_month(spark: SparkSession, data_dir: str, output: str | None =
 
 def forecast_months_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currently charting song's popularity 30, 60 and 90 days ahead."""
-    prepared = written_features(_prepared(spark, data_dir), "song_id")
-    model = forecast.PopularityModel.fit(prepared, ALL_FEATURES)
-    return forecast.steps_ahead(forecast.current_songs(prepared), model)
+    with scratch(spark) as keep:
+        prepared = written_features(_prepared(spark, data_dir), "song_id")
+        model = forecast.PopularityModel.fit(prepared, ALL_FEATURES)
+        return keep(forecast.steps_ahead(forecast.current_songs(prepared), model), "forecasts")
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,5 +139,6 @@ def _folded(spark: SparkSession, data_dir: str) -> FoldedTable:
     return FoldedTable.of(_prepared(spark, data_dir))
 
 
+@cleans_up
 def _standard_scores(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
     return training.held_out_scores(_folded(spark, data_dir).outer(ALL_FEATURES), STANDARD_MODELS[model_name])

@@ -40,3 +40,15 @@ ALL_FEATURES = Scheme(1, NUMERIC_FEATURES, with_continent=True)
 WITHOUT_ACOUSTICS = Scheme(2, _without("acoustic"))
 WITHOUT_ARTISTS = Scheme(3, _without("artist"))
 SCHEMES = {scheme.number: scheme for scheme in (ALL_FEATURES, WITHOUT_ACOUSTICS, WITHOUT_ARTISTS)}
+
+# Variants of the first scheme, for the table without knowledge of the future and for the one that looks 30 days ahead.
+AS_KNOWN = Scheme(1, tuple(name.removesuffix("_normalized") for name in NUMERIC_FEATURES), with_continent=True)
+DAYS_AHEAD = Scheme(
+    1,
+    (
+        *(name for name in NUMERIC_FEATURES if FEATURE_GROUPS[name] == "acoustic"),
+        *("points_total", "artist_points", "chart_epoch"),
+        *("lag_30", "superstar", "top50_songs", "popularity", "time_gap_days"),
+    ),
+    with_continent=True,
+)

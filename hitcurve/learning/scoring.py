@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,15 +12,7 @@ from pyspark.sql import functions as F
 from hitcurve.concurrency import map_concurrently
 from hitcurve.functions.numeric import indicator
 from hitcurve.learning import estimators, logistic, naive_bayes
-from hitcurve.learning.classifiers import (
-    Classifier,
-    DecisionTree,
-    LinearSvm,
-    Logistic,
-    NaiveBayes,
-    RandomForest,
-    TreeClassifier,
-)
+from hitcurve.learning.classifiers import LinearSvm, Logistic, NaiveBayes, TreeClassifier, tree_count
 from hitcurve.learning.examples import Examples, Fit
 from hitcurve.learning.trees import sweep
 from hitcurve.sources.tables import local_table
@@ -55,39 +47,33 @@ def score_rows(examples: Examples, fits: Sequence[Fit], tolerate_failures: bool
         return scored.withColumn("predicted", indicator(_predicts_positive(fits)))
 
     schema = "fit int, entry_id bigint, target int, score double, predicted int"
-    return _run(examples, fits, _row_method, with_predictions, schema, tolerate_failures)
+    return _run(examples, fits, with_predictions, schema, tolerate_failures)
 
 
 def accuracies(examples: Examples, fits: Sequence[Fit]) -> Outcome:
-    """Per ``fit``: the ``accuracy`` on its test rows. Trees are judged per cell, without visiting rows.
-
-    Only an :func:`obstacle` counts as a fit's error. Any other failure is raised, since it could hide the best fit.
-    """
-
-    def method(model: Classifier) -> Method:
-        return sweep.cell_scores if isinstance(model, TreeClassifier) else _row_method(model)
+    """Per ``fit``: the ``accuracy`` on its test rows."""
 
     def tally(scored: DataFrame) -> DataFrame:
-        per_cell = "cell" in scored.columns
-        rows, positives = (F.col("rows"), F.col("positives")) if per_cell else (F.lit(1), F.col("target"))
-        right = F.when(_predicts_positive(fits), positives).otherwise(rows - positives)
-        return scored.groupBy("fit").agg((F.sum(right) / F.sum(rows)).alias("accuracy"))
+        right = indicator(_predicts_positive(fits)) == F.col("target")
+        return scored.groupBy("fit").agg(F.avg(indicator(right)).alias("accuracy"))
 
-    return _run(examples, fits, method, tally, "fit int, accuracy double", tolerate_failures=False)
+    return _run(examples, fits, tally, "fit int, accuracy double", tolerate_failures=True)
 
 
-def _row_method(model: Classifier) -> Method:
-    match model:
+def _method(fit: Fit) -> tuple[Method, Hashable]:
+    """The method for a fit, and what the fits have in common that it can take together."""
+    match fit.model:
         case NaiveBayes():
-            return naive_bayes.scores
+            return naive_bayes.scores, None
         case Logistic():
-            return logistic.scores
+            return logistic.scores, None
         case LinearSvm():
-            return estimators.scores
-        # Spark ML has no setting for min_split, which only matters beyond two leaves' worth of rows.
-        case DecisionTree() | RandomForest() if model.min_split <= 2 * model.min_leaf:
-            return estimators.scores
-    return sweep.scores
+            return estimators.scores, fit.number
+    return sweep.scores, (fit.split, sweep.family(fit.model))
+
+
+def _effort(batch: Sequence[Fit]) -> int:
+    return max(tree_count(fit.model) if isinstance(fit.model, TreeClassifier) else 1 for fit in batch)
 
 
 def _predicts_positive(fits: Sequence[Fit]) -> Column:
@@ -98,23 +84,23 @@ def _predicts_positive(fits: Sequence[Fit]) -> Column:
 def _run(
     examples: Examples,
     fits: Sequence[Fit],
-    method_for: Callable[[Classifier], Method],
     finish: Callable[[DataFrame], DataFrame],
     schema: str,
     tolerate_failures: bool,
 ) -> Outcome:
-    errors = {fit.number: reason for fit in fits if (reason := obstacle(examples, fit))}
-    batches = defaultdict(list)
+    errors, batches = {}, defaultdict(list)
     for fit in fits:
-        if fit.number not in errors:
-            method = method_for(fit.model)
-            # Spark ML takes one fit at a time. The other methods take all of theirs together.
-            batches[method, fit.number if method is estimators.scores else None].append(fit)
+        untested = not any(examples.class_sizes([fit.split.test]))
+        if reason := obstacle(examples, fit) or (untested and "there are no test rows"):
+            errors[fit.number] = reason
+        else:
+            batches[_method(fit)].append(fit)
 
     def attempt(batch: Sequence[Fit]) -> list[DataFrame]:
         """The batch's results. If it fails, its halves are tried apart until the fits at fault are found."""
+        method, _ = _method(batch[0])
         try:
-            return [checkpoint(finish(method_for(batch[0].model)(examples, batch)))]
+            return [checkpoint(finish(method(examples, batch)))]
         except Exception as failure:
             if not tolerate_failures or _is_cancellation(failure):
                 raise
@@ -124,7 +110,9 @@ def _run(
             errors[batch[0].number] = _message(failure)
             return []
 
-    results = [part for parts in map_concurrently(examples.spark, attempt, batches.values(), 8) for part in parts]
+    # The longest fits start first, so that none is left running alone at the end.
+    queue = sorted(batches.values(), key=_effort, reverse=True)
+    results = [part for parts in map_concurrently(examples.spark, attempt, queue, 8) for part in parts]
     return Outcome(reduce(DataFrame.unionByName, results, local_table(examples.spark, [], schema)), errors)
 
 

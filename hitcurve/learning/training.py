@@ -1,13 +1,16 @@
 """Testing classifiers on the expanding folds, and asking fitted ones what they have learned."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitcurve.concurrency import map_concurrently
 from hitcurve.evaluation.summary import measure
 from hitcurve.learning import estimators, folds, logistic, scoring
-from hitcurve.learning.classifiers import STANDARD_MODELS, Classifier, Logistic, RandomForest
+from hitcurve.learning.classifiers import STANDARD_MODELS, Classifier, Logistic, Models, RandomForest
+from hitcurve.learning.encoding import FeatureEncoder
 from hitcurve.learning.examples import Examples, Fit, FoldedTable
 from hitcurve.learning.schemes import FEATURE_GROUPS, Scheme
 from hitcurve.operators.joins import attach
@@ -22,7 +25,7 @@ def held_out_scores(examples: Examples, model: Classifier) -> DataFrame:
     return scored.select("entry_id", fold.alias("fold"), "target", "score", "predicted")
 
 
-def measure_fits(examples: Examples, fits: Sequence[Fit], names: Sequence[str]) -> DataFrame:
+def measure_fits(examples: Examples, fits: Sequence[Fit], names: Sequence[str | None]) -> DataFrame:
     """Per fit: its ``fold``, its ``model_name`` from ``names``, and all measures on its test rows or its ``error``."""
     scored, errors = scoring.score_rows(examples, fits)
     judged = scored.select("fit", "score", (F.col("target") == 1).alias("actual"), F.col("predicted").cast("boolean"))
@@ -34,9 +37,30 @@ def measure_fits(examples: Examples, fits: Sequence[Fit], names: Sequence[str])
     return attach(listed, measure(judged, ["fit"]), ["fit"]).drop("fit")
 
 
-def evaluate(table: FoldedTable, scheme: Scheme, models: Mapping[str, Classifier] = STANDARD_MODELS) -> DataFrame:
+def evaluate(table: FoldedTable, scheme: Scheme, models: Models = STANDARD_MODELS) -> DataFrame:
     """Per fold and model: the fold's periods and class counts, and the model's measures or its ``error``."""
-    examples = table.outer(scheme)
+    return _evaluate(table, table.outer(scheme), models)
+
+
+def evaluate_as_known(known: DataFrame, scheme: Scheme, models: Models = STANDARD_MODELS) -> DataFrame:
+    """:func:`evaluate` a written table of point-in-time features, using nothing from a fold's first test day on.
+
+    Each fold learns its models and its encoding from the rows whose ``target_known_on`` lies before that day.
+    Rows whose target isn't known yet aren't tested.
+    """
+    rows = folds.split_by_rows(known)
+    first_days = dict(rows.groupBy("test_fold").agg(F.min("chart_date")).collect())
+
+    def in_fold(fold: int) -> DataFrame:
+        fitted = (F.col("test_fold") < fold) & (F.col("target_known_on") < F.lit(first_days.get(fold)))
+        tested = (F.col("test_fold") == fold) & F.col("target").isNotNull()
+        table = FoldedTable(rows.where(fitted | tested), FeatureEncoder.fit(rows.where(fitted), scheme.numeric))
+        return _evaluate(table, table.outer(scheme, [fold]), models)
+
+    return reduce(DataFrame.unionByName, map_concurrently(known.sparkSession, in_fold, folds.FOLDS))
+
+
+def _evaluate(table: FoldedTable, examples: Examples, models: Models) -> DataFrame:
     names = [name for name in models for _ in examples.splits]
     measures = measure_fits(examples, examples.fits(*models.values()), names)
     fitted = F.col("error").isNull()
@@ -80,7 +104,7 @@ def forest_importance(examples: Examples, model: RandomForest = RandomForest())
     fit = examples.fits(model)[-1]
     shares = dict.fromkeys(FEATURE_GROUPS, 0.0)
     if not scoring.obstacle(examples, fit):
-        forest = estimators.fit(examples.in_blocks(fit.split.train), model)
+        forest = estimators.fit(examples, fit.split, model)
         for name, share in zip(examples.inputs, forest.featureImportances.toArray().tolist()):
             shares[name if name in FEATURE_GROUPS else "continent"] += share
     ranking = sorted(shares, key=lambda name: (-shares[name], name))

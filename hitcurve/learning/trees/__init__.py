@@ -1,6 +1,5 @@
-"""Fitting tree models by the thousand, as long boosting runs and grid searches need.
+"""Scoring the many tree models of a grid search with few fits.
 
-Spark bins the features and counts the rows per cell of equal bins (``cells``). Models that differ only in how far
-they grow share one fit (``sweep``). A fit whose cells pass a size check is one task among many (``growth``);
-any larger one runs across the cluster in Spark ML.
+Spark ML fits every tree. Models that differ only in how far they grow form a family, of which just the largest is
+fitted (``sweep``). Its nodes are read out (``export``), and the others are scored as parts of it (``ensemble``).
 """

@@ -1,6 +1,6 @@
 """Fitted trees as arrays, and the scores of every smaller model that an ensemble contains."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,72 +12,61 @@ from hitcurve.learning.classifiers import (
     RandomForest,
     TreeClassifier,
     probability,
+    tree_count,
 )
 
-NO_CUT = 255
 
+class Trees(NamedTuple):
+    """The ``roots`` of the trees, and one entry per node in all other arrays.
 
-class Tree(NamedTuple):
-    """One entry per node. A cell goes to ``left``, or to the node after it if its ``feature``'s bin exceeds ``cut``.
-
-    A leaf points to itself and cuts nothing off. ``value`` is a node's share of positives or, in a boosted tree,
-    its addition to the log odds. ``weight`` is the amount of training data that reached it.
+    A row goes ``left`` unless its ``feature`` exceeds the ``threshold``, and a leaf points to itself. ``value`` is a
+    node's share of positives or, in a boosted tree, its addition to the log odds. ``rows`` trained the node.
     """
 
+    roots: np.ndarray
     feature: np.ndarray
-    cut: np.ndarray
+    threshold: np.ndarray
     left: np.ndarray
+    right: np.ndarray
     value: np.ndarray
-    weight: np.ndarray
-    depth: int
-
-    def path(self, bins: np.ndarray) -> list[np.ndarray]:
-        """Per level from the root, the node that each cell has reached."""
-        row_starts = np.arange(0, bins.size, bins.shape[1])
-        levels = [np.zeros(len(bins), np.intp)]
-        for _ in range(self.depth):
-            node = levels[-1]
-            levels.append(self.left[node] + (bins.take(row_starts + self.feature[node]) > self.cut[node]))
-        return levels
-
+    rows: np.ndarray
 
-def tree_count(model: TreeClassifier) -> int:
-    """The number of trees in a model."""
-    match model:
-        case BoostedTrees(rounds=count) | RandomForest(trees=count):
-            return count
-    return 1
+    def paths(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree: per level from the root, the node that each row has reached."""
+        for root in self.roots:
+            levels = [node := np.full(len(features), root)]
+            while (self.left[node] != node).any():
+                exceeds = features[np.arange(len(features)), self.feature[node]] > self.threshold[node]
+                levels.append(node := np.where(exceeds, self.right[node], self.left[node]))
+            yield np.array(levels)
 
 
-def nested_scores(trees: Iterable[Tree], bins: np.ndarray, models: Sequence[TreeClassifier]) -> np.ndarray:
-    """Per model and cell, the probability of target 1. Each model is the first few ``trees``, or their upper parts."""
+def nested_scores(trees: Trees, features: np.ndarray, models: Sequence[TreeClassifier]) -> np.ndarray:
+    """Per model and row, the probability of target 1. Each model is the first few ``trees``, or their upper parts."""
     if isinstance(models[0], BoostedTrees):
-        return _boosted_scores(trees, bins, models)
-    return _averaged_scores(trees, bins, models)
+        return _boosted_scores(trees, features, models)
+    return _averaged_scores(trees, features, models)
 
 
-def _boosted_scores(trees: Iterable[Tree], bins: np.ndarray, models: Sequence[BoostedTrees]) -> np.ndarray:
-    log_odds, stages = np.zeros(len(bins)), dict.fromkeys(model.rounds for model in models)
-    for count, tree in enumerate(trees, start=1):
-        log_odds += tree.value[tree.path(bins)[-1]]
+def _boosted_scores(trees: Trees, features: np.ndarray, models: Sequence[BoostedTrees]) -> np.ndarray:
+    log_odds, stages = np.zeros(len(features)), dict.fromkeys(model.rounds for model in models)
+    for count, path in enumerate(trees.paths(features), start=1):
+        log_odds += trees.value[path[-1]]
         if count in stages:
             stages[count] = probability(log_odds)
     return np.array([stages[model.rounds] for model in models])
 
 
-def _averaged_scores(
-    trees: Iterable[Tree], bins: np.ndarray, models: Sequence[DecisionTree | RandomForest]
-) -> np.ndarray:
-    """Depth and ``min_split`` only decide where growth stops, so a cell's score lies further up on the same path."""
+def _averaged_scores(trees: Trees, features: np.ndarray, models: Sequence[DecisionTree | RandomForest]) -> np.ndarray:
+    """Depth and ``min_split`` only decide where growth stops, so a row's score lies further up on the same path."""
     counts = np.array([tree_count(model) for model in models])
-    sums, cells = np.zeros((len(models), len(bins))), np.arange(len(bins))
-    for place, tree in enumerate(trees):
-        path = np.array(tree.path(bins))
-        values, weights = tree.value[path], tree.weight[path[:-1]]
-        stops = {rows: (weights >= rows).sum(axis=0) for rows in {model.min_split for model in models}}
+    sums, rows = np.zeros((len(models), len(features))), np.arange(len(features))
+    for place, path in enumerate(trees.paths(features)):
+        values, sizes = trees.value[path], trees.rows[path[:-1]]
+        stops = {least: (sizes >= least).sum(axis=0) for least in {model.min_split for model in models}}
         pruned = {
-            (depth, rows): values[np.minimum(stops[rows], depth or MAX_DEPTH), cells]
-            for depth, rows in {(model.depth, model.min_split) for model in models}
+            (depth, least): values[np.minimum(stops[least], depth or MAX_DEPTH), rows]
+            for depth, least in {(model.depth, model.min_split) for model in models}
         }
         for total, model, count in zip(sums, models, counts):
             if place < count:

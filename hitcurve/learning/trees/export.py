@@ -1,48 +1,46 @@
 """Reading the trees of a Spark ML model, so that its smaller variants can be scored without fitting them."""
 
 import numpy as np
-import pandas as pd
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import DecisionTreeClassificationModel, GBTClassificationModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from hitcurve.functions.numeric import ratio_or_zero
-from hitcurve.learning.trees.ensemble import NO_CUT, Tree
-from hitcurve.workspace import fresh_folder
+from hitcurve.learning.trees.ensemble import Trees
+from hitcurve.workspace import intermediate_folder, scratch
 
+# A node takes 44 bytes, so the trees that are sent to the executors stay below 100 MB.
+MAX_NODES = 2_000_000
 
-def trees_of(spark: SparkSession, model: Model) -> list[Tree]:
-    """The trees of a model that was fitted on bin numbers, taken from the node table that saving it writes."""
-    path = fresh_folder(spark, "tree-model")
-    model.save(path)
-    saved = spark.read.parquet(f"{path}/data")
-    saved = saved.select("treeID", "nodeData.*") if "treeID" in saved.columns else saved.withColumn("treeID", F.lit(0))
-    boosted = isinstance(model, GBTClassificationModel)
-    counts, splits = F.col("impurityStats"), F.col("leftChild") >= 0
-    nodes = saved.select(
-        "treeID",
-        "id",
-        "leftChild",
-        "rightChild",
-        F.when(splits, F.col("split.featureIndex")).otherwise(0).alias("feature"),
-        F.when(splits, F.floor(F.get("split.leftCategoriesOrThreshold", 0))).otherwise(NO_CUT).alias("cut"),
-        (F.col("prediction") if boosted else ratio_or_zero(counts[1], counts[0] + counts[1])).alias("value"),
-        F.col("rawCount").alias("weight"),
-    )
-    trees = [_as_tree(tree.set_index("id")) for _, tree in nodes.toArrow().to_pandas().groupby("treeID")]
-    if not boosted:
-        return trees
-    # Spark ML's boosting works on half the log odds.
-    return [tree._replace(value=2 * rate * tree.value) for tree, rate in zip(trees, model.treeWeights)]
 
+def trees_of(spark: SparkSession, model: Model, max_nodes: int = MAX_NODES) -> Trees:
+    """The trees of a model, taken from the node table that saving it writes. One that is too large is refused."""
+    single, boosted = isinstance(model, DecisionTreeClassificationModel), isinstance(model, GBTClassificationModel)
+    size = model.numNodes if single else model.totalNumNodes
+    if size > max_nodes:
+        raise ValueError(f"the model has {size} nodes, more than {max_nodes}; lower its depth or max_fit_rows")
 
-def _as_tree(nodes: pd.DataFrame) -> Tree:
-    """Number the nodes level by level, which puts every right child next to its sibling."""
-    levels = [nodes.loc[[0]]]
-    while len(parents := levels[-1][levels[-1].leftChild >= 0]):
-        levels.append(nodes.loc[parents[["leftChild", "rightChild"]].to_numpy().ravel()])
-    ordered = pd.concat(levels)
-    left = np.where(ordered.leftChild >= 0, ordered.index.get_indexer(ordered.leftChild), np.arange(len(ordered)))
-    feature, cut, value, weight = (ordered[name].to_numpy() for name in ("feature", "cut", "value", "weight"))
-    return Tree(feature, cut, left, value, weight, depth=len(levels) - 1)
+    with scratch(spark):
+        path = intermediate_folder(spark, "tree-model")
+        model.save(path)
+        saved = spark.read.parquet(f"{path}/data")
+        saved = saved.withColumn("treeID", F.lit(0)) if single else saved.select("treeID", "nodeData.*")
+        counts, splits = F.col("impurityStats"), F.col("leftChild") >= 0
+        nodes = saved.select(
+            "treeID",
+            "id",
+            F.when(splits, F.col("split.featureIndex")).otherwise(0),
+            F.when(splits, F.get("split.leftCategoriesOrThreshold", 0)).otherwise(0.0),
+            *(F.when(splits, F.col(child)).otherwise(F.col("id")) for child in ("leftChild", "rightChild")),
+            F.col("prediction") if boosted else ratio_or_zero(counts[1], counts[0] + counts[1]),
+            "rawCount",
+        ).toArrow()
+
+    ordered = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    tree, node, feature, threshold, left, right, value, rows = (column.to_numpy() for column in ordered.columns)
+    roots = np.flatnonzero(node == 0)
+    if boosted:
+        # Spark ML's boosting works on half the log odds.
+        value = 2 * np.array(model.treeWeights)[tree] * value
+    return Trees(roots, feature, threshold, roots[tree] + left, roots[tree] + right, value, rows)

@@ -1,158 +1,54 @@
-"""Scoring many tree models on many splits with as few fits as possible, each by the plan that suits its size."""
+"""Scoring a family of tree models on one split with a single fit."""
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial, reduce
+from collections.abc import Hashable, Iterable, Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitcurve.concurrency import map_concurrently
 from hitcurve.learning import estimators
-from hitcurve.learning.classifiers import MAX_DEPTH, BoostedTrees, DecisionTree, RandomForest, TreeClassifier
-from hitcurve.learning.examples import Examples, Fit, Split
-from hitcurve.learning.trees.cells import bin_matrix, binned_rows, bins_as_features, count_cells
-from hitcurve.learning.trees.ensemble import Tree, nested_scores, tree_count
+from hitcurve.learning.classifiers import MAX_DEPTH, BoostedTrees, TreeClassifier, tree_count
+from hitcurve.learning.examples import Examples, Fit, feature_matrix
+from hitcurve.learning.trees.ensemble import Trees, nested_scores
 from hitcurve.learning.trees.export import trees_of
-from hitcurve.learning.trees.growth import grow
-from hitcurve.operators.joins import join_on_keys
-from hitcurve.sources.tables import local_table
-from hitcurve.workspace import checkpoint, materialize
 
-# Spark ML runs one job per tree level. Up to about a million cells, which need a few hundred MB of working
-# memory, a single task grows the whole tree in less time than those jobs take.
-TASK_CELLS_SETTING = "spark.hitcurve.trees.maxCellsPerTask"
-DEFAULT_TASK_CELLS = 1_000_000
 
-_SCORED_CELLS = "fold int, block int, cell binary, rows bigint, positives bigint, fit int, score double"
+def family(model: TreeClassifier) -> Hashable:
+    """What the models have in common that differ only in how far they grow."""
+    if isinstance(model, BoostedTrees):
+        return replace(model, rounds=0)
+    return type(model), model.min_leaf, model.bins, model.max_fit_rows
 
 
-@dataclass(frozen=True)
-class _Family:
-    """Fits on one split whose models differ only in how far they grow, so that the largest contains them all."""
-
-    split: Split
-    fits: list[Fit]
-    only_class: int | None
-
-    @property
-    def largest(self) -> TreeClassifier:
-        models = [fit.model for fit in self.fits]
-        return replace(max(models, key=tree_count), depth=max(model.depth or MAX_DEPTH for model in models))
-
-    def score(self, trees: Iterable[Tree], cells: pa.Table, width: int) -> pa.Table:
-        """The test cells once per fit, with their score. Training rows of one class need no trees."""
-        if self.only_class is None:
-            scores = nested_scores(trees, bin_matrix(cells, width), [fit.model for fit in self.fits])
-        else:
-            scores = np.full((len(self.fits), len(cells)), float(self.only_class))
-        numbers = np.array([fit.number for fit in self.fits], np.int32)
-        return (
-            pa.concat_tables([cells.select(["fold", "block", "cell", "rows", "positives"])] * len(self.fits))
-            .append_column("fit", pa.array(numbers.repeat(len(cells))))
-            .append_column("score", pa.array(scores.ravel()))
-        )
-
-
-def cell_scores(examples: Examples, fits: Sequence[Fit]) -> DataFrame:
-    """Each fit's test cells with their ``rows``, ``positives`` and ``score``. That is all a grid search needs."""
-    return _score_cells(examples, fits, _binned(examples, fits))
+def largest(models: Iterable[TreeClassifier]) -> TreeClassifier:
+    """The model that contains all the given ones of a family. It has no ``min_split``, which Spark ML doesn't know."""
+    models = list(models)
+    longest = max(models, key=tree_count)
+    if isinstance(longest, BoostedTrees):
+        return longest
+    return replace(longest, depth=max(models, key=lambda model: model.depth or MAX_DEPTH).depth, min_split=2)
 
 
 def scores(examples: Examples, fits: Sequence[Fit]) -> DataFrame:
-    """Each fit's test rows with their ``score``, the probability of target 1."""
-    binned = _binned(examples, fits)
-    tests = local_table(examples.spark, {(fit.split.fold, fit.split.test) for fit in fits}, "fold int, block int")
-    tested = binned.join(F.broadcast(tests), ["fold", "block"], "semi")
-    scored = join_on_keys(tested, _score_cells(examples, fits, binned), ["fold", "block", "cell"], "inner")
-    return scored.select("fit", "entry_id", "target", "score")
-
-
-def _binned(examples: Examples, fits: Sequence[Fit]) -> DataFrame:
-    return materialize(binned_rows(examples, [fit.split for fit in fits]), "binned")
-
-
-def _families(examples: Examples, fits: Sequence[Fit]) -> list[_Family]:
-    related = defaultdict(list)
-    for fit in fits:
-        match fit.model:
-            case BoostedTrees(rate=rate, depth=depth):
-                related[fit.split, BoostedTrees, rate, depth].append(fit)
-            case RandomForest(min_leaf=min_leaf) | DecisionTree(min_leaf=min_leaf):
-                related[fit.split, type(fit.model), min_leaf].append(fit)
-
-    def only_class(split: Split) -> int | None:
-        negatives, positives = examples.class_sizes(split.train)
-        return None if negatives and positives else int(positives > 0)
-
-    return [_Family(split, members, only_class(split)) for (split, *_), members in related.items()]
-
-
-def _score_cells(examples: Examples, fits: Sequence[Fit], binned: DataFrame) -> DataFrame:
-    spark, width = examples.spark, len(examples.inputs)
-    cells = materialize(count_cells(binned), "cells")
-    sizes = Counter({(fold, block): size for fold, block, size in cells.groupBy("fold", "block").count().collect()})
-
-    def cell_count(family: _Family) -> int:
-        return sum(sizes[family.split.fold, block] for block in (*family.split.train, family.split.test))
-
-    def effort(family: _Family) -> int:
-        return cell_count(family) * tree_count(family.largest) * family.largest.depth
-
-    # The longest fits start first, so that none is left running alone at the end.
-    families = sorted(_families(examples, fits), key=effort, reverse=True)
-    limit = int(spark.conf.get(TASK_CELLS_SETTING, str(DEFAULT_TASK_CELLS)))
-    small = [family for family in families if cell_count(family) <= limit]
-    large = [family for family in families if cell_count(family) > limit]
-    scored = map_concurrently(spark, partial(_fit_across_cluster, binned, cells, width), large)
-    if small:
-        scored.append(_fit_side_by_side(cells, width, small))
-    return reduce(DataFrame.union, scored)
-
-
-def _fit_side_by_side(cells: DataFrame, width: int, families: Sequence[_Family]) -> DataFrame:
-    """One task per family, each given the counted cells of its split."""
-
-    def fit_and_score(table: pa.Table) -> pa.Table:
-        family = families[table["task"][0].as_py()]
-        tested = pc.equal(table["block"], family.split.test)
-        # Sorting makes sums and random draws independent of the order in which the shuffle delivers the cells.
-        training = table.filter(pc.invert(tested)).sort_by([("cell", "ascending"), ("block", "ascending")])
-        counts = training["rows"].to_numpy(), training["positives"].to_numpy()
-        return family.score(grow(family.largest, bin_matrix(training, width), *counts), table.filter(tested), width)
-
-    needs = local_table(
-        cells.sparkSession,
-        [
-            (task, family.split.fold, block)
-            for task, family in enumerate(families)
-            for block in (*family.split.train, family.split.test)
-        ],
-        "task int, fold int, block int",
-    )
-    return (
-        cells.join(F.broadcast(needs), ["fold", "block"])
-        .repartitionById(len(families), "task")
-        .groupBy("task")
-        .applyInArrow(fit_and_score, _SCORED_CELLS)
-    )
-
-
-def _fit_across_cluster(binned: DataFrame, cells: DataFrame, width: int, family: _Family) -> DataFrame:
-    """Spark ML fits the family's largest model on the binned rows, and its trees go to the test cells."""
-    in_fold = F.col("fold") == family.split.fold
-    trees = []
-    if family.only_class is None:
-        training = binned.where(in_fold & F.col("block").isin(*family.split.train))
-        fitted = estimators.fit(training.withColumn("features", bins_as_features(width)), family.largest)
-        trees = trees_of(cells.sparkSession, fitted)
+    """The test rows of fits of one family and split, each with its ``score``: the probability of target 1."""
+    split, models, numbers = fits[0].split, [fit.model for fit in fits], [fit.number for fit in fits]
+    tested = examples.in_blocks([split.test])
+    negatives, positives = examples.class_sizes(split.train)
+    if not (negatives and positives):
+        only_class = F.lit(float(positives > 0)).alias("score")
+        return tested.select(F.explode(F.lit(numbers)).alias("fit"), "entry_id", "target", only_class)
+    if models == [largest(models)]:
+        return estimators.scores(examples, fits)
+
+    trees = trees_of(examples.spark, estimators.fit(examples, split, largest(models)))
+    sent = examples.spark.sparkContext.broadcast(tuple(trees))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from family.score(trees, pa.table(batch), width).to_batches()
+            for number, scored in zip(numbers, nested_scores(Trees(*sent.value), feature_matrix(batch), models)):
+                columns = [np.full(len(scored), number, np.int32), batch["entry_id"], batch["target"], scored]
+                yield pa.record_batch(columns, names=["fit", "entry_id", "target", "score"])
 
-    return checkpoint(cells.where(in_fold & (F.col("block") == family.split.test)).mapInArrow(score, _SCORED_CELLS))
+    return tested.mapInArrow(score, "fit int, entry_id bigint, target int, score double")

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from hitcurve.concurrency import run_concurrently
 from hitcurve.explore import acoustics, longevity, profile, relations, titles
-from hitcurve.operators.scaling import category_levels
 from hitcurve.plans.prepare import prepare_into
-from hitcurve.sources.prepared import read_prepared
+from hitcurve.sources.prepared import read_continents, read_prepared
 from hitcurve.sources.schemas import NUMERIC_COLUMNS
 from hitcurve.sources.tables import chart_entries, read_chart, table_path, write_table, write_tables
 from hitcurve.timeseries import autocorrelation, diagnosis, seasonality, stationarity
 from hitcurve.timeseries.series import Series, differences, monthly_mean_rank
-from hitcurve.workspace import checkpoint, materialize, output_folder
+from hitcurve.workspace import checkpoint, cleans_up, materialize, output_folder
 
 _HEADLINE_CORRELATIONS = {
     "corr_danceability_valence": ("danceability", "valence"),
@@ -24,6 +23,7 @@ _HEADLINE_CORRELATIONS = {
 }
 
 
+@cleans_up
 def run_exploration(spark: SparkSession, chart_path: str, prepared_path: str, output: str) -> DataFrame:
     """Write every table of the exploratory analysis to ``output``, and return the headline figures.
 
@@ -38,7 +38,7 @@ def run_exploration(spark: SparkSession, chart_path: str, prepared_path: str, ou
         lambda: checkpoint(monthly_mean_rank(chart).rows),
     )
     builders = {
-        "feature_correlation": lambda: relations.feature_correlation(prepared, category_levels(prepared, "continent")),
+        "feature_correlation": lambda: relations.feature_correlation(prepared, read_continents(spark, prepared_path)),
         "column_profile": partial(profile.column_profile, chart),
         "describe_numeric": partial(profile.summarize_counts, frequencies, NUMERIC_COLUMNS),
         "acoustic_box_stats": partial(acoustics.box_stats, frequencies),

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitcurve.ingest import release_dates, validation
+from hitcurve.ingest import export, release_dates, validation
 from hitcurve.ingest.lines import audit_files, rejection_reasons, route_lines, typed_chart
 from hitcurve.sources.exports import read_lines
 from hitcurve.sources.tables import chart_entries, release_lookups, write_table
-from hitcurve.workspace import output_folder
+from hitcurve.workspace import cleans_up, output_folder, scratch
 
 
+@cleans_up
 def ingest_chart_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read exports of both dialects into one typed chart table, and set unreadable lines aside.
 
@@ -37,6 +38,20 @@ def attach_release_dates(spark: SparkSession, data_dir: str, output: str | None
     return dated.select("entry_id", "song_id", "chart_date", "release_date", "date_source")
 
 
+def export_dated_chart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the chart with its looked-up release dates as comma-separated files, and read them back.
+
+    Writes the files to ``chart_export``, and the rows that the format can't hold to ``export_quarantine``.
+    """
+    output = output_folder(spark, output)
+    dated = release_dates.with_release_dates(chart_entries(spark, data_dir), release_lookups(spark, data_dir))
+    exportable, rejected = export.split_exportable(dated)
+    write_table(rejected, f"{output}/export_quarantine")
+    export.write_export(exportable, f"{output}/chart_export")
+    with scratch(spark) as keep:
+        return keep(export.read_export(spark, f"{output}/chart_export"), "export-rows")
+
+
 def validate_chart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Test the raw chart for completeness and reasonable values. Writes ``failing_rows`` and ``validation_report``."""
     output = output_folder(spark, output)

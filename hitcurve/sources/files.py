@@ -1,6 +1,8 @@
 """Looking into whatever file system Spark is set up to reach, and replacing results on it safely."""
 
 import re
+import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -33,6 +35,22 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all."""
+    file_system, draft = locate(spark, f"{path}.{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if exists(spark, path) or not file_system.rename(draft, locate(spark, path)[1]):
+        raise FileExistsError(f"{path} was written by someone else")
+
+
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces the table an earlier run left at ``path``, and marks the new one once it is complete.
 
@@ -41,4 +59,5 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     foreign = [name for name in list_names(rows.sparkSession, path) if not _TABLE_CONTENT.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of an earlier result")
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

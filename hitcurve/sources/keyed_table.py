@@ -1,12 +1,13 @@
 """Upserts into plain Parquet, for merges and streaming sinks.
 
-Each change is written once, as a numbered folder of just the changed rows, and counts only when its write has
-completed. Nothing written earlier is touched. So a stopped writer can simply run again, readers never see half
-a change, and writing a change costs as much as its rows. Looking rows up scans the table.
+Each change is written once, as a numbered folder of just the changed rows. It counts only when the manifest with its
+number is there, which lists the folders that make up each partition. Nothing written earlier is touched. So a stopped
+writer can simply run again, and readers never see half a change. Writing, looking up and compacting involve only the
+partitions that the rows at hand fall in.
 """
 
-import re
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -22,52 +23,51 @@ from hitcurve.sources.schemas import BIGINT, BOOLEAN, DOUBLE, schema_of
 from hitcurve.sources.tables import local_table
 
 DELETED = "_deleted"
+BY_CHART_MONTH = "year(chart_date) * 100 + month(chart_date)"
 
 _CHANGE_COLUMNS = schema_of(_deleted=BOOLEAN, _version=BIGINT)
-_FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)")
+_PART = "part"
+
+# Per partition: the folder with its oldest rows that still count, then those with the changes since.
+Manifest = Mapping[str, list[str]]
+
+
+def by_hash(key: str, partitions: int = 16) -> str:
+    """A partitioning for keys that have no order in time."""
+    return f"pmod(hash({key}), {partitions})"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per ``keys``. Null keys are equal to each other.
 
-    After ``compact_every`` changes the current rows are written as a new snapshot, which bounds the work of
-    reading. Folders before the latest snapshot are history that no reader needs.
+    ``partitioning`` is an SQL expression of the keys, and must stay the same for the life of the table. A partition
+    that has had ``compact_every`` changes is written anew, which bounds the work of reading it. Folders that the
+    latest manifest doesn't list are history that no reader needs.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     schema: StructType
+    partitioning: str = "0"
     compact_every: int = 16
 
     def version(self) -> int:
         """The number of the last completed change, or -1 before the first."""
-        snapshot, changes = self._current_folders()
-        return max([snapshot, *changes])
+        names = files.list_names(self.spark, f"{self.path}/manifests")
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, changes = self._current_folders()
-        if snapshot < 0:
-            return local_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self._folder(snapshot, "snapshot"))
-        if not changes:
-            return rows
-        log_schema = StructType(self.schema.fields + _CHANGE_COLUMNS.fields)
-        log = self.spark.read.schema(log_schema).parquet(*(self._folder(version, "changes") for version in changes))
-        latest = keep_last(log, self.keys, "_version") if len(changes) > 1 else log
-        untouched = join_on_keys(rows, log.select(*self.keys), self.keys, "anti")
-        return untouched.unionByName(latest.where(~F.col(DELETED)).select(*self.schema.names))
+        return self._current_rows(self._manifest(self.version()))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted`` in all of its columns."""
-        return join_on_keys(self.read(), wanted, wanted.columns, "semi")
-
-    def absent(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key the table doesn't hold."""
-        held = self.lookup(rows.select(*self.keys)).select(*self.keys)
-        return join_on_keys(rows, held, self.keys, "anti")
+        """The current rows whose keys are in ``wanted``. Only their partitions are read."""
+        parts = {part for (part,) in wanted.select(self._part()).distinct().collect()}
+        manifest = self._manifest(self.version())
+        rows = self._current_rows({part: manifest[part] for part in parts & manifest.keys()})
+        return join_on_keys(rows, wanted.select(*self.keys), self.keys, "semi")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, at most one per key. Rows with a true ``_deleted`` column remove their key.
@@ -75,19 +75,20 @@ class KeyedTable:
         ``version`` numbers the change, by default as the next one. A change whose number the table has already
         reached is skipped, which makes it safe to replay a streaming batch under its batch id.
         """
-        snapshot, changes = self._current_folders()
-        reached = max([snapshot, *changes])
+        reached = self.version()
         version = reached + 1 if version is None else version
         if version <= reached:
             return
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        if snapshot < 0:
-            self._write(rows.where(~deleted).select(*self.schema.names), version, "snapshot")
-            return
-        numbered = F.lit(version).cast("bigint").alias("_version")
-        self._write(rows.select(*self.schema.names, deleted.alias(DELETED), numbered), version, "changes")
-        if len(changes) + 1 >= self.compact_every:
-            self._write(self.read(), version, "snapshot")
+        manifest, changes, snapshot = self._manifest(reached), f"{version:010d}-changes", f"{version:010d}-snapshot"
+        for part in self._write(rows, changes, version):
+            manifest.setdefault(part, []).append(changes)
+        crowded = {part: folders for part, folders in manifest.items() if len(folders) > self.compact_every}
+        if crowded:
+            compacted = self._write(self._current_rows(crowded), snapshot, version)
+            manifest = {part: manifest[part] for part in manifest.keys() - crowded.keys()}
+            manifest |= dict.fromkeys(compacted, [snapshot])
+        record = {"partitioning": self.partitioning, "partitions": manifest}
+        files.publish_text(self.spark, self._manifest_path(version), json.dumps(record, sort_keys=True))
 
     def synchronize(self, wanted: DataFrame) -> None:
         """Make the table equal to ``wanted`` by one change that inserts, updates and deletes only what differs."""
@@ -107,23 +108,43 @@ class KeyedTable:
             .select("row.*", DELETED)
         )
 
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:010d}-{kind}"
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = self._folder(version, kind)
-        files.replacing_writer(rows, folder).parquet(folder)
-
-    def _current_folders(self) -> tuple[int, list[int]]:
-        """The version of the latest completed snapshot, or -1, and those of the completed changes after it."""
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path)))
-        changes = []
-        for version, kind in sorted(((int(match[1]), match[2]) for match in matches), reverse=True):
-            if files.is_complete(self.spark, self._folder(version, kind)):
-                if kind == "snapshot":
-                    return version, changes
-                changes.append(version)
-        return -1, changes
+    def _part(self) -> Column:
+        return F.zeroifnull(F.expr(self.partitioning).cast("bigint")).cast("string").alias(_PART)
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:010d}.json"
+
+    def _manifest(self, version: int) -> dict[str, list[str]]:
+        if version < 0:
+            return {}
+        record = json.loads(files.read_text(self.spark, self._manifest_path(version)))
+        if record["partitioning"] != self.partitioning:
+            raise ValueError(f"{self.path} is partitioned by {record['partitioning']}, not by {self.partitioning}")
+        return record["partitions"]
+
+    def _write(self, rows: DataFrame, folder: str, version: int) -> list[str]:
+        """Write the rows to a folder of the table, and tell which partitions got any."""
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        numbered = F.lit(version).cast("bigint").alias("_version")
+        placed = rows.select(*self.schema.names, deleted.alias(DELETED), numbered, self._part())
+        path = f"{self.path}/{folder}"
+        files.replacing_writer(placed.hint("rebalance", _PART), path).parquet(path, partitionBy=_PART)
+        return [name.partition("=")[2] for name in files.list_names(self.spark, path) if name.startswith(f"{_PART}=")]
+
+    def _current_rows(self, manifest: Manifest) -> DataFrame:
+        def scan(chosen: slice) -> DataFrame:
+            paths = (f"{self.path}/{name}/{_PART}={part}" for part in manifest for name in manifest[part][chosen])
+            return self.spark.read.schema(StructType(self.schema.fields + _CHANGE_COLUMNS.fields)).parquet(*paths)
+
+        layers = max(map(len, manifest.values()), default=0)
+        if not layers:
+            return local_table(self.spark, [], self.schema)
+        rows = scan(slice(1))
+        if layers > 1:
+            log = scan(slice(1, None))
+            latest = keep_last(log, self.keys, "_version") if layers > 2 else log
+            rows = join_on_keys(rows, log.select(*self.keys), self.keys, "anti").unionByName(latest)
+        return rows.where(~F.col(DELETED)).select(*self.schema.names)
 
 
 def _close(old: Column, new: Column) -> Column:

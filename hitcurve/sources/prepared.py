@@ -1,16 +1,18 @@
-"""The modelling table as comma-separated files with a header, the hand-over from preparation to training."""
+"""The hand-over from preparation to training: the modelling table as comma-separated files, or as a stored table."""
 
 import uuid
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from hitcurve.functions.parsing import RFC_4180_QUOTING
+from hitcurve.operators.scaling import category_levels
 from hitcurve.sources.files import replacing_writer
-from hitcurve.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, schema_of
+from hitcurve.sources.keyed_table import BY_CHART_MONTH, KeyedTable
+from hitcurve.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, SONG_DAY_KEY, STRING, schema_of
 
 # The fixed columns. In the files one boolean per continent follows; in a DataFrame, the array continent_flags.
 PREPARED = schema_of(
@@ -69,14 +71,38 @@ def write_prepared(prepared: DataFrame, continents: Sequence[str], path: str) ->
     writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path, **_DIALECT)
 
 
+def stored_prepared(spark: SparkSession, path: str) -> KeyedTable:
+    """The modelling table that refreshes keep current at ``path``, which need not exist yet."""
+    return KeyedTable(spark, path, SONG_DAY_KEY, PREPARED_WITH_FLAGS, BY_CHART_MONTH)
+
+
 def read_prepared(spark: SparkSession, path: str) -> DataFrame:
-    """Read the modelling table with its declared schema. A wrong header or a malformed row is an error."""
-    # Spark reads empty text as null unless the null marker is some other text, one that no value equals.
-    options = _DIALECT | RFC_4180_QUOTING | {"nullValue": uuid.uuid4().hex}
-    reader = spark.read.options(multiLine=True, mode="FAILFAST", **options)
-    header = reader.csv(path).columns
+    """Read either form of the table with its declared schema. A wrong header or a malformed row is an error."""
+    stored = stored_prepared(spark, path)
+    if stored.version() >= 0:
+        return stored.read()
+    flags = [f"_flag_{place}" for place in range(len(_flag_names(spark, path)))]
+    schema = StructType(PREPARED.fields + [StructField(name, BOOLEAN) for name in flags])
+    rows = _reader(spark).schema(schema).csv(path)
+    return rows.withColumn("continent_flags", F.array(*flags).cast("array<boolean>")).select(*PREPARED_WITH_FLAGS.names)
+
+
+def read_continents(spark: SparkSession, path: str) -> list[str]:
+    """The continents that the table's ``continent_flags`` stand for. Of comma-separated files, the header tells."""
+    stored = stored_prepared(spark, path)
+    if stored.version() >= 0:
+        return category_levels(stored.read(), "continent")
+    return [name.partition("_")[2] for name in _flag_names(spark, path)]
+
+
+def _flag_names(spark: SparkSession, path: str) -> list[str]:
+    header = _reader(spark).csv(path).columns
     if header[: len(PREPARED)] != PREPARED.names:
         raise ValueError(f"{path} is not a prepared table: its columns are {', '.join(header)}")
-    flags = [f"_flag_{place}" for place in range(len(header) - len(PREPARED))]
-    rows = reader.schema(StructType(PREPARED.fields + [StructField(name, BOOLEAN) for name in flags])).csv(path)
-    return rows.withColumn("continent_flags", F.array(*flags).cast("array<boolean>")).select(*PREPARED_WITH_FLAGS.names)
+    return header[len(PREPARED) :]
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    # Spark reads empty text as null unless the null marker is some other text, one that no value equals.
+    options = _DIALECT | RFC_4180_QUOTING | {"nullValue": uuid.uuid4().hex}
+    return spark.read.options(multiLine=True, mode="FAILFAST", **options)

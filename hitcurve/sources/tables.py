@@ -48,8 +48,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: S
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a result in place of the one from an earlier run, and return it as read back."""
-    writer = replacing_writer(rows, path).option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by))
+    replacing_writer(rows, path).parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

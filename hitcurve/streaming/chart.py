@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hitcurve.ingest.deliveries import recency
 from hitcurve.ingest.lines import route_lines
 from hitcurve.operators.dedup import keep_first, keep_last
-from hitcurve.sources.keyed_table import KeyedTable
-from hitcurve.sources.schemas import BIGINT, CREDIT_KEY, schema_of
-from hitcurve.streaming.jobs import StreamJob, batch_job, upsert_job
-from hitcurve.workspace import cached
+from hitcurve.sources.keyed_table import BY_CHART_MONTH
+from hitcurve.sources.schemas import CREDIT_KEY
+from hitcurve.streaming.jobs import StreamJob, upsert_job
 
 
 def ingest_lines(lines: DataFrame, output: str) -> StreamJob:
@@ -30,26 +28,14 @@ def ingest_lines(lines: DataFrame, output: str) -> StreamJob:
 def first_credits(entries: DataFrame, output: str) -> StreamJob:
     """Keep ``first_credits``: each credit's row with the lowest entry id, whenever that arrives, and its ``copies``."""
     credits = keep_first(entries, CREDIT_KEY, "entry_id", F.count("*").alias("copies"))
-    return upsert_job(credits, output, "first_credits", CREDIT_KEY)
+    return upsert_job(credits, f"{output}/first_credits", CREDIT_KEY, BY_CHART_MONTH)
 
 
 def current_deliveries(deliveries: DataFrame, output: str) -> StreamJob:
     """Keep ``current_credits``: each credit's most recent record, and the number of its ``versions``.
 
-    A ledger of delivery ids tells new records from resent ones. It is written last, so a batch that is replayed
-    after a stop finds the same records new.
+    Resent records are recognized, and winners remembered, in the state store. So a batch never reads the table.
     """
-    spark = deliveries.sparkSession
-    schema = StructType(deliveries.schema.fields + schema_of(versions=BIGINT).fields)
-    table = KeyedTable(spark, f"{output}/current_credits", CREDIT_KEY, schema)
-    ledger = KeyedTable(spark, f"{output}/seen_deliveries", ["delivery_id"], schema_of(delivery_id=BIGINT))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(ledger.absent(batch.distinct())) as fresh:
-            held = table.lookup(fresh.select(*CREDIT_KEY).distinct())
-            contenders = fresh.withColumn("versions", F.lit(1)).unionByName(held)
-            winners = keep_last(contenders, CREDIT_KEY, recency(), F.sum("versions").alias("all_versions"))
-            table.upsert(winners.withColumn("versions", F.col("all_versions")), batch_id)
-            ledger.upsert(fresh, batch_id)
-
-    return batch_job(deliveries, table, apply)
+    fresh = deliveries.dropDuplicates(["delivery_id"])
+    winners = keep_last(fresh, CREDIT_KEY, recency(), F.count("*").alias("versions"))
+    return upsert_job(winners, f"{output}/current_credits", CREDIT_KEY, BY_CHART_MONTH)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from hitcurve.session import session_settings
 from hitcurve.sources import files
 from hitcurve.sources.keyed_table import KeyedTable
+from hitcurve.sources.tables import local_table
 
 # Without a watermark state only grows, so it is kept on disk and not on the executors' heap.
 _STATE_SETTINGS = {
@@ -58,27 +59,26 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, bytes_per_ba
     return reader.option("maxFileAge", "36500d").parquet(f"{parent or '.'}/{pattern}")
 
 
-def batch_job(stream: DataFrame, table: KeyedTable, apply: Callable[[DataFrame, int], None]) -> StreamJob:
-    """A job that hands each batch, or each batch's changed aggregates, to ``apply`` to bring into ``table``."""
+def upsert_job(
+    changes: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    partitioning: str,
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> StreamJob:
+    """A job that upserts each batch of new or changed rows, or what ``derive`` makes of it, into a keyed table."""
+    spark = changes.sparkSession
+    table = KeyedTable(spark, path, keys, derive(local_table(spark, [], changes.schema)).schema, partitioning)
 
-    def apply_in_turn(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        reached = table.version()
         # Only the latest batch is ever replayed. A table that is further on would skip new batches as replays.
-        if table.version() > batch_id:
-            raise ValueError(f"{table.path} is ahead of its stream's checkpoint; restore that, or use a new folder")
-        apply(batch, batch_id)
-
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}_checkpoint")
-    return StreamJob(stream.sparkSession, writer.foreachBatch(apply_in_turn), table.read)
-
-
-def upsert_job(aggregates: DataFrame, output: str, name: str, keys: Sequence[str]) -> StreamJob:
-    """A job that mirrors a streaming aggregation in the table ``name``."""
-    table = KeyedTable(aggregates.sparkSession, f"{output}/{name}", keys, aggregates.schema)
-
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        if table.version() >= batch_id:
+        if reached > batch_id:
+            raise ValueError(f"{path} is ahead of its stream's checkpoint; restore that, or use a new folder")
+        if reached == batch_id:
             # The table has this replayed batch already, but the state store only advances if it is computed.
-            changed.write.format("noop").mode("overwrite").save()
-        table.upsert(changed, batch_id)
+            batch.write.format("noop").mode("overwrite").save()
+        table.upsert(derive(batch), batch_id)
 
-    return batch_job(aggregates, table, apply)
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{path}_checkpoint")
+    return StreamJob(spark, writer.foreachBatch(apply), table.read)

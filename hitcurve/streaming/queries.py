@@ -10,7 +10,7 @@ from hitcurve.sources.schemas import CHART_DELIVERIES, CHART_ENTRIES, CHART_LINE
 from hitcurve.sources.tables import chart_entries, table_path
 from hitcurve.streaming import chart, scoring, summaries
 from hitcurve.streaming.jobs import read_stream
-from hitcurve.workspace import output_folder
+from hitcurve.workspace import output_folder, scratch
 
 
 def stream_ingest_chart_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,7 +60,8 @@ def stream_score_deliveries(spark: SparkSession, data_dir: str, output: str | No
     output = output_folder(spark, output)
     model_folder = f"{output}/published"
     if not scoring.is_published(spark, model_folder):
-        scoring.publish_model(chart_entries(spark, data_dir), model_folder)
+        with scratch(spark):
+            scoring.publish_model(chart_entries(spark, data_dir), model_folder)
     return scoring.score_deliveries(_deliveries(spark, data_dir), model_folder, output).catch_up()
 
 

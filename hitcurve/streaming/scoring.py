@@ -12,10 +12,10 @@ from hitcurve.learning.forecast import PopularityModel
 from hitcurve.learning.schemes import WITHOUT_ACOUSTICS
 from hitcurve.operators.joins import attach
 from hitcurve.sources import files
-from hitcurve.sources.keyed_table import KeyedTable
+from hitcurve.sources.keyed_table import by_hash
 from hitcurve.sources.schemas import BIGINT, DOUBLE, INT, schema_of
 from hitcurve.sources.tables import write_table
-from hitcurve.streaming.jobs import StreamJob, batch_job
+from hitcurve.streaming.jobs import StreamJob, upsert_job
 from hitcurve.workspace import materialize
 
 SCORED_DELIVERIES = schema_of(
@@ -69,7 +69,6 @@ def score_deliveries(deliveries: DataFrame, model_folder: str, output: str) -> S
     spark = deliveries.sparkSession
     model = PopularityModel.load(spark, f"{model_folder}/model")
     history = [spark.read.schema(schema).parquet(f"{model_folder}/{name}") for name, schema in _HISTORY.items()]
-    table = KeyedTable(spark, f"{output}/scored_deliveries", ["delivery_id"], SCORED_DELIVERIES)
     records = deliveries.select(
         "delivery_id",
         "song_id",
@@ -80,15 +79,15 @@ def score_deliveries(deliveries: DataFrame, model_folder: str, output: str) -> S
         (month_index("chart_date") - 1).alias("previous_month"),
     )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = table.absent(batch.distinct())
+    def scored(rows: DataFrame) -> DataFrame:
         for lookup in history:
             rows = attach(rows, lookup, [name for name in lookup.columns if name in records.columns])
-        scored = (
+        return (
             rows.fillna(0, ["top50_counts", "artist_points", "popularity_lag_1"])
             .withColumn("popularity", F.greatest(popularity_of(F.col("points_total")), "title_popularity"))
             .withColumn("score", model.probability())
+            .to(SCORED_DELIVERIES)
         )
-        table.upsert(scored, batch_id)
 
-    return batch_job(records, table, apply)
+    fresh = records.dropDuplicates(["delivery_id"])
+    return upsert_job(fresh, f"{output}/scored_deliveries", ["delivery_id"], by_hash("delivery_id"), scored)

@@ -1,10 +1,9 @@
 """Streams that keep summaries of the chart current: per month, per title, per artist, and monthly labels.
 
-Each starts with a streaming aggregation, which combines rows inside every task before the shuffle.
+Each is a streaming aggregation. That combines rows inside every task before the shuffle, and touches only the state
+of the keys in a batch.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +11,9 @@ from hitcurve.explore.acoustics import acoustic_means, with_band
 from hitcurve.explore.titles import title_summary
 from hitcurve.functions.dates import month_index, month_label
 from hitcurve.functions.ranks import STAR_RANK, is_hit, popularity_of
-from hitcurve.operators.joins import join_on_keys
 from hitcurve.operators.lags import with_period_offsets
-from hitcurve.sources.keyed_table import KeyedTable
-from hitcurve.streaming.jobs import StreamJob, batch_job, upsert_job
-from hitcurve.workspace import cached
+from hitcurve.sources.keyed_table import by_hash
+from hitcurve.streaming.jobs import StreamJob, upsert_job
 
 
 def monthly_band_trends(entries: DataFrame, output: str) -> StreamJob:
@@ -26,7 +23,7 @@ def monthly_band_trends(entries: DataFrame, output: str) -> StreamJob:
         .groupBy(F.last_day("chart_date").alias("month_end"), "band")
         .agg(F.count("*").alias("chart_rows"), F.avg("chart_rank").alias("mean_rank"), *acoustic_means())
     )
-    return upsert_job(months, output, "monthly_band_trends", ["month_end", "band"])
+    return upsert_job(months, f"{output}/monthly_band_trends", ["month_end", "band"], "year(month_end)")
 
 
 def title_lifecycle(entries: DataFrame, output: str) -> StreamJob:
@@ -41,76 +38,45 @@ def title_lifecycle(entries: DataFrame, output: str) -> StreamJob:
         "peak_points",
         "appearances",
     )
-    return upsert_job(titles, output, "title_lifecycle", ["title"])
+    return upsert_job(titles, f"{output}/title_lifecycle", ["title"], by_hash("title"))
 
 
 def artist_standing(entries: DataFrame, output: str) -> StreamJob:
     """Keep ``artist_standing``: per artist, their top-50 rows and songs, first top-five day and mean points.
 
-    State is held per artist and song. That makes the count of songs exact, and splits a prolific artist up.
+    A song counts when the state store first sees it among the artist's hits, which makes the count exact.
     """
-    songs = (
-        entries.where(F.col("artist").isNotNull())
-        .groupBy("artist", "song_id")
+    credited = entries.where(F.col("artist").isNotNull())
+    new_hits = credited.where(is_hit()).select("artist", "song_id").dropDuplicates()
+    standing = (
+        credited.select("artist", "chart_rank", "chart_date", "points_share")
+        .unionByName(new_hits, allowMissingColumns=True)
+        .groupBy("artist")
         .agg(
-            F.count("*").alias("chart_rows"),
+            F.count("chart_rank").alias("chart_rows"),
             F.count_if(is_hit()).alias("top50_rows"),
+            F.count("song_id").alias("top50_songs"),
             F.min(F.when(is_hit(STAR_RANK), F.col("chart_date"))).alias("top5_since"),
-            F.sum("points_share").alias("points"),
-            F.count("points_share").alias("rows_with_points"),
+            F.avg("points_share").alias("mean_points"),
         )
     )
-
-    def standing(their_songs: DataFrame) -> DataFrame:
-        return their_songs.groupBy("artist").agg(
-            F.sum("chart_rows").alias("chart_rows"),
-            F.sum("top50_rows").alias("top50_rows"),
-            F.count_if(F.col("top50_rows") > 0).alias("top50_songs"),
-            F.min("top5_since").alias("top5_since"),
-            F.try_divide(F.sum("points"), F.sum("rows_with_points")).alias("mean_points"),
-        )
-
-    return _two_level_job(songs, ["artist", "song_id"], standing, output, "artist_standing", ["artist"])
+    return upsert_job(standing, f"{output}/artist_standing", ["artist"], by_hash("artist"))
 
 
 def monthly_labels(entries: DataFrame, output: str) -> StreamJob:
     """Keep ``monthly_labels``: per song and month, its popularity then, a month before and a month after.
 
-    A late row can change its own month and both neighbours.
+    A late row can change its own month and both neighbours. So a song's state holds all its months, of which the
+    calendar allows only so many, and a batch writes those of its songs again.
     """
-    months = entries.groupBy("song_id", F.trunc("chart_date", "month").alias("month")).agg(
-        popularity_of(F.max("points_total")).alias("popularity")
-    )
+    seen = F.struct(F.trunc("chart_date", "month").alias("month"), popularity_of(F.col("points_total")).alias("hit"))
+    songs = entries.groupBy("song_id").agg(F.collect_set(seen).alias("seen"))
 
-    def labels(their_months: DataFrame) -> DataFrame:
+    def labels(changed: DataFrame) -> DataFrame:
+        months = changed.select("song_id", F.inline("seen")).groupBy("song_id", "month")
+        months = months.agg(F.max("hit").alias("popularity"))
         offsets = {"popularity_lag_1": -1, "target": 1}
-        lagged = with_period_offsets(their_months, "song_id", month_index("month"), "popularity", offsets)
+        lagged = with_period_offsets(months, "song_id", month_index("month"), "popularity", offsets)
         return lagged.select("song_id", month_label("month").alias("month_label"), "popularity", *offsets)
 
-    return _two_level_job(months, ["song_id", "month"], labels, output, "monthly_labels", ["song_id", "month_label"])
-
-
-def _two_level_job(
-    parts: DataFrame,
-    part_keys: Sequence[str],
-    derive: Callable[[DataFrame], DataFrame],
-    output: str,
-    name: str,
-    keys: Sequence[str],
-) -> StreamJob:
-    """Keep a table that ``derive`` makes from all the aggregated ``parts`` of an owner, the first of both keys.
-
-    Each batch stores its changed parts, derives the rows of just their owners, and upserts those that differ.
-    """
-    spark, owner = parts.sparkSession, keys[0]
-    stored_parts = KeyedTable(spark, f"{output}/{name}_parts", part_keys, parts.schema)
-    table = KeyedTable(spark, f"{output}/{name}", keys, derive(stored_parts.read()).schema)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changed:
-            stored_parts.upsert(changed, batch_id)
-            owners = changed.select(owner).distinct()
-            derived = derive(stored_parts.lookup(owners))
-            table.upsert(join_on_keys(derived, table.lookup(owners), derived.columns, "anti"), batch_id)
-
-    return batch_job(parts, table, apply)
+    return upsert_job(songs, f"{output}/monthly_labels", ["song_id", "month_label"], by_hash("song_id"), labels)

@@ -8,14 +8,18 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache, partial
+from functools import cache, partial, wraps
 from pathlib import Path
+from typing import Concatenate, ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hitcurve.sources.files import locate
 
-# The tables that the innermost ``scratch`` block has written so far.
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
+# The intermediate folders that the innermost ``scratch`` block has made so far.
 _written: ContextVar[list[str]] = ContextVar("written")
 
 
@@ -41,6 +45,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/hitcurve-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+def intermediate_folder(spark: SparkSession, label: str) -> str:
+    """A fresh folder that the enclosing :func:`scratch` block, if there is one, removes at its end."""
+    path = fresh_folder(spark, label)
+    _written.get([]).append(path)
+    return path
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """Where a job writes its results: the ``chosen`` folder, or else a fresh one."""
     return chosen or fresh_folder(spark, "output")
@@ -49,15 +60,14 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into Parquet. For wide tables whose readers each need a few columns."""
     spark = rows.sparkSession
-    path = fresh_folder(spark, label)
+    path = intermediate_folder(spark, label)
     rows.write.parquet(path)
-    _written.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
-    """A block at whose end the tables that :func:`materialize` made within it are removed, and nothing else.
+    """A block at whose end the intermediate results that were written within it are removed, and nothing else.
 
     It gives a ``keep`` function, which is ``materialize`` for a result that has to outlast the block.
     """
@@ -73,20 +83,22 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFram
             file_system.delete(location, True)
 
 
+def cleans_up(
+    job: Callable[Concatenate[SparkSession, Arguments], Result],
+) -> Callable[Concatenate[SparkSession, Arguments], Result]:
+    """Run a job in a :func:`scratch` block. Only for jobs whose result reads none of their intermediate tables."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Arguments.args, **options: Arguments.kwargs) -> Result:
+        with scratch(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint. For narrow tables that are read whole."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once and hold them for the length of a block. Lost parts are recomputed from their lineage."""
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()

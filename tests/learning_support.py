@@ -4,11 +4,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from hitcurve.learning.classifiers import STANDARD_MODELS
 from hitcurve.learning.examples import Examples, Split
 from hitcurve.sources.tables import local_table
 
 HOLD_OUT = Split(fold=1, train=(0,), test=1)
 
+# For tests of what a job does around its fits.
+QUICK_MODELS = {name: STANDARD_MODELS[name] for name in ("naive_bayes", "decision_tree", "logistic")}
+
 
 def examples_of(spark, x, y, blocks, splits=(HOLD_OUT,)) -> Examples:
     """Examples from a feature matrix. Entry ids are the row numbers."""

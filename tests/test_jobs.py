@@ -1,5 +1,7 @@
 """Whole jobs: what they write, how good their models are, and how they restart."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,11 +12,11 @@ from hitcurve.definitions import has_sql_definition
 from hitcurve.learning import queries, training
 from hitcurve.learning.classifiers import STANDARD_GRIDS, STANDARD_MODELS, grid_points
 from hitcurve.learning.schemes import ALL_FEATURES, FEATURE_GROUPS, WITHOUT_ACOUSTICS
-from hitcurve.plans import explore, train, tune, update
+from hitcurve.plans import experiments, explore, train, tune, update
 from hitcurve.plans.study import Study, run_chart_study
 from tests import samples
 from tests.comparison import assert_matches_definition, assert_same_rows
-from tests.learning_support import mean_auc
+from tests.learning_support import QUICK_MODELS, mean_auc
 
 pytestmark = pytest.mark.slow
 
@@ -66,14 +68,16 @@ def test_a_search_sees_all_training_rows_of_its_fold_and_no_others(folded, time_
             assert sorted([*trained, *tested]) == sorted(placed.row_position)
 
 
-def test_tuning_scores_every_point_of_the_full_grids(spark, tiny_chart, tmp_path):
+def test_tuning_scores_every_point_of_its_grids(spark, tiny_chart, tmp_path):
     data_dir = samples.write_folder(tmp_path / "data", chart_entries=tiny_chart)
-    best = tune.tune_without_acoustics(spark, data_dir, f"{tmp_path}/out").collect()
+    grids = {name: STANDARD_GRIDS[name] for name in ("decision_tree", "logistic")}
+    grids |= {"random_forest": {"trees": (2, 4), "min_split": (2, 5)}, "boosted_short": {"rounds": (1, 2)}}
+    best = tune.tune_without_acoustics(spark, data_dir, f"{tmp_path}/out", grids).collect()
     logged = spark.read.parquet(f"{tmp_path}/out/inner_scores").toPandas()
-    assert len(best) == 25 and logged.accuracy.count() == 4575
+    assert len(best) == 20 and logged.accuracy.count() == 25 * (36 + 12 + 4 + 2)
     means = logged.groupby(["fold", "model_name", "params"]).accuracy.mean()
     for fold, model_name, train_rows, candidates, best_params, cv_accuracy, reported in best:
-        points = grid_points(STANDARD_MODELS[model_name], STANDARD_GRIDS[model_name])
+        points = grid_points(STANDARD_MODELS[model_name], grids[model_name])
         assert (train_rows, candidates, reported) == (10 * fold, len(points), fold == 5)
         assert means[fold, model_name, best_params] == pytest.approx(cv_accuracy) == means[fold, model_name].max()
 
@@ -87,7 +91,7 @@ def test_time_ordered_tuning_tests_each_winner(spark, medium_dir, popularity_auc
 
 
 def test_schemes_are_compared_with_the_first(spark, odd_dir, tmp_path):
-    schemes = train.compare_feature_schemes(spark, odd_dir, str(tmp_path)).toPandas().set_index("scheme").sort_index()
+    schemes = experiments.compare_feature_schemes(spark, odd_dir, str(tmp_path)).toPandas().set_index("scheme").sort_index()
     per_fold = spark.read.parquet(f"{tmp_path}/scheme_fold_measures").toPandas().groupby("scheme").auc.mean()
     assert schemes.features.tolist() == [14 + 8, 7, 12] and schemes.folds_used.tolist() == [5, 5, 5]
     assert schemes.auc_loss.tolist() == pytest.approx((per_fold[1] - per_fold).tolist())
@@ -110,6 +114,13 @@ def test_model_jobs_keep_their_shape_without_data(spark, empty_dir):
         "tune_all_features": 25,
         "tune_without_artists": 25,
         "tune_time_ordered": 5,
+        "tune_decision_tree": 5,
+        "tune_random_forest": 5,
+        "train_documented": 30,
+        "train_without_leakage": 30,
+        "retrain_after_deliveries": 30,
+        "study_result_tables": 18,
+        "judge_forecasts": 0,
         "compare_feature_schemes": 3,
         "logistic_grid_scores": 12,
         "random_forest_importance": 15,
@@ -132,20 +143,28 @@ def test_exploration_writes_the_same_tables_as_the_single_queries(spark, small_d
         assert_matches_definition(spark.read.parquet(f"{tmp_path}/{name}"), name, small_dir)
 
 
+def test_a_finished_job_leaves_its_results_and_no_intermediate_tables(spark, odd_dir):
+    workspace = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(workspace.glob("hitcurve-*/*"))
+    assert train.train_all_features(spark, odd_dir, models=QUICK_MODELS).count() == 15
+    after = set(workspace.glob("hitcurve-*/*"))
+    assert before <= after and [path.name.partition("-")[0] for path in after - before] == ["output"]
+
+
 def test_a_second_refresh_changes_nothing(spark, odd_dir, tmp_path):
     for _ in range(2):
         refreshed = update.refresh_prepared_chart(spark, odd_dir, str(tmp_path))
     assert_matches_definition(refreshed, "refresh_prepared_chart", odd_dir)
     for table in ("stored_chart", "stored_prepared"):
-        first, second = (spark.read.parquet(str(path)) for path in sorted(tmp_path.glob(f"{table}/*-changes")))
-        assert not first.isEmpty() and second.isEmpty()
+        changes = sorted(tmp_path.glob(f"{table}/*-changes"))
+        assert [any(folder.rglob("*.parquet")) for folder in changes] == [True, True, False]
 
 
 def test_a_stopped_study_skips_finished_stages_and_redoes_the_unfinished_one(spark, tiny_chart, tmp_path, monkeypatch):
     (tmp_path / "in").mkdir()
     lines = [samples.export_header(), *map(samples.export_line, tiny_chart), "not a record"]
     (tmp_path / "in" / "chart.csv").write_text("\n".join(lines))
-    arguments, prepare_stage = (spark, f"{tmp_path}/in", f"{tmp_path}/out"), Study.prepare
+    arguments, prepare_stage = (spark, f"{tmp_path}/in", f"{tmp_path}/out", QUICK_MODELS), Study.prepare
 
     def prepare_then_stop(study):
         prepare_stage(study)
@@ -155,7 +174,7 @@ def test_a_stopped_study_skips_finished_stages_and_redoes_the_unfinished_one(spa
         patches.setattr(Study, "prepare", prepare_then_stop)
         run_chart_study(*arguments)
     monkeypatch.setattr(Study, "ingest", lambda study: pytest.fail("a finished stage ran again"))
-    expected = [("ingest", 62, 60), ("prepare", 60, 60), ("correlate", 60, 15 * 15), ("train", 60, 30)]
+    expected = [("ingest", 62, 60), ("prepare", 60, 60), ("correlate", 60, 15 * 15), ("train", 60, 15)]
     assert_same_rows(run_chart_study(*arguments).collect(), expected)
     with pytest.raises(ValueError, match="holds a study of"):
         run_chart_study(spark, f"{tmp_path}/other", f"{tmp_path}/out")

@@ -84,7 +84,7 @@ def test_naive_bayes_gives_the_prior_when_no_feature_varies(spark):
 def test_the_svm_is_linear_and_close_to_its_minimum(folded):
     examples = folded.outer(ALL_FEATURES, [5])
     (split,) = examples.splits
-    fitted = estimators.fit(examples.in_blocks(split.train), LinearSvm())
+    fitted = estimators.fit(examples, split, LinearSvm())
     x, y = as_arrays(examples, split.train)
     signed = np.column_stack([x, np.ones(len(x))]) * (2 * y - 1)[:, None]
 

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from hitcurve.catalog import catalog
 from hitcurve.explore import longevity
 from hitcurve.features import artists, popularity
+from hitcurve.features.modelling_table import kept_rows
+from hitcurve.ingest import validation
 from hitcurve.ingest.lines import FIELD_COUNTS, route_lines
 from hitcurve.operators.ordering import with_running_totals
 from hitcurve.session import session_settings
 from hitcurve.sources.tables import chart_entries, chart_lines
+from tests import samples
 
 SMALL_SKEW_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -84,6 +87,23 @@ def test_queries_scan_once_and_shuffle_no_more_than_needed(spark, small_dir, nam
     assert "Python" not in plan and "Join" not in plan
 
 
+def test_wide_rows_cross_three_shuffles_in_preparation_and_none_by_line_up(spark, small_dir):
+    chart = chart_entries(spark, small_dir)
+    with session_settings(spark, SMALL_SKEW_LIMITS):
+        wide, narrow = plan_of(kept_rows(chart)), plan_of(artists.song_artist_points(chart))
+    # Credit, song day and artist for the rows; the other four move one row per artist.
+    assert (wide.count("FileScan"), wide.count("Exchange")) == (1, 7) and "artists" not in wide
+    assert (narrow.count("FileScan"), narrow.count("Exchange")) == (2, 6) and "danceability" not in narrow
+
+
+def test_validation_splits_a_credit_that_holds_a_third_of_the_rows(spark, hot_chart):
+    filled = {name: F.lit(value) for name, value in samples.entry(0).items() if name not in hot_chart.columns}
+    with session_settings(spark, SMALL_SKEW_LIMITS):
+        failures = validation.failing_rows(hot_chart.withColumns(filled))
+        assert failures.toArrow().num_rows == 120_000 - 5001
+    assert "skew=true" in plan_of(failures)
+
+
 def test_copies_collapse_before_each_shuffle_of_the_deduplication(spark, small_dir):
     plan = plan_of(catalog()["song_day_rows"](spark, small_dir))
     assert len(re.findall(r"Exchange .*\n.*partial_min_by", plan)) == 2

@@ -1,5 +1,6 @@
 """Readers, writers, the keyed table and the shared workspace."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,14 +8,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hitcurve.concurrency import run_concurrently
 from hitcurve.features.modelling_table import prepare
 from hitcurve.session import session_settings
 from hitcurve.sources.exports import read_lines
+from hitcurve.sources.files import exists
 from hitcurve.sources.keyed_table import KeyedTable
 from hitcurve.sources.prepared import PREPARED, read_prepared, write_prepared
 from hitcurve.sources.schemas import CHART_ENTRIES, DOUBLE, STRING, schema_of
 from hitcurve.sources.tables import local_table, read_chart, write_table
-from hitcurve.workspace import materialize, shared_folder
+from hitcurve.workspace import materialize, scratch, shared_folder
 from tests import samples
 from tests.comparison import assert_same_rows
 
@@ -87,13 +90,30 @@ def test_upserts_replace_by_key_also_across_compactions(spark, table):
         expected[key] = float(version)
         assert_same_rows(table.read().collect(), list(expected.items()))
     assert table.version() == 5
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {
+    assert {Path(file).parents[1].name for file in table.read().inputFiles()} == {
         "0000000003-snapshot",
         "0000000004-changes",
         "0000000005-changes",
     }
 
 
+def test_a_small_change_reads_and_rewrites_only_its_own_partitions(spark, table):
+    table = replace(table, partitioning="length(key)")
+    table.upsert(pairs(spark, ("a", 0.0), ("b", 0.0), ("cc", 0.0), ("ddd", 0.0), (None, 0.0)))
+    before = set(Path(table.path).rglob("*.parquet"))
+    for value in (1.0, 2.0, 3.0):
+        table.upsert(pairs(spark, ("a", value)))
+    written = set(Path(table.path).rglob("*.parquet")) - before
+    assert {path.parent.name for path in written} == {"part=1"} and any("snapshot" in str(path) for path in written)
+
+    found = table.lookup(pairs(spark, ("a", None), (None, None), ("absent", None)))
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"part=0", "part=1"}
+    assert_same_rows(found.collect(), [("a", 3.0), (None, 0.0)])
+    assert table.read().count() == 5
+    with pytest.raises(ValueError, match="is partitioned by"):
+        replace(table, partitioning="0").read()
+
+
 def test_a_replayed_change_is_skipped(spark, table):
     for version, value in [(0, 1.0), (1, 2.0), (1, 3.0), (0, 4.0)]:
         table.upsert(pairs(spark, ("a", value)), version)
@@ -105,7 +125,7 @@ def test_an_unfinished_change_is_invisible_and_is_redone(spark, table):
     with pytest.raises(PySparkException, match="lost executor"):
         table.upsert(table.read().withColumn("value", F.raise_error(F.lit("lost executor")).cast("double")))
     unmarked = pairs(spark, ("half", 0.5)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{table.path}/0000000001-changes", mode="append")
+    unmarked.parquet(f"{table.path}/0000000001-changes/part=0", mode="append")
     assert_same_rows(table.read().collect(), [("a", 1.0)])
     table.upsert(pairs(spark, ("b", 2.0)))
     assert_same_rows(table.read().collect(), [("a", 1.0), ("b", 2.0)])
@@ -125,6 +145,15 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scratch_block_removes_what_was_written_in_it_and_nothing_else(spark):
+    earlier = materialize(spark.range(1), "earlier")
+    with scratch(spark) as keep:
+        (in_thread,) = run_concurrently(spark, lambda: materialize(earlier, "step"))
+        result = keep(in_thread, "result")
+    assert earlier.count() == result.count() == 1
+    assert not any(exists(spark, path) for path in in_thread.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

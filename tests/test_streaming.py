@@ -8,13 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from hitcurve.definitions import sql_definition
 from hitcurve.learning.forecast import PopularityModel
+from hitcurve.sources import files
 from hitcurve.sources.keyed_table import KeyedTable
 from hitcurve.streaming import queries
 from tests import samples
 from tests.comparison import assert_matches_definition, connect
 
 SOURCES = {
-    queries.stream_ingest_chart_files: "chart_lines",
     queries.stream_first_credits: "chart_entries",
     queries.stream_upsert_deliveries: "chart_deliveries",
     queries.stream_monthly_band_trends: "chart_entries",
@@ -31,41 +31,50 @@ def arrivals(table, parts):
     return [{table: rows[part::parts]} for part in range(parts)]
 
 
-@pytest.mark.parametrize("job", SOURCES, ids=lambda job: job.__name__)
-def test_three_runs_over_arriving_files_give_the_batch_result(spark, tmp_path, job):
-    for arrival in arrivals(SOURCES[job], 3):
-        data_dir = samples.write_folder(tmp_path / "data", **arrival)
-        result = job(spark, data_dir, f"{tmp_path}/out")
-    assert_matches_definition(result, job.__name__, data_dir)
-
-
-@pytest.mark.parametrize(
-    "job",
-    [queries.stream_first_credits, queries.stream_upsert_deliveries, queries.stream_artist_standing],
-    ids=lambda job: job.__name__,
-)
-def test_a_stop_after_each_write_of_a_batch_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, job):
-    upsert, stopped_after = KeyedTable.upsert, set()
-
-    def upsert_then_stop(table, rows, version=None):
-        upsert(table, rows, version)
-        if version == 1 and table.path not in stopped_after:
-            stopped_after.add(table.path)
+@pytest.fixture
+def run_with_stops(spark, tmp_path, monkeypatch):
+    """Run a job after each of three arrivals. In the second batch it is stopped before and after its table commits."""
+    publish, stops = files.publish_text, ["after", "before"]
+
+    def publish_or_stop(spark, path, text):
+        stop = stops.pop() if stops and path.endswith("01.json") else None
+        if stop != "before":
+            publish(spark, path, text)
+        if stop:
             raise RuntimeError("stopped for the test")
 
-    def run_until_done(data_dir):
+    def run_until_done(job, data_dir):
         try:
             return job(spark, data_dir, f"{tmp_path}/out")
         except StreamingQueryException as stop:
             assert "stopped for the test" in str(stop)
-            return run_until_done(data_dir)
+            return run_until_done(job, data_dir)
+
+    def run(job, table):
+        for arrival in arrivals(table, 3):
+            result = run_until_done(job, samples.write_folder(tmp_path / "data", **arrival))
+        assert not stops
+        return result
+
+    monkeypatch.setattr(files, "publish_text", publish_or_stop)
+    return run
+
+
+@pytest.mark.parametrize("job", SOURCES, ids=lambda job: job.__name__)
+def test_arriving_files_give_the_batch_result_despite_stops(run_with_stops, tmp_path, job):
+    assert_matches_definition(run_with_stops(job, SOURCES[job]), job.__name__, f"{tmp_path}/data")
+
 
-    monkeypatch.setattr(KeyedTable, "upsert", upsert_then_stop)
-    for arrival in arrivals(SOURCES[job], 3):
+def test_ingestion_that_stops_between_writing_and_committing_a_batch_doubles_nothing(spark, tmp_path):
+    for batch, arrival in enumerate(arrivals("chart_lines", 3)):
         data_dir = samples.write_folder(tmp_path / "data", **arrival)
-        result = run_until_done(data_dir)
-    assert stopped_after
-    assert_matches_definition(result, job.__name__, data_dir)
+        result = queries.stream_ingest_chart_files(spark, data_dir, f"{tmp_path}/out")
+        # Without its commit marker, the batch looks as if the stream had stopped right after writing it.
+        markers = list(tmp_path.glob(f"out/ingested_checkpoint/commits/*{batch}*"))
+        assert markers
+        for marker in markers:
+            marker.unlink()
+    assert_matches_definition(result, "stream_ingest_chart_files", data_dir)
 
 
 def test_a_table_that_has_lost_its_checkpoint_is_refused(spark, odd_dir, tmp_path):
@@ -80,11 +89,9 @@ def test_a_missing_source_is_an_error_and_not_an_empty_stream(spark, tmp_path):
         queries.stream_first_credits(spark, str(tmp_path))
 
 
-def test_deliveries_are_scored_once_from_the_stored_charts_history(spark, tmp_path):
+def test_deliveries_are_scored_once_from_the_stored_charts_history(spark, tmp_path, run_with_stops):
     data_dir = samples.write_folder(tmp_path / "data", chart_entries=samples.odd_tables()["chart_entries"])
-    for arrival in arrivals("chart_deliveries", 2):
-        samples.write_folder(tmp_path / "data", **arrival)
-        scored = queries.stream_score_deliveries(spark, data_dir, f"{tmp_path}/out")
+    scored = run_with_stops(queries.stream_score_deliveries, "chart_deliveries")
     assert_matches_definition(scored.drop("score"), "delivery_features", data_dir)
 
     model = PopularityModel.load(spark, f"{tmp_path}/out/published/model")
