@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hitcurve.llm.adaptive_prefixes import Similarity, ordered_sets
 from hitcurve.llm.arrays import distinct, find, unroll
@@ -28,6 +29,11 @@ from hitcurve.workspace import materialize, scratch
 # Each set weighs this much beyond its tokens, which limits the number of sets in a block as well.
 _SET_WEIGHT = 128
 
+_PAIRS = "left_id bigint, right_id bigint, jaccard double"
+
+# Makes result columns of the links of a pair of blocks: ``component`` and ``copies`` at both ends, and the similarity.
+Report = Callable[[pa.Table, pa.Table, np.ndarray], tuple]
+
 
 class SimilarPairs(NamedTuple):
     """``members`` gives each ``doc_id`` its ``n_shingles`` and, as ``class_id``, the smallest id with the same set.
@@ -47,12 +53,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     with scratch(docs.sparkSession) as keep, shuffles_released(docs.sparkSession):
         sets, classes = _sets_and_classes(docs, similarity)
-        joined = classes.where("reach > copies").withColumn("component", F.col("doc_id"))
-        joined = _connect(joined, sets, _closest_blocks, similarity)
+        joined = _connect(_joinable(classes), sets, _closest_blocks, similarity)
         joined = _connect(_large_components_apart(joined, similarity), sets, _candidate_blocks, similarity)
 
         roots = classes.join(joined.select("digest", "component"), "digest", "left")
-        return keep(_members(sets, roots, F.coalesce("component", "doc_id"), "component_id"), "groups")
+        return keep(_members(sets, roots, component_id=F.coalesce("component", "doc_id")), "groups")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -63,25 +68,36 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
     """All links between different sets. Their number grows with the square of a group of near copies."""
+
+    def report(left: pa.Table, right: pa.Table, jaccard: np.ndarray) -> tuple:
+        ends = np.array([left["component"], right["component"]])
+        return ends.min(axis=0), ends.max(axis=0), jaccard
+
     with scratch(docs.sparkSession) as keep, shuffles_released(docs.sparkSession):
         sets, classes = _sets_and_classes(docs, similarity)
-        blocks = _blocks(classes.where("reach > copies").withColumn("component", F.col("doc_id")), sets, similarity)
-        pairs = (
-            _links(blocks, _candidate_blocks(blocks), similarity, spanning=False)
-            .groupBy(F.least("left", "right").alias("left_id"), F.greatest("left", "right").alias("right_id"))
-            .agg(F.max("jaccard").alias("jaccard"))
-        )
-        return SimilarPairs(keep(_members(sets, classes, F.col("doc_id"), "class_id"), "members"), keep(pairs, "pairs"))
+        blocks = _blocks(_joinable(classes), sets, similarity)
+        pairs = _links(blocks, _candidate_blocks(blocks), similarity, report, _PAIRS)
+        return SimilarPairs(keep(_members(sets, classes, class_id=F.col("doc_id")), "members"), keep(pairs, "pairs"))
 
 
-def count_links(found: SimilarPairs) -> DataFrame:
-    """The members with ``n_links``: the number of other rows that are similar to each, its copies included."""
-    copies = found.members.groupBy("class_id").agg(F.count("*").alias("copies"))
-    ends = found.pairs.select("left_id", "right_id")
-    partners = ends.union(ends.select("right_id", "left_id")).toDF("id", "class_id").join(copies, "class_id")
-    counted = partners.select("id", "copies").union(copies.select("class_id", F.col("copies") - 1))
-    totals = counted.groupBy("id").agg(F.sum("copies")).toDF("class_id", "n_links")
-    return found.members.join(materialize(totals, "link-counts"), "class_id").select(*found.members.columns, "n_links")
+def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The members of :func:`similar_pairs` with ``n_links``: how many other rows are similar, copies included.
+
+    Links are counted within each pair of blocks and never become rows. But every one has to be verified, so the
+    work grows with the square of a group of near copies, unlike that of :func:`near_duplicate_groups`.
+    """
+
+    def report(left: pa.Table, right: pa.Table, _: np.ndarray) -> tuple:
+        classes, ends = np.unique(np.concatenate([left["component"], right["component"]]), return_inverse=True)
+        return classes, np.bincount(ends, np.concatenate([right["copies"], left["copies"]])).astype(np.int64)
+
+    with scratch(docs.sparkSession) as keep, shuffles_released(docs.sparkSession):
+        sets, classes = _sets_and_classes(docs, similarity)
+        blocks = _blocks(_joinable(classes), sets, similarity)
+        counts = _links(blocks, _candidate_blocks(blocks), similarity, report, "doc_id bigint, partners bigint")
+        counted = classes.join(counts.groupBy("doc_id").agg(F.sum("partners").alias("partners")), "doc_id", "left")
+        n_links = F.zeroifnull("partners") + F.col("copies") - 1
+        return keep(_members(sets, counted, class_id=F.col("doc_id"), n_links=n_links).fillna(0), "link-counts")
 
 
 def _sets_and_classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -95,22 +111,31 @@ def _sets_and_classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFram
     return sets, materialize(classes, "classes")
 
 
-def _members(sets: DataFrame, classes: DataFrame, label: Column, name: str) -> DataFrame:
-    """Every document with the ``label`` of its class, or with its own id if it is in none."""
+def _joinable(classes: DataFrame) -> DataFrame:
+    """The classes with a prefix token that isn't only in their own copies, each as a ``component`` of its own."""
+    return classes.where("reach > copies").withColumn("component", F.col("doc_id"))
+
+
+def _members(sets: DataFrame, classes: DataFrame, **labels: Column) -> DataFrame:
+    """Every document with the ``labels`` of its class. One that is in no class has its own id as the first."""
     # Written first, so that the join starts from two plain shuffles, where Spark splits a class with many copies.
-    labels = materialize(classes.select("digest", label.alias(name)), "labels")
+    labelled = materialize(classes.withColumns(labels).select("digest", *labels), "labels")
     documents = sets.select("doc_id", F.col("size").alias("n_shingles"), "digest")
-    alone = documents.where(F.col("digest").isNull()).withColumn(name, F.col("doc_id"))
-    return documents.join(labels, "digest").unionByName(alone).drop("digest")
+    alone = documents.where(F.col("digest").isNull()).withColumn(next(iter(labels)), F.col("doc_id"))
+    return documents.join(labelled, "digest").unionByName(alone, allowMissingColumns=True).drop("digest")
 
 
 def _connect(
     classes: DataFrame, sets: DataFrame, choose: Callable[[DataFrame], DataFrame], similarity: Similarity
 ) -> DataFrame:
     """The classes with each ``component`` merged into those it has links with, in the block pairs of ``choose``."""
+
+    def report(left: pa.Table, right: pa.Table, _: np.ndarray) -> tuple:
+        return spanning_links(left["component"].to_numpy(), right["component"].to_numpy())
+
     with scratch(sets.sparkSession) as keep:
         blocks = _blocks(classes, sets, similarity)
-        roots = connected_components(_links(blocks, choose(blocks), similarity, spanning=True))
+        roots = connected_components(_links(blocks, choose(blocks), similarity, report, "node bigint, root bigint"))
         merged = classes.join(roots.withColumnRenamed("node", "component"), "component", "left")
         return keep(merged.withColumn("component", F.coalesce("root", "component")).drop("root"), "classes")
 
@@ -139,12 +164,12 @@ def _blocks(classes: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     def prefix_tokens(length: str) -> Column:
         return F.array_distinct(F.flatten(F.transform("members", lambda one: F.slice(one["tokens"], 1, one[length]))))
 
-    member = F.struct("component", "size", "matches", "probe_length", "index_length", "tokens")
+    member = F.struct("component", "copies", "size", "matches", "probe_length", "index_length", "tokens")
     mixed = F.array_min("members.component") != F.array_max("members.component")
     blocks = (
-        sets.join(placed.select("doc_id", "digest", "component", block.alias("block")), ["doc_id", "digest"])
+        sets.join(placed.select("doc_id", "digest", "component", "copies", block.alias("block")), ["doc_id", "digest"])
         .groupBy("block")
-        .agg(F.collect_list(member).alias("members"), F.min("matches").alias("matches"))
+        .agg(F.collect_set(member).alias("members"), F.min("matches").alias("matches"))
         .withColumns(
             {
                 "probed": prefix_tokens("probe_length"),
@@ -187,19 +212,16 @@ def _candidate_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _links(blocks: DataFrame, chosen: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
-    """The links between components, ``left`` and ``right``, within each block and across the ``chosen`` pairs.
-
-    If ``spanning``, only enough of them to connect the same components. Otherwise all, with their ``jaccard``.
-    """
-    columns = {"left": "bigint", "right": "bigint"} | ({} if spanning else {"jaccard": "double"})
+def _links(blocks: DataFrame, chosen: DataFrame, similarity: Similarity, report: Report, schema: str) -> DataFrame:
+    """What ``report`` makes of the links between components, within each block and across the ``chosen`` pairs."""
+    names = StructType.fromDDL(schema).names
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for left, right in zip(*batch.columns):
-                links = _similar(left.values, (right if right.is_valid else left).values, similarity)
-                if len(links[0]):
-                    yield pa.record_batch(list(spanning_links(*links[:2]) if spanning else links), list(columns))
+                *ends, jaccard = _similar(left.values, right.values, similarity)
+                if len(jaccard):
+                    yield pa.record_batch(list(report(*ends, jaccard)), names)
 
     members = blocks.select("block", "members")
     across = (
@@ -212,22 +234,23 @@ def _links(blocks: DataFrame, chosen: DataFrame, similarity: Similarity, spannin
     )
     within = blocks.where("mixed").select(F.col("members").alias("left"))
     tiles = across.unionByName(within, allowMissingColumns=True)
-    return tiles.mapInArrow(verify, ", ".join(map(" ".join, columns.items())))
+    return tiles.mapInArrow(verify, schema)
 
 
-def _similar(left: pa.StructArray, right: pa.StructArray, similarity: Similarity) -> tuple[np.ndarray, ...]:
-    """The components of the similar pairs of two blocks' members, and the Jaccard similarity of each pair."""
+def _similar(left: pa.StructArray, other: pa.StructArray | None, similarity: Similarity) -> tuple:
+    """Each link between the members of two blocks, or within one, as the arguments of a :data:`Report`."""
+    right = left if other is None else other
 
     def column(name: str) -> tuple[np.ndarray, np.ndarray]:
         return left.field(name).to_numpy(), right.field(name).to_numpy()
 
-    share, sizes, components = similarity.share, column("size"), column("component")
+    share, sizes = similarity.share, column("size")
     tokens = [[member.values.to_numpy() for member in side.field("tokens")] for side in (left, right)]
     prefixes = [[own[:length] for own, length in zip(*side)] for side in zip(tokens, column("probe_length"))]
     candidates = (
         (_overlaps(*prefixes) >= np.minimum.outer(*column("matches")))
         & (np.minimum.outer(*sizes) * share.denominator >= np.maximum.outer(*sizes) * share.numerator)
-        & np.not_equal.outer(*components)
+        & (np.less if other is None else np.not_equal).outer(*column("component"))
     )
 
     rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
@@ -235,8 +258,9 @@ def _similar(left: pa.StructArray, right: pa.StructArray, similarity: Similarity
     if len(rows):
         common[np.ix_(rows, columns)] = _overlaps([tokens[0][k] for k in rows], [tokens[1][k] for k in columns])
     union = np.add.outer(*sizes) - common
-    rows, columns = linked = np.nonzero(candidates & (common * share.denominator >= union * share.numerator))
-    return components[0][rows], components[1][columns], common[linked] / union[linked]
+    linked = np.nonzero(candidates & (common * share.denominator >= union * share.numerator))
+    ends = (pa.table({name: side.field(name) for name in ("component", "copies")}) for side in (left, right))
+    return *map(pa.Table.take, ends, linked), common[linked] / union[linked]
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
