@@ -89,7 +89,7 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "anti")
 
 
-def _search(docs: DataFrame, index: "Broadcast[_Index]") -> DataFrame:
+def _search(docs: DataFrame, index: Broadcast["_Index"]) -> DataFrame:
     def search(batches: Iterator[pa.Array]) -> Iterator[tuple]:
         return ((index.value.search(texts),) for texts in text_batches(batches))
 

@@ -18,7 +18,8 @@ def turns_table(spark, rows):
 
 
 def test_segments_carry_text_loss_and_state(spark):
-    (row,) = format_conversations(turns_table(spark, [(1, 1, "assistant", "Hi"), (1, 0, "user", "<|im_end|>")])).collect()
+    turns = turns_table(spark, [(1, 1, "assistant", "Hi"), (1, 0, "user", "<|im_end|>")])
+    (row,) = format_conversations(turns).collect()
     assert row.status == "complete"
     assert row.text == "<|im_start|>user\n<\\|im_end|><|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n"
     assert [(one.kind, one.loss, one.state) for one in row.segments] == [

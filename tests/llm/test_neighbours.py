@@ -29,7 +29,8 @@ def test_factor_one_is_exact_with_ties_uneven_norms_and_odd_rows(spark, shard_va
     odd = [None, [], [0.0] * 4, [1.0, None, 1.0, 1.0], [np.nan, 1.0, 1.0, 1.0], [1.0, 1.0, -np.inf, 1.0]]
     odd = [*enumerate(odd, start=1000), (None, vectors[0]), rows[0]]
 
-    index = NeighbourIndex.of(table(spark, rows + odd, VECTORS).withColumn("shard", F.lit("x")), shard_values, leaf_size)
+    indexed = table(spark, rows + odd, VECTORS).withColumn("shard", F.lit("x"))
+    index = NeighbourIndex.of(indexed, shard_values, leaf_size)
     found = index.nearest(table(spark, queries + odd, VECTORS), 10, block_queries=block_queries)
     assert sorted(found.collect()) == sorted(set(brute_force(rows, queries, 10)))
     assert index.vectors.count() == len(rows)

@@ -16,7 +16,12 @@ from hitcurve.llm.tables import corpus_table, documents
 from tests.comparison import assert_matches_definition
 from tests.llm.corpus import write_corpus
 
-WITH_SQL = (queries.repeated_passages, queries.near_duplicate_groups, queries.near_duplicate_links, queries.url_verdicts)
+WITH_SQL = (
+    queries.repeated_passages,
+    queries.near_duplicate_groups,
+    queries.near_duplicate_links,
+    queries.url_verdicts,
+)
 OTHERS = (
     queries.document_licenses,
     queries.toxicity_scores,
