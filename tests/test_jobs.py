@@ -91,7 +91,7 @@ def test_time_ordered_tuning_tests_each_winner(spark, medium_dir, popularity_auc
 
 
 def test_schemes_are_compared_with_the_first(spark, odd_dir, tmp_path):
-    schemes = experiments.compare_feature_schemes(spark, odd_dir, str(tmp_path)).toPandas().set_index("scheme").sort_index()
+    schemes = experiments.compare_feature_schemes(spark, odd_dir, str(tmp_path)).orderBy("scheme").toPandas()
     per_fold = spark.read.parquet(f"{tmp_path}/scheme_fold_measures").toPandas().groupby("scheme").auc.mean()
     assert schemes.features.tolist() == [14 + 8, 7, 12] and schemes.folds_used.tolist() == [5, 5, 5]
     assert schemes.auc_loss.tolist() == pytest.approx((per_fold[1] - per_fold).tolist())
