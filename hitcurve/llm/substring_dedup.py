@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitcurve.llm.arrays import balanced_slices, byte_lengths, list_offsets, offsets_of, run_starts
+from hitcurve.llm.arrays import balanced_slices, byte_lengths, list_offsets, offsets_of, run_starts, scramble
 from hitcurve.llm.buckets import BUCKET_BYTES, Buckets, pack, unpack
 from hitcurve.llm.frames import BATCH_BYTES, annotate, shuffles_released, unused_name
 from hitcurve.llm.lempel_ziv import Reference
@@ -71,6 +71,9 @@ def _block_links(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     """
     buckets = Buckets.for_text(texts, bucket_bytes)
 
+    def by_document(links: np.ndarray) -> pa.Table:
+        return pack(links, buckets.of(scramble(links["doc"])))
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in balanced_slices(byte_lengths(batch["text"]), bucket_bytes):
@@ -78,24 +81,22 @@ def _block_links(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
                 earliest, links = _link_repeats(windows)
                 for settled, packed in (
                     (False, pack(windows[earliest], buckets.of(second_hashes[earliest]))),
-                    (True, pack(links, links["doc"] % buckets.count)),
+                    (True, by_document(links)),
                 ):
                     yield from packed.append_column("settled", pa.repeat(settled, len(packed))).to_batches()
 
     def look_up(bucket: pa.Table) -> pa.Table:
         _, links = _link_repeats(unpack(bucket["records"].filter(pc.invert(bucket["settled"])), _WINDOW))
-        links = np.concatenate([links, unpack(bucket["records"].filter(bucket["settled"]), _LINK)])
-        return pa.table({name: links[name].copy() for name in _LINK.names})
+        return by_document(np.concatenate([links, unpack(bucket["records"].filter(bucket["settled"]), _LINK)]))
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        links = unpack(bucket["records"], _LINK)
+        return _one_per_block(*(links[name] for name in _LINK.names))
 
     # A task that runs again must form the same batches, or its output wouldn't fit the parts already read.
     indexed = texts.sortWithinPartitions("doc", "text").mapInArrow(index, "bucket int, records binary, settled boolean")
-    return (
-        buckets.group(indexed, "bucket")
-        .applyInArrow(look_up, "doc bigint, source bigint, first int, last int")
-        .groupBy("doc", "source", F.floor(F.col("first") / _BLOCK_STRIPES).alias("block"))
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .drop("block")
-    )
+    found = buckets.group(indexed, "bucket").applyInArrow(look_up, "bucket int, records binary")
+    return buckets.group(found, "bucket").applyInArrow(gather, "doc bigint, source bigint, first int, last int")
 
 
 def _windows(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,15 +121,21 @@ def _link_repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     earliest = np.ones(len(windows), bool)
     earliest[repeated] = repeated == original
 
-    doc, source, stripe = windows["doc"][repeated], windows["doc"][original], windows["stripe"][original]
-    links = (
-        pa.table({"doc": doc, "source": source, "block": stripe // _BLOCK_STRIPES, "stripe": stripe})
-        .filter(doc > source)
+    later = windows["doc"][repeated] > windows["doc"][original]
+    doc, source = windows["doc"][repeated[later]], windows[original[later]]
+    links = _one_per_block(doc, source["doc"], source["stripe"], source["stripe"])
+    return earliest, np.rec.fromarrays([column.to_numpy() for column in links.columns], _LINK)
+
+
+def _one_per_block(doc: np.ndarray, source: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Table:
+    """The links of a document to the same block, merged into one that spans all their stripes."""
+    return (
+        pa.table({"doc": doc, "source": source, "block": first // _BLOCK_STRIPES, "first": first, "last": last})
         .group_by(["doc", "source", "block"], use_threads=False)
-        .aggregate([("stripe", "min"), ("stripe", "max")])
-        .select(["doc", "source", "stripe_min", "stripe_max"])
+        .aggregate([("first", "min"), ("last", "max")])
+        .select(["doc", "source", "first_min", "last_max"])
+        .rename_columns(list(_LINK.names))
     )
-    return earliest, np.rec.fromarrays([column.to_numpy() for column in links.columns], _LINK)
 
 
 def _reference_blocks(docs: DataFrame, links: DataFrame, window: int) -> DataFrame:
