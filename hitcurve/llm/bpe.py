@@ -7,7 +7,7 @@ its other columns, unless they have the names of the new ones. A null text or li
 
 import json
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hitcurve.llm.arrays import as_lists, balanced_slices, byte_lengths, cut_bytes, list_offsets, offsets_of, text_bytes
 from hitcurve.llm.frames import annotate, broadcast, text_batches
 from hitcurve.llm.merges import MergeTable
-from hitcurve.llm.pieces import PIECE_BATCH_BYTES, cut_into_pieces, read_tokenizer
+from hitcurve.llm.pieces import PIECE_BATCH_BYTES, cut_into_pieces, read_tokenizer, safe_separators
 from hitcurve.llm.pretokenizer import Pretokenizer, byte_alphabet
 
 # How many bytes of words are merged together, and how many bytes of text or tokens make up one portion of results.
@@ -69,7 +69,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str | Path, batch_bytes: int = P
     return annotate(docs, "text", compute, "n_tokens bigint, packed_ids binary, decoded string")
 
 
-def _send_codec(rows: DataFrame, tokenizer_file: str | Path) -> "Broadcast[Codec]":
+def _send_codec(rows: DataFrame, tokenizer_file: str | Path) -> Broadcast["Codec"]:
     return broadcast(rows.sparkSession, Codec(json.loads(read_tokenizer(tokenizer_file))))
 
 
@@ -96,32 +96,36 @@ class Codec:
         self.special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         # Without a decoder, the library joins the vocabulary's entries by spaces, as they are spelled there.
-        self.separator = b"" if decoder else b" "
+        self.joiner = b"" if decoder else b" "
         byte_of = self.pretokenizer.byte_of if decoder else {}
         spelled = {
             number: bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
             for token, number in (ids | self.special_ids).items()
         }
         self.spellings = pa.array(map(spelled.get, range(max(spelled) + 1)), pa.large_binary())
+        self.cut_at = safe_separators(lambda texts, tried: list(self._encode_batch(texts, tried)))
 
-    def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+    def encode(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
         """The token ids of each text, in portions. The different pieces of a batch are encoded once."""
         for texts in batches:
-            different, numbers, offsets = cut_into_pieces(texts)
-            groups = list(balanced_slices(byte_lengths(different), _MERGE_BYTES)) or [slice(0, 0)]
-            encoded = pa.concat_arrays([self._encode_pieces(different[rows]) for rows in groups])
-            for rows in balanced_slices(byte_lengths(texts), _RESULT_SIZE):
-                borders = offsets[rows.start : rows.stop + 1]
-                yield _concatenated(encoded.take(numbers[borders[0] : borders[-1]]), borders - borders[0])
+            yield from self._encode_batch(texts, self.cut_at)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids. Bytes that form no character become U+FFFD."""
         flat = ids.flatten().fill_null(-1).to_numpy()
         spelled = self.spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self.spellings))))
         offsets = offsets_of(spelled.is_valid().to_numpy(zero_copy_only=False))[list_offsets(ids)]
-        joined = pc.binary_join(as_lists(offsets, spelled.drop_null()), pa.scalar(self.separator, pa.large_binary()))
+        joined = pc.binary_join(as_lists(offsets, spelled.drop_null()), pa.scalar(self.joiner, pa.large_binary()))
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
+    def _encode_batch(self, texts: pa.Array, cut_at: bytes) -> Iterator[pa.ListArray]:
+        different, numbers, offsets = cut_into_pieces(texts, cut_at)
+        groups = list(balanced_slices(byte_lengths(different), _MERGE_BYTES)) or [slice(0, 0)]
+        encoded = pa.concat_arrays([self._encode_pieces(different[rows]) for rows in groups])
+        for rows in balanced_slices(byte_lengths(texts), _RESULT_SIZE):
+            borders = offsets[rows.start : rows.stop + 1]
+            yield _concatenated(encoded.take(numbers[borders[0] : borders[-1]]), borders - borders[0])
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         words, ends, specials = [], [0], {}
         for piece in pieces.to_numpy(zero_copy_only=False):

@@ -1,6 +1,7 @@
 """What counting and encoding tokens share: tokenizer files, and cutting texts where no token can span the cut."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
@@ -14,6 +15,12 @@ PIECE_BATCH_BYTES = 12 << 20
 
 _MAX_TOKENIZER_BYTES = 64 << 20
 
+# Texts that come out differently when cut, under a tokenizer that joins words or treats the start of a text apart.
+_PROBES = (
+    *("one of the best", "as well as in the end", "it is 1 000 (or 2 000) . . . isn't it?", "été à la mer 東 京"),
+    *("one\nline", "end.\nStart", "a:\n- b\n1\n2", "{\n}\n'd", "東。\n京"),
+)
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
     """The tokenizer file ``name`` in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
@@ -38,21 +45,29 @@ class Pieces(NamedTuple):
     offsets: np.ndarray
 
 
-def cut_into_pieces(texts: pa.Array, at_spaces: bool = True) -> Pieces:
-    """Cut texts before every space that stands alone between two characters that aren't white space.
+def cut_into_pieces(texts: pa.Array, separators: bytes) -> Pieces:
+    """Cut texts before each of the ``separators`` that stands alone between two visible characters.
 
     Tokenizers that work word by word start a new word there, so the pieces have the same tokens as the whole. Each
-    different piece then needs encoding only once. Without ``at_spaces`` every text is one piece. Null is empty.
+    different piece then needs encoding only once. Without separators every text is one piece. Null is empty.
     """
     data, borders = text_bytes(texts)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[borders] = True
-    if at_spaces:
+    if separators:
         visible = (data > 0x20) & (data != 0x7F)
         # All white space beyond ASCII has one of these lead bytes, so no cut is made beside such a character.
         short, long = np.flatnonzero(data == 0xC2), np.flatnonzero((data >= 0xE1) & (data <= 0xE3))
         visible[np.concatenate([short, short + 1, long, long + 2])] = False
-        cuts[1:-2] |= (data[1:-1] == 0x20) & visible[:-2] & visible[2:] & ~cuts[2:-1]
+        alone = visible[:-2] & visible[2:] & ~cuts[2:-1]
+        for separator in separators:
+            cuts[1:-2] |= alone & (data[1:-1] == separator)
     cuts = np.flatnonzero(cuts)
     encoded = cut_bytes(data, cuts).view(pa.large_string()).dictionary_encode()
     return Pieces(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, borders))
+
+
+def safe_separators(tokenize: Callable[[pa.Array, bytes], list]) -> bytes:
+    """Space and line break, only space, or neither: the most at which cutting leaves the tokens of probes unchanged."""
+    probes = pa.array(_PROBES)
+    return next((tried for tried in (b" \n", b" ") if tokenize(probes, tried) == tokenize(probes, b"")), b"")

@@ -12,14 +12,11 @@ from tokenizers import Tokenizer
 
 from hitcurve.llm.arrays import balanced_slices, byte_lengths, offsets_of
 from hitcurve.llm.frames import annotate, text_batches
-from hitcurve.llm.pieces import PIECE_BATCH_BYTES, cut_into_pieces, read_tokenizer
+from hitcurve.llm.pieces import PIECE_BATCH_BYTES, cut_into_pieces, read_tokenizer, safe_separators
 
 # A library's encodings take some hundred times the memory of their text, so it gets little at a time.
 _ENCODE_BYTES = 64 << 10
 
-# Text on which a tokenizer that joins words, or treats the start of a text apart, counts differently when cut.
-_PROBE = "One of the best ways, as well as in the end: it is 1 000 (or 2 000) . . . isn't it? Été à la mer 東 京"
-
 
 def count_tokens(docs: DataFrame, tokenizer_file: str | Path, batch_bytes: int = PIECE_BATCH_BYTES) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` of each whole ``text``, without begin or end tokens, truncation or padding.
@@ -34,15 +31,15 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path, batch_bytes: int =
     """
     kind = Path(tokenizer_file).suffix
     content = read_tokenizer(tokenizer_file)
-    counter, probe = _Counter(kind, content), pa.array([_PROBE])
-    at_spaces = bool(counter.count(probe, at_spaces=True) == counter.count(probe, at_spaces=False))
+    counter = _Counter(kind, content)
+    separators = safe_separators(lambda texts, tried: counter.count(texts, tried).tolist())
     sent = docs.sparkSession.sparkContext.broadcast(content)
 
     def count(batches: Iterator[pa.Array]) -> Iterator[tuple]:
         # Spark gives a task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         loaded = _Counter(kind, sent.value)
-        return ((byte_lengths(texts), loaded.count(texts, at_spaces)) for texts in text_batches(batches, batch_bytes))
+        return ((byte_lengths(texts), loaded.count(texts, separators)) for texts in text_batches(batches, batch_bytes))
 
     return annotate(docs, "text", count, "n_bytes bigint, n_tokens bigint")
 
@@ -60,11 +57,11 @@ class _Counter:
         else:
             raise ValueError(f"a tokenizer file must end in .json or .model, not in {kind!r}")
 
-    def count(self, texts: pa.Array, at_spaces: bool) -> np.ndarray:
+    def count(self, texts: pa.Array, separators: bytes) -> np.ndarray:
         """The number of tokens of each text."""
-        different, numbers, offsets = cut_into_pieces(texts, at_spaces)
+        different, numbers, offsets = cut_into_pieces(texts, separators)
         # SentencePiece puts a space before whatever it gets, which stands in for the space that a cut left there.
-        adds_space = at_spaces and isinstance(self.tokenizer, SentencePieceProcessor)
+        adds_space = bool(separators) and isinstance(self.tokenizer, SentencePieceProcessor)
         lengths = self._lengths(different, skip=int(adds_space))[numbers]
         if adds_space:
             openers = offsets[:-1][np.diff(offsets) > 0]

@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from hitcurve.llm import bpe
 from hitcurve.llm.merges import MergeTable
@@ -45,7 +45,7 @@ def library_ids(path, texts):
 
 @given(st.lists(st.none() | st.lists(st.sampled_from(BITS)).map("".join)))
 def test_pieces_add_up_to_their_texts(texts):
-    different, numbers, offsets = cut_into_pieces(pa.array(texts, pa.string()))
+    different, numbers, offsets = cut_into_pieces(pa.array(texts, pa.string()), b" \n")
     pieces = different.take(numbers).to_pylist()
     assert ["".join(pieces[start:end]) for start, end in zip(offsets, offsets[1:])] == [text or "" for text in texts]
 
@@ -63,7 +63,8 @@ def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts_and_never_truncates(spa
     expected = len(tokenizer.encode("one two three four"))
     tokenizer.enable_truncation(2)
     tokenizer.save(str(tmp_path / "prefixed.json"))
-    assert count_tokens(table(spark, [(1, "one two three four")]), tmp_path / "prefixed.json").first().n_tokens == expected
+    counted = count_tokens(table(spark, [(1, "one two three four")]), tmp_path / "prefixed.json")
+    assert counted.first().n_tokens == expected
 
 
 @pytest.mark.parametrize("name", BPE_FILES)
@@ -75,7 +76,8 @@ def test_encoding_and_decoding_equal_the_library(spark, texts, name):
     stepwise = bpe.decode(bpe.encode(docs, path, batch_bytes=20_000), path)
     assert [row[2:] for row in sorted(stepwise.collect())] == list(zip(map(len, ids), ids, decoded))
     packed = [struct.pack(f"<{len(own)}I", *own) for own in ids]
-    assert [row[2:] for row in sorted(bpe.round_trip(docs, path).collect())] == list(zip(map(len, ids), packed, decoded))
+    at_once = bpe.round_trip(docs, path)
+    assert [row[2:] for row in sorted(at_once.collect())] == list(zip(map(len, ids), packed, decoded))
 
 
 def test_every_character_is_encoded_as_by_the_library(codec_and_library):
@@ -93,6 +95,17 @@ def test_any_ids_decode_as_by_the_library(codec_and_library, ids):
     assert codec.decode(lists) == ["", library.decode(ids, skip_special_tokens=False)]
 
 
+@pytest.mark.parametrize("pattern, cut_at", [(r"\s?\S+", b" \n"), (r" ?\S+\n?", b" "), (r"\S+\s?", b"")])
+def test_texts_are_cut_only_where_the_word_pattern_allows(pattern, cut_at):
+    library = Tokenizer.from_file(str(tokenizer_path(BPE_FILES[0])))
+    words = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+    library.pre_tokenizer = pre_tokenizers.Sequence([words, pre_tokenizers.ByteLevel(False, use_regex=False)])
+    library.normalizer = None
+    codec, text = bpe.Codec(json.loads(library.to_str())), "so ends.\nThe next line"
+    assert codec.cut_at == cut_at
+    assert next(codec.encode([pa.array([text])])).to_pylist() == [library.encode(text).ids]
+
+
 def test_merges_go_by_rank_and_from_the_left():
     merges = MergeTable(*np.array([(1, 2, 3), (0, 0, 4), (0, 1, 5), (4, 4, 6)]).T)
     tokens, lengths = merges.apply(np.array([0, 1, 2] + [0] * 5 + [0] + [0, 1]), np.array([3, 5, 1, 2]))
