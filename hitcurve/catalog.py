@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,14 +20,21 @@ _QUERY_MODULES = (features, exploration, timeseries, learning, evaluation)
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:
     """Every job and query that runs on a data folder."""
+    return runnable_in(*_JOB_MODULES, *_QUERY_MODULES)
+
+
+def runnable_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The modules' own public functions that turn a session and a data folder into a DataFrame."""
     return {
         name: function
-        for module in (*_JOB_MODULES, *_QUERY_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _runs_on_folder(function)
     }
 
 
 def _runs_on_folder(function: Callable) -> bool:
-    required = [name for name, given in inspect.signature(function).parameters.items() if given.default is given.empty]
-    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
+    signature = inspect.signature(function)
+    required = [name for name, given in signature.parameters.items() if given.default is given.empty]
+    public = not function.__name__.startswith("_")
+    return public and required == ["spark", "data_dir"] and signature.return_annotation is DataFrame

@@ -4,6 +4,8 @@ A single artist can hold a large share of the chart, so every feature is aggrega
 No window ever spans an artist's rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from hitcurve.operators.joins import attach
 from hitcurve.workspace import checkpoint
 
 NAME_SEPARATOR = ", "
+HIT_COUNTS = ("top50_rows", "top50_songs")
 
 
 def _ranked_before_cutoff(max_rank: int, rules: Rules) -> Column:
@@ -42,27 +45,27 @@ def _achievements(chart: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def standing(chart: DataFrame, rules: Rules = STANDARD_RULES, count: str = "top50_rows") -> DataFrame:
-    """Per artist: one ``count`` of the :func:`hit_counts`, and whether they are a ``superstar``, from one scan.
+def standing(chart: DataFrame, rules: Rules = STANDARD_RULES, counts: Sequence[str] = HIT_COUNTS) -> DataFrame:
+    """Per artist: whether they are a ``superstar``, and the wanted ``counts`` of :func:`hit_counts`, from one scan.
 
     An artist value can list several names. It is a superstar if any of them, as a whole artist value of its own,
     reached the star rank before the cutoff.
     """
-    achieved = checkpoint(_achievements(chart, rules).select("artist", count, "is_star"))
+    achieved = checkpoint(_achievements(chart, rules).select("artist", *counts, "is_star"))
     stars = achieved.where("is_star").select(F.col("artist").alias("name"), "is_star")
-    names = achieved.select("artist", count, F.explode(F.split("artist", NAME_SEPARATOR)).alias("name"))
+    names = achieved.select("artist", *counts, F.explode(F.split("artist", NAME_SEPARATOR)).alias("name"))
     return (
         attach(names, stars, ["name"], is_star=False)
-        .groupBy("artist", count)
-        .agg(F.bool_or("is_star").alias("superstar"))
+        .groupBy("artist")
+        .agg(F.bool_or("is_star").alias("superstar"), *(F.max(name).alias(name) for name in counts))
     )
 
 
 def with_standing(
-    rows: DataFrame, chart: DataFrame, rules: Rules = STANDARD_RULES, count: str = "top50_rows"
+    rows: DataFrame, chart: DataFrame, rules: Rules = STANDARD_RULES, counts: Sequence[str] = HIT_COUNTS
 ) -> DataFrame:
     """Add the :func:`standing` that each row's artist has on ``chart``. A missing artist has none."""
-    return attach(rows, standing(chart, rules, count), ["artist"], superstar=False, **{count: 0})
+    return attach(rows, standing(chart, rules, counts), ["artist"], superstar=False, **dict.fromkeys(counts, 0))
 
 
 def with_line_up_points(rows: DataFrame, chart: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ class Prepared(NamedTuple):
 def kept_rows(chart: DataFrame, rules: Rules = STANDARD_RULES, has_repeats: bool = True) -> DataFrame:
     """The first credit of every title, song and day, with its own values and its artist's standing."""
     credits = first_credits(chart, *_CARRIED) if has_repeats else chart.select("entry_id", *CREDIT_KEY, *_CARRIED)
-    return artists.with_standing(first_per_song_day(credits), chart, rules).drop("artist")
+    return artists.with_standing(first_per_song_day(credits), chart, rules, ["top50_rows"]).drop("artist")
 
 
 def prepare(chart: DataFrame, rules: Rules = STANDARD_RULES, has_repeats: bool = True) -> Prepared:
@@ -83,7 +83,7 @@ def prepare_by_month(chart: DataFrame, rules: Rules = TOP_TEN_RULES) -> DataFram
     An artist's hits are counted in songs and not in rows, and the time since release is a feature.
     The latest month is left out, because its target isn't known yet.
     """
-    days = artists.with_standing(song_days(chart, "points_total", "release_date"), chart, rules, "top50_songs")
+    days = artists.with_standing(song_days(chart, "points_total", "release_date"), chart, rules, ["top50_songs"])
     kept = materialize(days.drop("artist", "credits"), "song-days")
     months = checkpoint(popularity.song_months(kept))
     with_known_target = kept.where(F.col("chart_date") < months.agg(F.max("month")).scalar())

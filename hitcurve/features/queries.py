@@ -22,7 +22,7 @@ def song_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def superstar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every chart row, flagged if its artist reached the top five before the cutoff."""
     chart = chart_entries(spark, data_dir)
-    return artists.with_standing(chart, chart).select("entry_id", "artist", "superstar")
+    return artists.with_standing(chart, chart, counts=()).select("entry_id", "artist", "superstar")
 
 
 def artist_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
