@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from hitcurve.concurrency import map_concurrently
 from hitcurve.llm import queries, toxicity
+from hitcurve.llm.__main__ import main
 from hitcurve.llm.pieces import tokenizer_path
 from hitcurve.llm.tables import corpus_table, documents
 from tests.comparison import assert_matches_definition
@@ -48,6 +49,11 @@ def test_query_matches_its_definition(spark, medium_dir, query):
     assert_matches_definition(query(spark, medium_dir), query.__name__, medium_dir)
 
 
+def test_the_command_line_writes_a_result(spark, small_dir, tmp_path):
+    main(["url_verdicts", small_dir, str(tmp_path)])
+    assert_matches_definition(spark.read.parquet(str(tmp_path)), "url_verdicts", small_dir)
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = write_corpus(tmp_path)
     assert not any(map_concurrently(spark, lambda query: query(spark, folder).collect(), WITH_SQL + OTHERS))
