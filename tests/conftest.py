@@ -38,15 +38,23 @@ def many_partitions(spark):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
+def generated():
+    """The folder that holds the generated data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_dir(generated):
     """A generated data folder with about 2,500 chart rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(generated / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
+def medium_dir(generated):
     """A generated data folder with about 25,000 chart rows, enough to measure a model on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(generated / "sf0.01")
 
 
 @pytest.fixture(scope="session")
