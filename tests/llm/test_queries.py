@@ -1,9 +1,7 @@
 """The corpus queries on generated and on empty tables."""
 
-import os
 import struct
 from hashlib import sha256
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,9 +37,9 @@ def texts(spark, medium_dir):
 
 
 @pytest.fixture(scope="module")
-def large_dir():
+def large_dir(generated):
     """A generated data folder with 10,000 documents, of which enough are labelled to measure a classifier."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return str(generated / "sf0.1")
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
