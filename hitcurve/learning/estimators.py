@@ -24,8 +24,8 @@ from hitcurve.workspace import checkpoint
 # Declaring both classes spares Spark ML a pass, and keeps two probabilities where training has only one class.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-# A fit is up to thousands of short jobs, so each task should have enough to do: this many rows times trees at once.
-_WORK_PER_TASK = 250_000
+# For each tree level, every task sends a histogram of every open node. With fewer rows, that outweighs its work.
+_MIN_ROWS_PER_TASK = 100_000
 
 
 def fit(examples: Examples, split: Split, model: TreeClassifier | LinearSvm) -> Model:
@@ -34,7 +34,7 @@ def fit(examples: Examples, split: Split, model: TreeClassifier | LinearSvm) ->
     They are dealt out and ordered by ``entry_id`` first, so that random draws don't depend on how they were stored.
     """
     rows, count = fitted_rows(examples, split, model)
-    tasks = ceil(count * (model.trees if isinstance(model, RandomForest) else 1) / _WORK_PER_TASK)
+    tasks = min(ceil(count / _MIN_ROWS_PER_TASK), int(examples.spark.conf.get("spark.sql.shuffle.partitions")))
     label = F.col("target").cast("double").alias("label", metadata=_BINARY_LABEL)
     arranged = rows.repartition(tasks, "entry_id").sortWithinPartitions("entry_id")
     training = checkpoint(arranged.select(array_to_vector("features").alias("features"), label))

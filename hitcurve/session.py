@@ -27,10 +27,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the earlier ones back."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings for the length of a block, then put the earlier ones back.
+
+    A setting that has its value already is left alone, so blocks that overlap in threads can't make it permanent.
+    """
+    earlier = {name: old for name, new in settings.items() if (old := spark.conf.get(name, None)) != new}
+    for name in earlier:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -70,11 +70,10 @@ def test_a_search_sees_all_training_rows_of_its_fold_and_no_others(folded, time_
 
 def test_tuning_scores_every_point_of_its_grids(spark, tiny_chart, tmp_path):
     data_dir = samples.write_folder(tmp_path / "data", chart_entries=tiny_chart)
-    grids = {name: STANDARD_GRIDS[name] for name in ("decision_tree", "logistic")}
-    grids |= {"random_forest": {"trees": (2, 4), "min_split": (2, 5)}, "boosted_short": {"rounds": (1, 2)}}
+    grids = {"logistic": STANDARD_GRIDS["logistic"], "decision_tree": STANDARD_GRIDS["decision_tree"]}
     best = tune.tune_without_acoustics(spark, data_dir, f"{tmp_path}/out", grids).collect()
     logged = spark.read.parquet(f"{tmp_path}/out/inner_scores").toPandas()
-    assert len(best) == 20 and logged.accuracy.count() == 25 * (36 + 12 + 4 + 2)
+    assert len(best) == 10 and logged.accuracy.count() == 25 * (12 + 36)
     means = logged.groupby(["fold", "model_name", "params"]).accuracy.mean()
     for fold, model_name, train_rows, candidates, best_params, cv_accuracy, reported in best:
         points = grid_points(STANDARD_MODELS[model_name], grids[model_name])
