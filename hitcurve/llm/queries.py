@@ -41,7 +41,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its class of equal shingle sets, and how many documents it is directly similar to."""
-    return jaccard_join.count_links(jaccard_join.similar_pairs(documents(spark, data_dir)))
+    return jaccard_join.count_links(documents(spark, data_dir))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
