@@ -30,7 +30,7 @@ URL_RULES = (
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many words go because an earlier one has the same 13 in a row, and a digest of the rest."""
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), SPACE_PATTERN, " "))
-    shortened = remove_repeats(documents(spark, data_dir))
+    shortened = remove_repeats(documents(spark, data_dir).select("doc_id", "text"))
     return shortened.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 

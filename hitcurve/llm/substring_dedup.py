@@ -49,14 +49,16 @@ def remove_repeats(docs: DataFrame, window: int = 13, bucket_bytes: int = BUCKET
     with shuffles_released(docs.sparkSession):
         links = materialize(_block_links(texts, window, bucket_bytes), "block-links")
 
-    doc, blocks = unused_name(docs, "doc"), unused_name(docs, "blocks")
-    references = _reference_blocks(docs, links, window).toDF(doc, blocks)
+    # Spark prunes no columns behind element_at. So both joins get the same rows, and share one shuffle of the text.
+    wrapped = docs.select(_order().alias("doc"), F.array(F.struct("*")).alias("row"))
+    joined = wrapped.join(_reference_blocks(wrapped, links, window), "doc", "left")
+    blocks = unused_name(docs, "blocks")
     return annotate(
-        docs.join(references, _order() == F.col(doc), "left"),
+        joined.withColumn("row", F.element_at("row", 1)).select("row.*", F.col("blocks").alias(blocks)),
         F.struct("text", blocks),
         partial(_cut_factors, window=window),
         "text string, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>",
-    ).drop(doc, blocks)
+    ).drop(blocks)
 
 
 def _order() -> Column:
@@ -138,19 +140,20 @@ def _one_per_block(doc: np.ndarray, source: np.ndarray, first: np.ndarray, last:
     )
 
 
-def _reference_blocks(docs: DataFrame, links: DataFrame, window: int) -> DataFrame:
+def _reference_blocks(wrapped: DataFrame, links: DataFrame, window: int) -> DataFrame:
     """Per ``doc``: the texts of its blocks. Both lists that are gathered here are bounded by a document's length."""
     wanted = links.groupBy("source").agg(F.collect_set(F.struct("first", "last")).alias("stripes"))
     start = F.col("first") * _STRIPE_WINDOWS
     end = (F.col("last") + 1) * _STRIPE_WINDOWS + window - 1
     blocks = (
-        docs.select("doc_id", "text")
-        .join(wanted, _order() == F.col("source"))
+        wrapped.join(wanted, F.col("doc") == F.col("source"))
+        .withColumn("text", F.element_at("row", 1)["text"])
         .select("source", "stripes", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0).alias("words"))
         .select("source", "words", F.inline("stripes"))
         .select("source", "first", "last", F.concat_ws(" ", F.slice("words", start + 1, end - start)).alias("block"))
     )
-    return links.join(blocks, ["source", "first", "last"]).groupBy("doc").agg(F.collect_list("block"))
+    linked = links.join(blocks, ["source", "first", "last"])
+    return linked.groupBy("doc").agg(F.collect_list("block").alias("blocks"))
 
 
 def _cut_factors(batches: Iterator[pa.StructArray], window: int) -> Iterator[tuple]:

@@ -1,6 +1,7 @@
 """Relative Lempel-Ziv parsing removes exactly the words that a search of all windows would."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from hitcurve.llm.lempel_ziv import Reference
 from hitcurve.llm.substring_dedup import remove_repeats
-from tests.llm.corpus import ODD_TEXTS, edited, made_up_words, table, words_of
+from hitcurve.llm.tables import documents
+from hitcurve.session import session_settings
+from tests.llm.corpus import ODD_TEXTS, edited, executed_plan, made_up_words, table, words_of
 
 
 def windows_of(words, size):
@@ -97,3 +100,9 @@ def test_the_rest_of_a_text_and_other_columns_stay_as_they_are(spark):
     found = remove_repeats(docs, window=3).orderBy("doc_id").collect()
     assert [row.text for row in found] == ["a b c", " é\t\tz\n", None, "A b  c "]
     assert found[1][2:] == ("doc", "blocks", "source", "first", 5, 3, [(1, 4)])
+
+
+def test_the_texts_are_shuffled_once_for_both_of_their_joins(spark, small_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(remove_repeats(documents(spark, small_dir)))
+    assert len(re.findall(r"FileScan parquet \[doc_id", plan)) == 1 and "ReusedExchange" in plan
