@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitcurve.llm.arrays import distinct, find, list_offsets, offsets_of, run_starts, scramble, unroll
-from hitcurve.llm.frames import annotate, broadcast, text_batches
+from hitcurve.llm.frames import annotate, broadcast, text_batches, without_documents
 from hitcurve.llm.words import Words
 from hitcurve.workspace import materialize, scratch
 
@@ -86,7 +86,7 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` has no leak, with all their columns. Rows without an id stand or fall together."""
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "anti")
+    return without_documents(docs, leaks)
 
 
 def _search(docs: DataFrame, index: Broadcast["_Index"]) -> DataFrame:

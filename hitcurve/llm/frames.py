@@ -53,6 +53,18 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(WithCode())
 
 
+def without_documents(docs: DataFrame, unwanted: DataFrame, max_broadcast_ids: int = 2_000_000) -> DataFrame:
+    """The rows whose ``doc_id`` isn't in the written table ``unwanted``. Null equals null.
+
+    The ids are counted first. Up to ``max_broadcast_ids`` of them are broadcast, and only more shuffle the texts.
+    """
+    name = unused_name(docs, "unwanted_id")
+    ids = unwanted.select(F.col("doc_id").alias(name))
+    known, rows = ids.agg(F.count(name), F.count("*")).first()
+    kept = docs.join(F.broadcast(ids) if rows <= max_broadcast_ids else ids, F.col("doc_id") == F.col(name), "anti")
+    return kept if known == rows else kept.where(F.col("doc_id").isNotNull())
+
+
 def unused_name(rows: DataFrame, wish: str) -> str:
     """A name for a working column that none of the rows' own columns has."""
     taken = {name.lower() for name in rows.columns}

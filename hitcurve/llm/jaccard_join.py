@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from hitcurve.llm.adaptive_prefixes import Similarity, ordered_sets
 from hitcurve.llm.arrays import distinct, find, unroll
 from hitcurve.llm.components import connected_components, spanning_links
-from hitcurve.llm.frames import shuffles_released
+from hitcurve.llm.frames import shuffles_released, without_documents
 from hitcurve.workspace import materialize, scratch
 
 # Each set weighs this much beyond its tokens, which limits the number of sets in a block as well.
@@ -62,8 +62,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows whose ``doc_id`` is the smallest of its group, or null, with all their columns."""
-    later = near_duplicate_groups(docs, similarity).where("doc_id > component_id").select("doc_id")
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "anti")
+    return without_documents(docs, near_duplicate_groups(docs, similarity).where("doc_id > component_id"))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:

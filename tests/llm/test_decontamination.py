@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitcurve.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
-from tests.llm.corpus import ODD_TEXTS, edited, made_up_words, shingles_of, table
+from hitcurve.llm.frames import without_documents
+from hitcurve.session import session_settings
+from tests.llm.corpus import ODD_TEXTS, edited, executed_plan, made_up_words, shingles_of, table
 
 ITEMS = "item_id bigint, text string"
 
@@ -49,3 +51,11 @@ def test_flagging_and_dropping_leave_clean_documents_and_columns_alone(spark):
     flags = flag_contaminated(docs, leaks).orderBy("doc_id").collect()
     assert flags == [(None, True, 1, 1.0), (1, True, 1, 1.0), (2, False, 0, 0.0), (3, False, 0, 0.0)]
     assert find_leaks(docs, table(spark, [], ITEMS)).count() == 0
+
+
+@pytest.mark.parametrize("limit, join", [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_unwanted_ids_are_broadcast_only_while_they_are_few(spark, limit, join):
+    docs = table(spark, [(1, "a"), (2, "b"), (3, "c"), (None, "d")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = without_documents(docs, docs.where("doc_id < 3"), max_broadcast_ids=limit)
+        assert join in executed_plan(kept) and {row.text for row in kept.collect()} == {"c", "d"}
