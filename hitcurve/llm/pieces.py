@@ -69,5 +69,6 @@ def cut_into_pieces(texts: pa.Array, separators: bytes) -> Pieces:
 
 def safe_separators(tokenize: Callable[[pa.Array, bytes], list]) -> bytes:
     """Space and line break, only space, or neither: the most at which cutting leaves the tokens of probes unchanged."""
-    probes = pa.array(_PROBES)
+    # Twice, since only a repeated piece is sure to be encoded on its own.
+    probes = pa.array(_PROBES * 2)
     return next((tried for tried in (b" \n", b" ") if tokenize(probes, tried) == tokenize(probes, b"")), b"")

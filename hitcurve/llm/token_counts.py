@@ -6,16 +6,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from hitcurve.llm.arrays import balanced_slices, byte_lengths, offsets_of
+from hitcurve.llm.arrays import balanced_slices, byte_lengths, cut_bytes, offsets_of, text_bytes
 from hitcurve.llm.frames import annotate, text_batches
 from hitcurve.llm.pieces import PIECE_BATCH_BYTES, cut_into_pieces, read_tokenizer, safe_separators
 
 # A library's encodings take some hundred times the memory of their text, so it gets little at a time.
-_ENCODE_BYTES = 64 << 10
+_ENCODE_BYTES = 8 << 10
+_RUN_PIECES = 32
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str | Path, batch_bytes: int = PIECE_BATCH_BYTES) -> DataFrame:
@@ -58,20 +60,33 @@ class _Counter:
             raise ValueError(f"a tokenizer file must end in .json or .model, not in {kind!r}")
 
     def count(self, texts: pa.Array, separators: bytes) -> np.ndarray:
-        """The number of tokens of each text."""
+        """The number of tokens of each text.
+
+        A repeated piece is encoded once. The other pieces of a text are joined into short runs, since a library
+        spends about as long on taking up an input as on one word.
+        """
         different, numbers, offsets = cut_into_pieces(texts, separators)
-        # SentencePiece puts a space before whatever it gets, which stands in for the space that a cut left there.
-        adds_space = bool(separators) and isinstance(self.tokenizer, SentencePieceProcessor)
-        lengths = self._lengths(different, skip=int(adds_space))[numbers]
-        if adds_space:
-            openers = offsets[:-1][np.diff(offsets) > 0]
-            lengths[openers] = self._lengths(different.take(numbers[openers]), skip=0)
+        repeated = np.bincount(numbers) > 1
+        per_piece = np.zeros(len(different), np.int32)
+        per_piece[repeated] = self._lengths(different.filter(repeated), np.zeros(repeated.sum(), bool))
+        lengths = per_piece[numbers]
+
+        opens_text = np.zeros(len(numbers) + 1, bool)
+        opens_text[offsets] = True
+        others = np.flatnonzero(~repeated[numbers] | opens_text[:-1])
+        opens_run = opens_text[others] | (np.arange(len(others)) % _RUN_PIECES == 0)
+        data, borders = text_bytes(different.take(numbers[others]))
+        runs = cut_bytes(data, borders[np.append(opens_run, True)]).view(pa.large_string())
+        lengths[others[opens_run]] = self._lengths(runs, opens_text[others[opens_run]])
         return np.diff(offsets_of(lengths)[offsets])
 
-    def _lengths(self, pieces: pa.Array, skip: int) -> np.ndarray:
+    def _lengths(self, pieces: pa.Array, opens_text: np.ndarray) -> np.ndarray:
+        if isinstance(self.tokenizer, SentencePieceProcessor):
+            # It puts a space before whatever it gets, which stands in for the space that a cut left there.
+            pieces = pc.if_else(opens_text, pieces, pc.utf8_slice_codeunits(pieces, 1))
         lengths = np.zeros(len(pieces), np.int32)
         for rows in balanced_slices(byte_lengths(pieces), _ENCODE_BYTES):
-            texts = [piece[skip:] for piece in pieces[rows].to_numpy(zero_copy_only=False)]
+            texts = pieces[rows].to_numpy(zero_copy_only=False).tolist()
             if isinstance(self.tokenizer, Tokenizer):
                 lengths[rows] = list(map(len, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
             else:

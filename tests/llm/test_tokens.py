@@ -60,10 +60,10 @@ def test_counts_equal_those_of_whole_texts(spark, texts, name):
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts_and_never_truncates(spark, tmp_path):
     tokenizer = Tokenizer.from_file(str(tokenizer_path(BPE_FILES[1])))
     tokenizer.normalizer = normalizers.Prepend("# ")
-    expected = len(tokenizer.encode("one two three four"))
+    expected = len(tokenizer.encode("one two two two"))
     tokenizer.enable_truncation(2)
     tokenizer.save(str(tmp_path / "prefixed.json"))
-    counted = count_tokens(table(spark, [(1, "one two three four")]), tmp_path / "prefixed.json")
+    counted = count_tokens(table(spark, [(1, "one two two two")]), tmp_path / "prefixed.json")
     assert counted.first().n_tokens == expected
 
 
