@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hitcurve.llm.arrays import byte_lengths, find, offsets_of
-from hitcurve.llm.buckets import BUCKET_BYTES, Buckets, pack, unpack
+from hitcurve.llm.arrays import find, offsets_of
+from hitcurve.llm.buckets import BUCKET_BYTES, PACKS, Buckets, unpack
 from hitcurve.llm.words import Words
 
 # Shingles are counted by their bucket and the lower half of their hash. The few that meet in one counter only
 # seem more common than they are, to all documents alike, which any order of tokens may.
-_COUNT = np.dtype([("slot", "u4"), ("documents", "u4")])
+_COUNT = np.dtype([("slot", "u4"), ("documents", "u4"), ("sender", "i4")])
 _TOTAL = np.dtype([("counter", "u8"), ("documents", "u4")])
 
 _SETS = pa.schema(
@@ -86,17 +86,17 @@ def ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def count(chunk: pa.Table) -> pa.Table:
         counters, documents = np.unique(shingles(chunk)[1], return_counts=True)
-        packed = pack(np.rec.fromarrays([counters, documents], _COUNT), counters >> 32)
-        return packed.append_column("sender", pa.repeat(chunk["chunk"][0], len(packed)))
+        sender = chunk["chunk"][0].as_py()
+        counts = np.rec.fromarrays([counters, documents, np.broadcast_to(sender, counters.shape)], _COUNT)
+        return buckets.send(counts, counters >> 32, sender)
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        counts = unpack(bucket["records"], _COUNT)
-        senders = np.repeat(bucket["sender"].to_numpy(), byte_lengths(bucket["records"]) // _COUNT.itemsize)
+        counts, number = unpack(bucket["records"], _COUNT), bucket["bucket"][0].as_py()
         _, counter = np.unique(counts["slot"], return_inverse=True)
         totals = np.minimum(np.bincount(counter, counts["documents"]), 2**32 - 1)[counter]
         shared = totals > 1
-        counters = counts["slot"][shared].astype(np.uint64) | bucket["bucket"][0].as_py() << 32
-        return pack(np.rec.fromarrays([counters, totals[shared]], _TOTAL), senders[shared])
+        counters = counts["slot"][shared].astype(np.uint64) | number << 32
+        return buckets.send(np.rec.fromarrays([counters, totals[shared]], _TOTAL), counts["sender"][shared], number)
 
     def order(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         sets, counters = shingles(chunk)
@@ -109,9 +109,8 @@ def ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.Table.from_pylist(rows, _SETS)
 
     chunks = buckets.group(texts.withColumn("chunk", F.pmod(F.hash("doc_id"), F.lit(buckets.count))), "chunk")
-    counts = chunks.applyInArrow(count, "bucket int, records binary, sender int")
-    answers = buckets.group(counts, "bucket").applyInArrow(add_up, "bucket int, records binary")
-    return chunks.cogroup(buckets.group(answers, "bucket")).applyInArrow(order, from_arrow_schema(_SETS))
+    answers = buckets.receive(chunks.applyInArrow(count, PACKS)).applyInArrow(add_up, PACKS)
+    return chunks.cogroup(buckets.receive(answers)).applyInArrow(order, from_arrow_schema(_SETS))
 
 
 def cheapest_matches(others: np.ndarray, spare: int, size: int, most: int) -> int:

@@ -2,45 +2,94 @@
 
 A Spark row per record would cost several times the record itself. So a batch sends one row to each bucket, with
 all its records for that bucket in a binary value. Buckets grow in number with the corpus, not in size.
+
+A corpus can have so many buckets that a batch has hardly a record for each. The buckets are then laid out as a square,
+and a record takes two steps: along its sender's row to a relay in the right column, and from there to its bucket. So
+senders and relays both write to only the square root of the number of buckets, and their packs stay well filled.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from hitcurve.llm.arrays import run_starts
+from hitcurve.llm.arrays import byte_lengths, run_starts
 
 BUCKET_BYTES = 4 << 20
+PACKS = "bucket int, records binary, places binary"
+
 _BUCKETS_PER_PARTITION = 32
+# A pack that stands for less text than this, some ten words, takes longer as a row than its records do at a relay.
+_MIN_PACK_BYTES = 64
+_PLACE = np.dtype("i4")
 
 
 @dataclass(frozen=True)
 class Buckets:
-    """``count`` buckets, numbered from 0 and dealt evenly over ``partitions``."""
+    """``count`` buckets, numbered from 0 and dealt evenly over ``partitions``. With ``columns``, packs are relayed."""
 
     count: int
     partitions: int
+    columns: int | None = None
 
     @classmethod
     def for_text(cls, docs: DataFrame, bucket_bytes: int) -> "Buckets":
         """Enough buckets that each stands for at most ``bucket_bytes`` of the documents' ``text``."""
-        needed = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes + 1
-        configured = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(configured, ceil(needed / _BUCKETS_PER_PARTITION))
-        return cls(partitions * ceil(needed / partitions), partitions)
+        total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        return cls.for_size(total_bytes, bucket_bytes, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    @classmethod
+    def for_size(cls, total_bytes: int, bucket_bytes: int, min_partitions: int) -> "Buckets":
+        """Enough buckets that each stands for at most ``bucket_bytes`` out of ``total_bytes``."""
+        needed = total_bytes // bucket_bytes + 1
+        partitions = max(min_partitions, ceil(needed / _BUCKETS_PER_PARTITION))
+        columns = isqrt(needed) if needed * _MIN_PACK_BYTES > bucket_bytes else None
+        # Each partition then lies within one column, so a task's relays all write to the same few partitions.
+        partitions = _rounded_up(partitions, columns or 1)
+        return cls(_rounded_up(needed, partitions), partitions, columns)
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """The bucket of each 64-bit hash, which depends only on its upper half."""
         return ((hashes >> 32) * self.count >> 32).astype(np.min_scalar_type(self.count))
 
-    def group(self, rows: DataFrame, column: str) -> GroupedData:
-        """The rows grouped by the bucket number in ``column``."""
-        return rows.repartitionById(self.partitions, column).groupBy(column)
+    def group(self, rows: DataFrame, column: str, *others: str) -> GroupedData:
+        """The rows grouped by the bucket number in ``column``, and within a bucket by the ``others``."""
+        return rows.repartitionById(self.partitions, column).groupBy(column, *others)
+
+    def send(self, records: np.ndarray, buckets: np.ndarray, sender: int) -> pa.Table:
+        """Rows of :data:`PACKS` that :meth:`receive` takes to the ``buckets``, which name one for each record.
+
+        ``sender`` picks the relays. It should vary between batches, and must be the same when a task runs again.
+        """
+        if not self.columns:
+            return _last_step(records, buckets)
+        places, columns = np.divmod(buckets.astype(_PLACE), self.columns)
+        relays = sender % self.count // self.columns * self.columns + columns
+        return pack(records, relays).append_column("places", pack(places, relays)["records"])
+
+    def receive(self, packs: DataFrame) -> GroupedData:
+        """What :meth:`send` made, grouped by the ``bucket`` that it was meant for.
+
+        Further columns arrive with their records. They must have few values, and tell different layouts apart.
+        """
+        kinds = [name for name in packs.columns if name not in ("bucket", "records", "places")]
+
+        def relay(arrived: pa.Table) -> pa.Table:
+            places = unpack(arrived["places"], _PLACE)
+            layout = np.dtype(f"V{byte_lengths(arrived['records']).sum() // len(places)}")
+            buckets = places * self.columns + arrived["bucket"][0].as_py() % self.columns
+            onward = _last_step(unpack(arrived["records"], layout), buckets)
+            for name in kinds:
+                onward = onward.append_column(name, pa.repeat(arrived[name][0], len(onward)))
+            return onward
+
+        if self.columns:
+            packs = self.group(packs, "bucket", *kinds).applyInArrow(relay, packs.schema)
+        return self.group(packs, "bucket")
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.Table:
@@ -60,3 +109,12 @@ def unpack(packed: Iterable[pa.BinaryScalar], layout: np.dtype) -> np.ndarray:
     """The records in values that :func:`pack` made, in their order."""
     planes = [np.frombuffer(value.as_buffer(), np.uint8).reshape(layout.itemsize, -1) for value in packed]
     return np.hstack(planes).T.copy().view(layout).ravel() if planes else np.empty(0, layout)
+
+
+def _last_step(records: np.ndarray, buckets: np.ndarray) -> pa.Table:
+    packed = pack(records, buckets)
+    return packed.append_column("places", pa.nulls(len(packed), pa.binary()))
+
+
+def _rounded_up(number: int, step: int) -> int:
+    return step * ceil(number / step)

@@ -12,6 +12,7 @@ Fingerprints only choose blocks. Nothing is removed unless the words themselves
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitcurve.llm.arrays import balanced_slices, byte_lengths, list_offsets, offsets_of, run_starts, scramble
-from hitcurve.llm.buckets import BUCKET_BYTES, Buckets, pack, unpack
+from hitcurve.llm.buckets import BUCKET_BYTES, PACKS, Buckets, unpack
 from hitcurve.llm.frames import BATCH_BYTES, annotate, shuffles_released, unused_name
 from hitcurve.llm.lempel_ziv import Reference
 from hitcurve.llm.words import SECOND_BASE, WORD_PATTERN, Words, span_hashes
@@ -73,32 +74,34 @@ def _block_links(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     """
     buckets = Buckets.for_text(texts, bucket_bytes)
 
-    def by_document(links: np.ndarray) -> pa.Table:
-        return pack(links, buckets.of(scramble(links["doc"])))
+    def by_document(links: np.ndarray, sender: int) -> pa.Table:
+        return buckets.send(links, buckets.of(scramble(links["doc"])), sender)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in balanced_slices(byte_lengths(batch["text"]), bucket_bytes):
                 windows, second_hashes = _windows(batch[rows], window)
                 earliest, links = _link_repeats(windows)
+                sender = crc32(windows)
                 for settled, packed in (
-                    (False, pack(windows[earliest], buckets.of(second_hashes[earliest]))),
-                    (True, by_document(links)),
+                    (False, buckets.send(windows[earliest], buckets.of(second_hashes[earliest]), sender)),
+                    (True, by_document(links, sender)),
                 ):
                     yield from packed.append_column("settled", pa.repeat(settled, len(packed))).to_batches()
 
     def look_up(bucket: pa.Table) -> pa.Table:
         _, links = _link_repeats(unpack(bucket["records"].filter(pc.invert(bucket["settled"])), _WINDOW))
-        return by_document(np.concatenate([links, unpack(bucket["records"].filter(bucket["settled"]), _LINK)]))
+        settled = unpack(bucket["records"].filter(bucket["settled"]), _LINK)
+        return by_document(np.concatenate([links, settled]), bucket["bucket"][0].as_py())
 
     def gather(bucket: pa.Table) -> pa.Table:
         links = unpack(bucket["records"], _LINK)
         return _one_per_block(*(links[name] for name in _LINK.names))
 
     # A task that runs again must form the same batches, or its output wouldn't fit the parts already read.
-    indexed = texts.sortWithinPartitions("doc", "text").mapInArrow(index, "bucket int, records binary, settled boolean")
-    found = buckets.group(indexed, "bucket").applyInArrow(look_up, "bucket int, records binary")
-    return buckets.group(found, "bucket").applyInArrow(gather, "doc bigint, source bigint, first int, last int")
+    indexed = texts.sortWithinPartitions("doc", "text").mapInArrow(index, f"{PACKS}, settled boolean")
+    found = buckets.receive(indexed).applyInArrow(look_up, PACKS)
+    return buckets.receive(found).applyInArrow(gather, "doc bigint, source bigint, first int, last int")
 
 
 def _windows(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
