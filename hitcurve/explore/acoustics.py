@@ -55,36 +55,44 @@ def density_by_band(frequencies: DataFrame, points: int = 200) -> DataFrame:
     return kernel_density(scaled, ["feature", "band"], points)
 
 
-def quarterly_band_trends(chart: DataFrame) -> DataFrame:
-    """Per quarter and rank band: the mean of each feature."""
-    return (
-        with_band(chart)
-        .groupBy(quarter_start("chart_date").alias("quarter_start"), "band")
-        .agg(F.count("*").alias("chart_rows"), *acoustic_means())
+def quarter_summary(chart: DataFrame) -> DataFrame:
+    """Per quarter and rank ``band``, which may be null: its rows, and each feature's mean, count and extremes.
+
+    One scan that all trends can share. A single trend reads only the aggregates that it needs.
+    """
+    parts = {"count": F.count, "low": F.min, "high": F.max}
+    return chart.groupBy(quarter_start("chart_date").alias("quarter_start"), rank_band().alias("band")).agg(
+        F.count("*").alias("chart_rows"),
+        *acoustic_means(),
+        *(aggregate(name).alias(f"{name}_{part}") for name in ACOUSTIC_FEATURES for part, aggregate in parts.items()),
     )
 
 
-def seasonal_trends(chart: DataFrame, seasons: Mapping[str, int] = SEASON_QUARTERS) -> DataFrame:
-    """Per year and season: the mean of each feature in the top 50. ``seasons`` maps names to quarters."""
-    season = F.coalesce(*(F.when(F.quarter("chart_date") == quarter, name) for name, quarter in seasons.items()))
-    return (
-        chart.where(is_hit() & season.isNotNull())
-        .groupBy(F.year("chart_date").alias("chart_year"), season.alias("season"))
-        .agg(F.count("*").alias("chart_rows"), *acoustic_means())
+def quarterly_band_trends(summary: DataFrame) -> DataFrame:
+    """Per quarter and rank band of a :func:`quarter_summary`: the mean of each feature."""
+    return summary.where(F.col("band").isNotNull()).select("quarter_start", "band", "chart_rows", *ACOUSTIC_FEATURES)
+
+
+def seasonal_trends(summary: DataFrame, seasons: Mapping[str, int] = SEASON_QUARTERS) -> DataFrame:
+    """Per year and season of a :func:`quarter_summary`: the top 50's means. ``seasons`` maps names to quarters."""
+    season = F.coalesce(*(F.when(F.quarter("quarter_start") == quarter, name) for name, quarter in seasons.items()))
+    return summary.where((F.col("band") == "top50") & season.isNotNull()).select(
+        F.year("quarter_start").alias("chart_year"), season.alias("season"), "chart_rows", *ACOUSTIC_FEATURES
     )
 
 
-def scaled_quarterly_trends(chart: DataFrame) -> DataFrame:
-    """Per quarter: the mean of each feature on a scale from its lowest to its highest value of all time.
+def scaled_quarterly_trends(summary: DataFrame) -> DataFrame:
+    """Per quarter of a :func:`quarter_summary`: each feature's mean, on a scale between its extremes of all time.
 
     Scaling is linear, so it is applied to the quarterly means and the chart is scanned only once.
     """
-    quarters = chart.groupBy(quarter_start("chart_date").alias("quarter_start")).agg(
-        F.count("*").alias("chart_rows"),
-        *(
-            F.struct(F.min(name).alias("low"), F.avg(name).alias("mean"), F.max(name).alias("high")).alias(name)
-            for name in ACOUSTIC_FEATURES
-        ),
+
+    def over_bands(name: str) -> Column:
+        mean = F.try_divide(F.sum(F.col(name) * F.col(f"{name}_count")), F.sum(f"{name}_count"))
+        return F.struct(F.min(f"{name}_low").alias("low"), mean.alias("mean"), F.max(f"{name}_high").alias("high"))
+
+    quarters = summary.groupBy("quarter_start").agg(
+        F.sum("chart_rows").alias("chart_rows"), *(over_bands(name).alias(name) for name in ACOUSTIC_FEATURES)
     )
     # The window holds four rows a year.
     all_quarters = Window.partitionBy()

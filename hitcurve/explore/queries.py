@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitcurve.explore import acoustics, longevity, profile, relations, sketches, titles
 from hitcurve.features.modelling_table import prepare
+from hitcurve.functions.ranks import is_hit
 from hitcurve.sources.schemas import NUMERIC_COLUMNS
 from hitcurve.sources.tables import chart_entries
 
@@ -30,17 +31,17 @@ def acoustic_density_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarterly_band_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly mean of each acoustic feature, in the top 50 and below it."""
-    return acoustics.quarterly_band_trends(chart_entries(spark, data_dir))
+    return acoustics.quarterly_band_trends(acoustics.quarter_summary(chart_entries(spark, data_dir)))
 
 
 def seasonal_acoustic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound of the top 50 in each year's summer and winter."""
-    return acoustics.seasonal_trends(chart_entries(spark, data_dir))
+    return acoustics.seasonal_trends(acoustics.quarter_summary(chart_entries(spark, data_dir).where(is_hit())))
 
 
 def scaled_quarterly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """All acoustic features over the quarters, on one scale from 0 to 1."""
-    return acoustics.scaled_quarterly_trends(chart_entries(spark, data_dir))
+    return acoustics.scaled_quarterly_trends(acoustics.quarter_summary(chart_entries(spark, data_dir)))
 
 
 def hit_acoustic_contrast(spark: SparkSession, data_dir: str) -> DataFrame:

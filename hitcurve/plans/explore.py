@@ -27,12 +27,13 @@ _HEADLINE_CORRELATIONS = {
 def run_exploration(spark: SparkSession, chart_path: str, prepared_path: str, output: str) -> DataFrame:
     """Write every table of the exploratory analysis to ``output``, and return the headline figures.
 
-    Values, titles, top-50 spans and monthly series are summarized once each, and most tables are drawn from those.
+    Values, quarters, titles, top-50 spans and monthly series are summarized once each, and feed most of the tables.
     """
     chart, prepared = read_chart(spark, chart_path), read_prepared(spark, prepared_path)
-    frequencies, per_title, spans, monthly = run_concurrently(
+    frequencies, quarters, per_title, spans, monthly = run_concurrently(
         spark,
         lambda: acoustics.band_frequencies(chart, NUMERIC_COLUMNS),
+        lambda: checkpoint(acoustics.quarter_summary(chart)),
         lambda: materialize(titles.title_summary(chart), "titles"),
         lambda: checkpoint(longevity.top_band_spans(chart)),
         lambda: checkpoint(monthly_mean_rank(chart).rows),
@@ -43,9 +44,9 @@ def run_exploration(spark: SparkSession, chart_path: str, prepared_path: str, ou
         "describe_numeric": partial(profile.summarize_counts, frequencies, NUMERIC_COLUMNS),
         "acoustic_box_stats": partial(acoustics.box_stats, frequencies),
         "acoustic_density_by_band": partial(acoustics.density_by_band, frequencies),
-        "quarterly_band_trends": partial(acoustics.quarterly_band_trends, chart),
-        "seasonal_acoustic_trends": partial(acoustics.seasonal_trends, chart),
-        "scaled_quarterly_trends": partial(acoustics.scaled_quarterly_trends, chart),
+        "quarterly_band_trends": partial(acoustics.quarterly_band_trends, quarters),
+        "seasonal_acoustic_trends": partial(acoustics.seasonal_trends, quarters),
+        "scaled_quarterly_trends": partial(acoustics.scaled_quarterly_trends, quarters),
         "debut_points_distribution": partial(titles.debut_points_distribution, per_title),
         "debut_rank_histogram": partial(titles.debut_rank_histogram, per_title),
         "debut_rank_summary": partial(titles.debut_rank_summary, per_title),

@@ -71,6 +71,7 @@ def test_a_hot_key_is_split_when_its_feature_is_too_large_to_broadcast(spark, ho
         "calendar_features": 0,
         "column_profile": 1,
         "quarterly_band_trends": 1,
+        "seasonal_acoustic_trends": 1,
         "monthly_mean_rank": 1,
         "approx_frequent_names": 1,
         "top_appearances": 1,
@@ -122,6 +123,11 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<chart_rank:int,chart_date:date,song_id:string>" in plan
 
 
+def test_a_single_trend_computes_only_its_part_of_the_shared_summary(spark, small_dir):
+    plan = plan_of(catalog()["seasonal_acoustic_trends"](spark, small_dir))
+    assert "LessThanOrEqual(chart_rank,50)" in plan and "partial_avg" in plan and "partial_min" not in plan
+
+
 def test_each_line_is_parsed_once_and_without_a_shuffle(spark, small_dir):
     plan = plan_of(route_lines(chart_lines(spark, small_dir)))
     assert plan.count("from_csv") == len(FIELD_COUNTS) and "Exchange" not in plan
