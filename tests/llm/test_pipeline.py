@@ -13,6 +13,7 @@ from hitcurve.llm.tables import documents
 from hitcurve.sources.files import list_names
 from hitcurve.workspace import fresh_folder, materialize
 from tests.llm.corpus import edited, made_up_words, write_corpus
+from tests.llm.faults import machines_getting_lost
 
 pytestmark = pytest.mark.slow
 
@@ -74,5 +75,13 @@ def test_the_run_ends_with_the_tokens_of_what_is_left_and_keeps_only_its_result(
         assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
 
 
+def test_lost_machines_change_no_result(spark, planted, many_partitions):
+    folder, _ = planted
+    with machines_getting_lost(spark) as repeated_stages:
+        disturbed = corpus_pipeline.run(spark, folder).collect()
+    assert repeated_stages
+    assert sorted(disturbed) == sorted(corpus_pipeline.run(spark, folder).collect())
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0
