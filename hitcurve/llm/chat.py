@@ -23,6 +23,8 @@ ALTERNATING_TURNS = {
     "tool_replied": {"assistant": "answered", "tool": "tool_replied"},
 }
 
+_MIN_STRIDE = 32
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -109,8 +111,9 @@ def format_parts(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     Each has its ``kind``, ``text``, ``loss`` flag and the machine's ``state`` after its turn. However long a
     conversation is, its parts are formatted apart; only a table of state changes per part is brought together.
 
-    Rows are ordered by ``turn`` with nulls last, then by role and text. Repeated rows are repeated turns. A null
-    role or text is empty, and rows with a null ``conv_id`` form one conversation. Other columns are ignored.
+    Rows are ordered by ``turn`` with nulls last, then by role and text; rows with the same ``turn`` share a part.
+    Repeated rows are repeated turns. A null role or text is empty, and rows with a null ``conv_id`` form one
+    conversation. Other columns are ignored.
     """
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
@@ -176,9 +179,21 @@ def _entry_states(rows: DataFrame, template: ChatTemplate) -> DataFrame:
 
 
 def _trace(inputs: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """The ``first`` state, and the state after each of the inputs."""
-    start = F.array(first).cast("array<string>")
-    return F.aggregate(inputs, start, lambda seen, given: F.array_append(seen, step(F.element_at(seen, -1), given)))
+    """The ``first`` state, and the state after each of the inputs, of which there is at least one.
+
+    Appending to an array copies it. So a long input is walked in strides, and the states so far are copied only once
+    per stride.
+    """
+
+    def advance(seen: Column, given: Column) -> Column:
+        return F.array_append(seen, step(F.element_at(seen, -1), given))
+
+    def walk(seen: Column, start: Column) -> Column:
+        walked = F.aggregate(F.slice(inputs, start, stride), F.slice(seen, -1, 1), advance)
+        return F.concat(seen, F.slice(walked, 2, stride))
+
+    stride = F.greatest(F.sqrt(F.size(inputs)).cast("int"), F.lit(_MIN_STRIDE))
+    return F.aggregate(F.sequence(F.lit(1), F.size(inputs), stride), F.array(first).cast("array<string>"), walk)
 
 
 def _in_order(*names: str) -> Column:

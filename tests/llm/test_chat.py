@@ -85,3 +85,12 @@ def test_a_long_conversation_stays_in_bounded_parts_without_python(spark):
     assert [len(row.segments) for row in parts.collect()] == [300] * 10
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", executed_plan(parts))
     assert format_conversations(turns_table(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize(
+    "turn, states", [("id * 1000", ["asked", "answered"] * 10_000), ("cast(null as int)", ["out_of_order"] * 20_000)]
+)
+def test_long_conversations_with_sparse_or_missing_turn_numbers(spark, turn, states):
+    role = "if(id % 2 = 0, 'user', 'assistant') as role"
+    turns = spark.range(len(states)).selectExpr("1 as conv_id", f"{turn} as turn", role, "'made up' as text")
+    assert format_conversations(turns).select("segments.state").first()[0][::3] == states
