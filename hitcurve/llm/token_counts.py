@@ -1,6 +1,7 @@
 """Counting tokens with a tokenizer's own library, in Arrow batches from which only lengths return."""
 
 import os
+from base64 import b64decode
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -9,22 +10,32 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from hitcurve.llm.arrays import balanced_slices, byte_lengths, cut_bytes, offsets_of, text_bytes
 from hitcurve.llm.frames import annotate, text_batches
 from hitcurve.llm.pieces import PIECE_BATCH_BYTES, cut_into_pieces, read_tokenizer, safe_separators
 
+# How byte-level tokenizers commonly split a text into words. A file of ranks doesn't state its own pattern.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 # A library's encodings take some hundred times the memory of their text, so it gets little at a time.
 _ENCODE_BYTES = 8 << 10
 _RUN_PIECES = 32
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str | Path, batch_bytes: int = PIECE_BATCH_BYTES) -> DataFrame:
+def count_tokens(
+    docs: DataFrame,
+    tokenizer_file: str | Path,
+    batch_bytes: int = PIECE_BATCH_BYTES,
+    split_pattern: str = BYTE_LEVEL_PATTERN,
+) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` of each whole ``text``, without begin or end tokens, truncation or padding.
 
-    The file is one of the tokenizers library (``.json``) or of SentencePiece (``.model``), and is needed only where
-    this is called. Special strings in a text count as that library counts them by default.
+    The file is one of the tokenizers library (``.json``), of SentencePiece (``.model``) or of ranks (``.tiktoken``),
+    and is needed only where this is called. Special strings in a text count as that library counts them by default.
+    Ranks have no special strings, and are applied to the words of ``split_pattern``.
 
     Texts are taken in batches of about ``batch_bytes`` and cut at safe boundaries, so a long text is never encoded
     at once and a repeated piece not twice. A tokenizer whose counts would change by that gets whole texts.
@@ -33,31 +44,34 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path, batch_bytes: int =
     """
     kind = Path(tokenizer_file).suffix
     content = read_tokenizer(tokenizer_file)
-    counter = _Counter(kind, content)
+    counter = _Counter(kind, content, split_pattern)
     separators = safe_separators(lambda texts, tried: counter.count(texts, tried).tolist())
     sent = docs.sparkSession.sparkContext.broadcast(content)
 
     def count(batches: Iterator[pa.Array]) -> Iterator[tuple]:
         # Spark gives a task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        loaded = _Counter(kind, sent.value)
+        loaded = _Counter(kind, sent.value, split_pattern)
         return ((byte_lengths(texts), loaded.count(texts, separators)) for texts in text_batches(batches, batch_bytes))
 
     return annotate(docs, "text", count, "n_bytes bigint, n_tokens bigint")
 
 
 class _Counter:
-    """A loaded tokenizer of either library."""
+    """A loaded tokenizer of any of the three libraries."""
 
-    def __init__(self, kind: str, content: bytes):
+    def __init__(self, kind: str, content: bytes, split_pattern: str):
         if kind == ".json":
             self.tokenizer = Tokenizer.from_buffer(content)
             self.tokenizer.no_truncation()
             self.tokenizer.no_padding()
         elif kind == ".model":
             self.tokenizer = SentencePieceProcessor(model_proto=content, num_threads=1)
+        elif kind == ".tiktoken":
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, content.strip().splitlines())}
+            self.tokenizer = Encoding("ranks", pat_str=split_pattern, mergeable_ranks=ranks, special_tokens={})
         else:
-            raise ValueError(f"a tokenizer file must end in .json or .model, not in {kind!r}")
+            raise ValueError(f"a tokenizer file must end in .json, .model or .tiktoken, not in {kind!r}")
 
     def count(self, texts: pa.Array, separators: bytes) -> np.ndarray:
         """The number of tokens of each text.
@@ -89,6 +103,8 @@ class _Counter:
             texts = pieces[rows].to_numpy(zero_copy_only=False).tolist()
             if isinstance(self.tokenizer, Tokenizer):
                 lengths[rows] = list(map(len, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+            elif isinstance(self.tokenizer, Encoding):
+                lengths[rows] = [len(self.tokenizer.encode_ordinary(text)) for text in texts]
             else:
                 lengths[rows] = list(map(len, self.tokenizer.encode(texts)))
         return lengths

@@ -3,6 +3,7 @@
 import json
 import random
 import struct
+from base64 import b64decode
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +12,17 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from hitcurve.llm import bpe
 from hitcurve.llm.merges import MergeTable
 from hitcurve.llm.pieces import cut_into_pieces, tokenizer_path
-from hitcurve.llm.token_counts import count_tokens
+from hitcurve.llm.token_counts import BYTE_LEVEL_PATTERN, count_tokens
 from tests.llm.corpus import ODD_TEXTS, executed_plan, table
 
 BPE_FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
+RANK_FILES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
 BITS = [*"   \n\t  'sdAΣé́.1東▁", "'ll", "the", "<|endoftext|>"]
 
 
@@ -38,6 +41,10 @@ def codec_and_library(request):
 
 def library_ids(path, texts):
     texts = [text or "" for text in texts]
+    if path.suffix == ".tiktoken":
+        ranks = {b64decode(token): int(rank) for token, rank in map(str.split, path.read_text().splitlines())}
+        library = Encoding("whole", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return list(map(library.encode_ordinary, texts))
     if path.suffix == ".model":
         return SentencePieceProcessor(model_file=str(path)).encode(texts)
     return [found.ids for found in Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)]
@@ -50,7 +57,7 @@ def test_pieces_add_up_to_their_texts(texts):
     assert ["".join(pieces[start:end]) for start, end in zip(offsets, offsets[1:])] == [text or "" for text in texts]
 
 
-@pytest.mark.parametrize("name", [*BPE_FILES, "piece_bpe_32k.model"])
+@pytest.mark.parametrize("name", [*BPE_FILES, *RANK_FILES, "piece_bpe_32k.model"])
 def test_counts_equal_those_of_whole_texts(spark, texts, name):
     counted = count_tokens(table(spark, enumerate(texts)), tokenizer_path(name), batch_bytes=20_000).orderBy("doc_id")
     expected = zip(texts, library_ids(tokenizer_path(name), texts))
