@@ -7,23 +7,25 @@ from collections.abc import Sequence
 from hitcurve.catalog import runnable_in
 from hitcurve.llm import queries
 from hitcurve.session import build_session
-from hitcurve.sources.tables import write_table
+from hitcurve.sources.files import list_names
 from hitcurve.workspace import scratch
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one query on a data folder and write its result."""
+    """Run one query on a data folder and write its result to a new or empty folder."""
     parser = argparse.ArgumentParser(prog="hitcurve.llm", description="Prepare text corpora on Spark.")
     commands = parser.add_subparsers(required=True)
     for name, query in runnable_in(queries).items():
         command = commands.add_parser(name, help=inspect.getdoc(query))
         command.set_defaults(query=query)
         command.add_argument("data_dir", help="folder with the corpus tables")
-        command.add_argument("output", help="folder for the resulting Parquet table")
+        command.add_argument("output", help="new or empty folder for the resulting Parquet table")
     arguments = parser.parse_args(argv)
     spark = build_session()
+    if list_names(spark, arguments.output):
+        parser.error(f"{arguments.output} is not empty")
     with scratch(spark):
-        write_table(arguments.query(spark, arguments.data_dir), arguments.output)
+        arguments.query(spark, arguments.data_dir).write.parquet(arguments.output, mode="append")
 
 
 if __name__ == "__main__":
