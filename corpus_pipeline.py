@@ -1,6 +1,6 @@
 """From raw documents to the token ids of a clean training corpus.
 
-Run it as ``spark-submit corpus_pipeline.py <data folder> <output folder>``.
+Run it as ``spark-submit corpus_pipeline.py <data folder> <output folder>``, and the same again to resume.
 
 Each stage gets all that the stage before it kept. All but the last return the columns that they were given. Null and
 empty texts pass through every stage and end with no tokens, rows that repeat a ``doc_id`` aren't copies of each
@@ -18,10 +18,10 @@ from hitcurve.llm.frames import shuffles_released
 from hitcurve.llm.jaccard_join import drop_near_duplicates
 from hitcurve.llm.pieces import tokenizer_path
 from hitcurve.llm.queries import ENCODING_TOKENIZER, toxicity_model
+from hitcurve.llm.stages import run_stages
 from hitcurve.llm.substring_dedup import remove_repeats
 from hitcurve.llm.tables import corpus_table, documents
 from hitcurve.session import build_session
-from hitcurve.sources.tables import write_table
 from hitcurve.workspace import scratch
 
 
@@ -77,12 +77,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline on the folders that the command line names."""
+    """Run or resume the pipeline on the folders that the command line names, and print what each stage kept."""
     parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a clean corpus.")
     parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
-    parser.add_argument("output", help="folder for the resulting Parquet table")
+    parser.add_argument("output", help="folder for each stage's Parquet table and record")
     arguments = parser.parse_args()
-    write_table(run(build_session(), arguments.data_dir), arguments.output)
+    for record in run_stages(build_session(), STAGES, arguments.data_dir, arguments.output):
+        size = f"{record.documents} documents with {record.characters} characters"
+        print(f"{record.stage}: {size} in {arguments.output}/{record.result}")
 
 
 if __name__ == "__main__":
