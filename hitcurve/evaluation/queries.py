@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitcurve.evaluation import confusion, roc, summary
+from hitcurve.evaluation import confusion, decisions, roc, summary
 from hitcurve.sources.tables import holdout_scores, write_table
 from hitcurve.workspace import output_folder
 
@@ -26,6 +26,16 @@ def holdout_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.roc_curve(_examples(spark, data_dir, "score"), GROUP)
 
 
+def holdout_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each tenth of the score range: how often the examples that a model put there were really popular."""
+    return decisions.calibration(_examples(spark, data_dir, "score"), GROUP)
+
+
+def holdout_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score at which every scheme, model and fold best tells popular songs from the others."""
+    return decisions.best_threshold(_examples(spark, data_dir, "score"), GROUP)
+
+
 def approx_holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area under each ROC curve to within 0.005, for test sets too large to order."""
     return roc.approximate_auc(_examples(spark, data_dir, "score"), GROUP)

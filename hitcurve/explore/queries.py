@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitcurve.explore import acoustics, longevity, profile, relations, sketches, titles
+from hitcurve.explore import acoustics, longevity, profile, relations, retention, sketches, titles
 from hitcurve.features.modelling_table import prepare
 from hitcurve.functions.ranks import is_hit
 from hitcurve.sources.schemas import NUMERIC_COLUMNS
@@ -129,6 +129,16 @@ def song_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return longevity.song_lifecycle(chart_entries(spark, data_dir))
 
 
+def chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each song's unbroken runs on the chart, with the days that it was away before each re-entry."""
+    return retention.chart_runs(chart_entries(spark, data_dir))
+
+
+def song_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of songs that outlast each length of stay, by debut rank, allowing for those that still chart."""
+    return retention.survival_curve(chart_entries(spark, data_dir))
+
+
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of each numeric chart column."""
     return sketches.quartiles(chart_entries(spark, data_dir), NUMERIC_COLUMNS)
