@@ -92,8 +92,9 @@ def test_wide_rows_cross_three_shuffles_in_preparation_and_none_by_line_up(spark
     chart = chart_entries(spark, small_dir)
     with session_settings(spark, SMALL_SKEW_LIMITS):
         wide, narrow = plan_of(kept_rows(chart)), plan_of(artists.song_artist_points(chart))
-    # Credit, song day and artist for the rows; the other four move one row per artist.
-    assert (wide.count("FileScan"), wide.count("Exchange")) == (1, 7) and "artists" not in wide
+    # Credits, song days and line-ups share one shuffle, by song and month.
+    assert (wide.count("FileScan"), wide.count("Exchange")) == (1, 1)
+    assert re.findall(r"hashpartitioning\((\w+)#\d+, (\w+)#\d+, \d+\)", wide) == [("song_id", "month")]
     assert (narrow.count("FileScan"), narrow.count("Exchange")) == (2, 6) and "danceability" not in narrow
 
 
