@@ -66,9 +66,13 @@ def run_exploration(spark: SparkSession, chart_path: str, prepared_path: str, ou
 
 
 def explore_chart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the whole exploratory analysis, write the table behind every figure and return the headline numbers."""
+    """Run the whole exploratory analysis, write the table behind every figure and return the headline numbers.
+
+    The modelling table is written to ``prepared`` with gzip. As plain text it would outweigh all other tables.
+    """
     output = output_folder(spark, output)
-    return run_exploration(spark, table_path(data_dir, "chart_entries"), prepare_into(spark, data_dir, output), output)
+    prepared_path = prepare_into(spark, data_dir, output, compression="gzip")
+    return run_exploration(spark, table_path(data_dir, "chart_entries"), prepared_path, output)
 
 
 def diagnose_rank_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
