@@ -8,6 +8,7 @@ from hitcurve.features import artists
 from hitcurve.features.modelling_table import prepare
 from hitcurve.functions.dates import epoch_seconds, month_index
 from hitcurve.functions.ranks import popularity_of
+from hitcurve.learning.examples import written_features
 from hitcurve.learning.forecast import PopularityModel
 from hitcurve.learning.schemes import WITHOUT_ACOUSTICS
 from hitcurve.operators.joins import attach
@@ -16,7 +17,6 @@ from hitcurve.sources.keyed_table import by_hash
 from hitcurve.sources.schemas import BIGINT, DOUBLE, INT, schema_of
 from hitcurve.sources.tables import write_table
 from hitcurve.streaming.jobs import StreamJob, upsert_job
-from hitcurve.workspace import materialize
 
 SCORED_DELIVERIES = schema_of(
     delivery_id=BIGINT,
@@ -42,7 +42,7 @@ _HISTORY = {
 def publish_model(chart: DataFrame, folder: str) -> None:
     """Write all that scoring needs to know of the stored chart: lookup tables, and last the fitted model."""
     spark = chart.sparkSession
-    prepared = materialize(prepare(chart).rows, "prepared")
+    prepared = written_features(prepare(chart).rows, "song_id", "title")
     releases = chart.groupBy("song_id").agg(epoch_seconds(F.min("release_date")).alias("release_epoch"))
     points = prepared.groupBy("song_id").agg(F.max("artist_points").alias("artist_points"))
     history = {
