@@ -1,4 +1,4 @@
-"""Counting the rows that Spark shuffles while a piece of code runs."""
+"""Counting the rows that Spark shuffles or writes while a piece of code runs."""
 
 import uuid
 from collections.abc import Callable
@@ -17,6 +17,15 @@ STEADY_CHART = [
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """The rows that ``action`` shuffles when, as on a large chart, no table is small enough to be broadcast unasked."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, action))
+
+
+def written_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that ``action`` writes to tables, intermediate ones included."""
+    return sum(stage.outputRecords() for stage in _stages(spark, action))
+
+
+def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -28,4 +37,4 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     inner.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
-    return sum(inner.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [inner.statusStore().lastStageAttempt(stage) for stage in stages]
