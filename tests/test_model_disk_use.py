@@ -1,5 +1,6 @@
 """How many copies of the chart the model queries write, and how large those are."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from hitcurve.catalog import catalog
@@ -21,3 +22,17 @@ def copies_written(spark, name, data_dir):
 
 def test_all_schemes_read_one_table_of_features(spark, data_dir):
     assert 2 <= copies_written(spark, "compare_feature_schemes", data_dir) < 2.3
+
+
+def column_chunks(folder):
+    files = [pq.read_metadata(path) for path in folder.glob("*.parquet")]
+    groups = [file.row_group(place) for file in files for place in range(file.num_row_groups)]
+    return [group.column(place) for group in groups for place in range(group.num_columns)]
+
+
+def test_feature_vectors_are_compressed_as_plain_values(spark, data_dir, tmp_path):
+    catalog()["standardized_features"](spark, data_dir, str(tmp_path))
+    chunks = column_chunks(tmp_path / "feature_vectors")
+    assert {(chunk.compression, chunk.has_dictionary_page) for chunk in chunks} == {("ZSTD", False)}
+    vectors = spark.read.parquet(f"{tmp_path}/feature_vectors").collect()
+    assert [tuple(map(len, row[2:])) for row in vectors] == [(15, 7, 12)] * len(STEADY_CHART)
