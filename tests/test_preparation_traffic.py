@@ -1,10 +1,18 @@
 """How often preparation moves the rows of the chart."""
 
 from hitcurve.features.modelling_table import prepare
-from tests.samples import frame
+from tests.samples import entry, frame
 from tests.traffic import STEADY_CHART, shuffled_rows
 
 
 def test_preparation_shuffles_the_chart_twice(spark):
     moved = shuffled_rows(spark, lambda: prepare(frame(spark, STEADY_CHART)).rows.toArrow())
     assert moved // len(STEADY_CHART) == 2
+
+
+def test_preparation_shuffles_the_monthly_summary_five_times(spark):
+    days = [f"{year}-{month:02d}-10" for year in range(2018, 2023) for month in range(1, 13)]
+    chart = [entry(10 * place + song, f"s{song}", day, rank=1) for place, day in enumerate(days) for song in range(10)]
+    moved = shuffled_rows(spark, lambda: prepare(frame(spark, chart)).rows.toArrow())
+    # With one row per song and month, the summary is as long as the chart.
+    assert moved // len(chart) == 2 + 5
