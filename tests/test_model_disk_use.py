@@ -1,9 +1,14 @@
 """How many copies of the chart the model queries write, and how large those are."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow.parquet as pq
 import pytest
 
 from hitcurve.catalog import catalog
+from hitcurve.features.modelling_table import prepare
+from hitcurve.learning.examples import written_features
 from tests import samples
 from tests.traffic import STEADY_CHART, written_rows
 
@@ -36,3 +41,12 @@ def test_feature_vectors_are_compressed_as_plain_values(spark, data_dir, tmp_pat
     assert {(chunk.compression, chunk.has_dictionary_page) for chunk in chunks} == {("ZSTD", False)}
     vectors = spark.read.parquet(f"{tmp_path}/feature_vectors").collect()
     assert [tuple(map(len, row[2:])) for row in vectors] == [(15, 7, 12)] * len(STEADY_CHART)
+
+
+def test_long_intermediate_tables_are_compact_and_the_session_keeps_its_codec(spark):
+    prepared = prepare(samples.frame(spark, STEADY_CHART)).rows
+    files = [*prepared.inputFiles(), *written_features(prepared).inputFiles()]
+    folders = {Path(urlparse(file).path).parent for file in files}
+    assert {folder.name.rpartition("-")[0] for folder in folders} == {"credits", "song-months", "features"}
+    assert {chunk.compression for folder in folders for chunk in column_chunks(folder)} == {"ZSTD"}
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == "snappy"
