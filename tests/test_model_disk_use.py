@@ -50,3 +50,8 @@ def test_long_intermediate_tables_are_compact_and_the_session_keeps_its_codec(sp
     assert {folder.name.rpartition("-")[0] for folder in folders} == {"credits", "song-months", "features"}
     assert {chunk.compression for folder in folders for chunk in column_chunks(folder)} == {"ZSTD"}
     assert spark.conf.get("spark.sql.parquet.compression.codec") == "snappy"
+
+
+@pytest.mark.parametrize("name", ["logistic_coefficients", "logistic_scores", "naive_bayes_scores"])
+def test_all_folds_are_fitted_on_one_table_of_features(spark, data_dir, name):
+    assert 2 <= copies_written(spark, name, data_dir) < 2.3
