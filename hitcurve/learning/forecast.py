@@ -37,11 +37,17 @@ class PopularityModel:
     name = "logistic"
 
     @classmethod
-    def fit(cls, prepared: DataFrame, scheme: Scheme, model: Logistic = Logistic()) -> "PopularityModel":
-        """Fit on the rows before the table's latest month, whose own targets are still unknown."""
+    def fit(
+        cls, prepared: DataFrame, scheme: Scheme, model: Logistic = Logistic(), written: bool = False
+    ) -> "PopularityModel":
+        """Fit on the rows before the table's latest month, whose own targets are still unknown.
+
+        A table that is ``written`` can say so and save a copy of its training rows.
+        """
         encoder = FeatureEncoder.fit(prepared)
         known = prepared.where(F.col("chart_date") < F.lit(latest_month(prepared)))
-        examples = Examples.encode(known, encoder.inputs(scheme), F.lit(0), [Split(fold=1, train=(0,), test=1)])
+        splits = [Split(fold=1, train=(0,), test=1)]
+        examples = Examples.encode(known, encoder.inputs(scheme), F.lit(0), splits, written)
         fits = examples.fits(model)
         if scoring.obstacle(examples, fits[0]):
             return cls(scheme, encoder, None, None)

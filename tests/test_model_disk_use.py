@@ -55,3 +55,7 @@ def test_long_intermediate_tables_are_compact_and_the_session_keeps_its_codec(sp
 @pytest.mark.parametrize("name", ["logistic_coefficients", "logistic_scores", "naive_bayes_scores"])
 def test_all_folds_are_fitted_on_one_table_of_features(spark, data_dir, name):
     assert 2 <= copies_written(spark, name, data_dir) < 2.3
+
+
+def test_forecasting_several_steps_copies_no_training_rows(spark, data_dir):
+    assert 2 <= copies_written(spark, "forecast_months_ahead", data_dir) < 2.3
