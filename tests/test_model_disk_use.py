@@ -59,3 +59,7 @@ def test_all_folds_are_fitted_on_one_table_of_features(spark, data_dir, name):
 
 def test_forecasting_several_steps_copies_no_training_rows(spark, data_dir):
     assert 2 <= copies_written(spark, "forecast_months_ahead", data_dir) < 2.3
+
+
+def test_forecasting_next_month_copies_no_training_rows(spark, data_dir):
+    assert 2 <= copies_written(spark, "forecast_next_month", data_dir) < 2.3
