@@ -63,3 +63,7 @@ def test_forecasting_several_steps_copies_no_training_rows(spark, data_dir):
 
 def test_forecasting_next_month_copies_no_training_rows(spark, data_dir):
     assert 2 <= copies_written(spark, "forecast_next_month", data_dir) < 2.3
+
+
+def test_a_search_copies_no_rows_into_its_inner_folds(spark, data_dir):
+    assert 2 <= copies_written(spark, "logistic_grid_scores", data_dir) < 2.3
